@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.operators import graph, profiles as prof
 from tessera.session import new_output
-from tessera.sources import read_report, read_table, write_report
+from tessera.sources import read_report, read_table, simple_schema, write_report
 
 # Reference date of every age computed by these jobs.
 AS_OF = dt.date(2026, 1, 1)
@@ -182,7 +182,7 @@ def youngest_friend_top_users(spark: SparkSession, data_dir: str, k: int = 10,
     profiles = _profiles(spark, data_dir)
     top = prof.top_users_by_youngest_friend(
         prof.youngest_friend(_edges(spark, data_dir), profiles, as_of), profiles, k)
-    schema = StructType.fromDDL(
+    schema = simple_schema(
         "user_id bigint, address string, city string, state string, friend_id bigint, min_age int")
     return _report(spark, top, "youngest_friend_top", schema, out)
 
@@ -192,7 +192,7 @@ def oldest_average_friend_age_top_users(spark: SparkSession, data_dir: str, k: i
     profiles = _profiles(spark, data_dir)
     top = prof.top_users_by_average_friend_age(
         prof.average_friend_age(_edges(spark, data_dir), profiles, as_of), profiles, k)
-    schema = StructType.fromDDL("user_id bigint, address string, city string, state string, avg_age double")
+    schema = simple_schema("user_id bigint, address string, city string, state string, avg_age double")
     return _report(spark, top, "oldest_average_top", schema, out)
 
 
@@ -200,7 +200,7 @@ def top_pairs_with_profiles(spark: SparkSession, data_dir: str, k: int = 10,
                             as_of: dt.date = AS_OF, out: str | None = None) -> DataFrame:
     top = graph.top_pairs(_counts(spark, data_dir, include_zero=True), k)
     described = prof.top_pair_profiles(top, _profiles(spark, data_dir), as_of)
-    schema = StructType.fromDDL(
+    schema = simple_schema(
         "user_a bigint, user_b bigint, mutual_count bigint, first_name_a string, city_a string, "
         "age_a int, first_name_b string, city_b string, age_b int")
     return _report(spark, described, "top_pair_profiles", schema, out)

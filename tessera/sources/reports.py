@@ -2,7 +2,8 @@
 
 Reports are written with Spark's CSV writer so that a field holding the
 separator, a quote or a line break is quoted and survives a read-back; plain
-fields come out exactly as ``a<TAB>b`` lines.  White space is never trimmed.
+fields come out exactly as ``a<TAB>b`` lines.  White space is never trimmed,
+and a null is written as ``\\N`` so that it reads back apart from empty text.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ _OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "header": "false",
+    # Nulls are written as \N so that they stay distinct from empty text.
+    "nullValue": "\\N",
 }
 
 

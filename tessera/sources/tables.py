@@ -72,3 +72,18 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of ``data_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+_SIMPLE_TYPES = {
+    "string": StringType(), "bigint": LongType(), "int": IntegerType(), "double": DoubleType(),
+    "binary": BinaryType(), "timestamp": TimestampType(),
+}
+
+
+def simple_schema(spec: str) -> StructType:
+    """A flat schema from 'name type, ...' with scalar types; needs no session."""
+    fields = []
+    for part in spec.split(","):
+        name, dtype = part.split()
+        fields.append(StructField(name, _SIMPLE_TYPES[dtype], True))
+    return StructType(fields)
