@@ -57,3 +57,27 @@ def work_dir(spark: SparkSession) -> str:
 def new_output(spark: SparkSession, kind: str) -> str:
     """A fresh, unused folder under the work folder for one run's output."""
     return os.path.join(work_dir(spark), kind, uuid.uuid4().hex)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tessera`` importable by Python workers, wherever they run.
+
+    The package is zipped once per application into the work folder and added
+    with ``addPyFile``; vectorised UDFs defined in the package need it.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(work_dir(spark), "pyfiles", app)
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "tessera"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="tessera")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
