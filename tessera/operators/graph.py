@@ -54,17 +54,19 @@ def friend_lists_parsed(friend_lists: DataFrame) -> DataFrame:
 
 
 def friend_list_quality(friend_lists: DataFrame) -> DataFrame:
-    """One row of counts describing what parsing drops: empty rows, malformed
-    tokens, self-references."""
+    """One row of counts describing what parsing drops: empty rows, blank and
+    malformed tokens, self-references."""
     tokens = friend_lists.select(
         "user_id",
         F.when(F.col("friends").isNull() | (F.col("friends") == ""), 1).otherwise(0).alias("empty_row"),
         F.explode_outer(F.split("friends", ",")).alias("token"),
     )
     fid = id_token(F.col("token"))
+    blank = F.trim(F.col("token"), F.lit(" ")) == ""
     return tokens.agg(
-        F.count("*").alias("tokens_seen"),
-        F.sum(F.when(F.col("token").isNotNull() & fid.isNull(), 1).otherwise(0)).alias("malformed_tokens"),
+        F.count("token").alias("tokens_seen"),
+        F.sum(F.when(blank, 1).otherwise(0)).alias("blank_tokens"),
+        F.sum(F.when(~blank & fid.isNull(), 1).otherwise(0)).alias("malformed_tokens"),
         F.sum(F.when(fid == F.col("user_id"), 1).otherwise(0)).alias("self_tokens"),
         F.sum("empty_row").alias("empty_rows"),
     )

@@ -89,6 +89,20 @@ class TextStems(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, D
 CLASSIFIERS = ("mlp", "logistic", "bayes")
 
 
+def fit_tfidf(train: DataFrame, terms_col: str = "stems", vocab_size: int = 2000,
+              min_df: float = 1.0) -> list[Transformer]:
+    """Fitted stages turning ``terms_col`` into unit-length TF-IDF ``features``.
+
+    Term counts come from ``CountVectorizer``; Spark's IDF is ``ln((1+n)/(1+df))``,
+    so the fitted vector plus one scales the counts, then rows are normalised.
+    """
+    counts = CountVectorizer(inputCol=terms_col, outputCol="tf", vocabSize=vocab_size, minDF=min_df).fit(train)
+    idf = IDF(inputCol="tf", outputCol="idf_tf").fit(counts.transform(train)).idf.toArray()
+    scale = ElementwiseProduct(inputCol="tf", outputCol="tfidf", scalingVec=DenseVector(idf + 1.0))
+    norm = Normalizer(inputCol="tfidf", outputCol="features", p=2.0)
+    return [counts, scale, norm]
+
+
 def fit_text_classifier(train: DataFrame, algorithm: str = "mlp", vocab_size: int = 2000,
                         min_df: float = 2.0, hidden: int = 100, max_iter: int = 100,
                         seed: int = 0) -> PipelineModel:
@@ -96,28 +110,26 @@ def fit_text_classifier(train: DataFrame, algorithm: str = "mlp", vocab_size: in
 
     ``mlp`` is a network with one hidden layer of logistic units; ``logistic``
     is multinomial logistic regression; ``bayes`` is multinomial naive Bayes.
+    The vocabulary keeps the ``vocab_size`` most frequent stems seen in at
+    least ``min_df`` training rows.
     """
     if algorithm not in CLASSIFIERS:
         raise ValueError(f"algorithm must be one of {CLASSIFIERS}")
     stems = TextStems(inputCol="text", outputCol="stems")
     stemmed = stems.transform(train.select("text", F.col("label").cast("double").alias("label"))).cache()
-    counts = CountVectorizer(inputCol="stems", outputCol="tf", vocabSize=vocab_size, minDF=min_df).fit(stemmed)
-    tf = counts.transform(stemmed)
-    idf = IDF(inputCol="tf", outputCol="unused").fit(tf).idf.toArray()
-    scale = ElementwiseProduct(inputCol="tf", outputCol="tfidf", scalingVec=DenseVector(idf + 1.0))
-    norm = Normalizer(inputCol="tfidf", outputCol="features", p=2.0)
-    features = norm.transform(scale.transform(tf))
+    tfidf = fit_tfidf(stemmed, "stems", vocab_size, min_df)
+    features = PipelineModel(stages=tfidf).transform(stemmed)
+    n_terms = len(tfidf[0].vocabulary)
     n_classes = int(train.agg(F.max("label")).first()[0]) + 1
     if algorithm == "mlp":
-        clf = MultilayerPerceptronClassifier(
-            layers=[len(counts.vocabulary), hidden, n_classes], seed=seed, maxIter=max_iter)
+        clf = MultilayerPerceptronClassifier(layers=[n_terms, hidden, n_classes], seed=seed, maxIter=max_iter)
     elif algorithm == "logistic":
         clf = LogisticRegression(family="multinomial", maxIter=max_iter, regParam=0.0)
     else:
         clf = NaiveBayes(modelType="multinomial")
     model = clf.fit(features)
     stemmed.unpersist()
-    return PipelineModel(stages=[stems, counts, scale, norm, model])
+    return PipelineModel(stages=[stems, *tfidf, model])
 
 
 def classify(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -12,10 +12,8 @@ TABLES = (
 
 
 def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+    """Folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
