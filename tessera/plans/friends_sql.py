@@ -137,3 +137,24 @@ SELECT t.user_a, t.user_b, t.mutual_count, a.first_name AS first_name_a, a.city
        CASE WHEN a.dob IS NOT NULL THEN a.age END AS age_a,
        b.first_name AS first_name_b, b.city AS city_b, CASE WHEN b.dob IS NOT NULL THEN b.age END AS age_b
 FROM top t JOIN aged a ON a.user_id = t.user_a JOIN aged b ON b.user_id = t.user_b"""
+
+FRIEND_LIST_QUALITY_SQL = """
+WITH tok AS (
+  SELECT user_id, friends, unnest(string_split(friends, ',')) AS token FROM friend_lists
+), rows AS (
+  SELECT count(*) FILTER (WHERE friends IS NULL OR friends = '') AS empty_rows FROM friend_lists
+)
+SELECT CAST(count(token) AS BIGINT) AS tokens_seen,
+       CAST(count(*) FILTER (WHERE trim(token, ' ') = '') AS BIGINT) AS blank_tokens,
+       CAST(count(*) FILTER (WHERE trim(token, ' ') <> '' AND NOT (regexp_full_match(trim(token, ' '), '[+-]?[0-9]+')
+                              AND TRY_CAST(trim(token, ' ') AS BIGINT) IS NOT NULL)) AS BIGINT) AS malformed_tokens,
+       CAST(count(*) FILTER (WHERE regexp_full_match(trim(token, ' '), '[+-]?[0-9]+')
+                              AND TRY_CAST(trim(token, ' ') AS BIGINT) = user_id) AS BIGINT) AS self_tokens,
+       CAST(any_value(empty_rows) AS BIGINT) AS empty_rows
+FROM tok, rows"""
+
+PROFILE_DATE_QUALITY_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE NOT coalesce(regexp_full_match(dob, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                                               AND try_strptime(dob, '%m/%d/%Y') IS NOT NULL, false)) AS BIGINT) AS undated_rows
+FROM profiles"""

@@ -76,3 +76,8 @@ def parse_reviews(spark: SparkSession, data_dir: str, quarantine: str | None = N
 
 def approx_distinct_reviewers_by_business(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     return rv.distinct_reviewers_estimate(_t(spark, data_dir, "reviews"), rsd)
+
+
+def unreadable_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review rows whose stars cannot be read, with their raw text."""
+    return rv.unreadable_reviews(_t(spark, data_dir, "reviews"))

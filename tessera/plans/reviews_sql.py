@@ -3,7 +3,7 @@
 # Stars read as a number when, trimmed of spaces, tabs, CR and LF, they are a plain decimal.
 _STARS = """
 rv AS (
-  SELECT review_id, user_id, business_id,
+  SELECT review_id, user_id, business_id, stars,
          CASE WHEN regexp_full_match(regexp_replace(stars, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g'),
                                      '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
               THEN TRY_CAST(regexp_replace(stars, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g') AS DOUBLE) END AS rating
@@ -51,3 +51,6 @@ WHERE r.business_id IN (SELECT business_id FROM businesses
 
 PARSE_REVIEWS_SQL = "WITH" + _STARS + """
 SELECT review_id, user_id, business_id, rating AS stars FROM rv WHERE rating IS NOT NULL"""
+
+UNREADABLE_REVIEWS_SQL = "WITH" + _STARS + """
+SELECT review_id, user_id, business_id, stars FROM rv WHERE rating IS NULL"""

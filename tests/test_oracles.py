@@ -28,6 +28,9 @@ CASES = [
     (friends.mutual_friend_profiles, friends_sql.MUTUAL_FRIEND_PROFILES_SQL),
     (friends.mutual_friend_states_report, friends_sql.MUTUAL_FRIEND_STATES_REPORT_SQL),
     (friends.top_pairs_with_profiles, friends_sql.TOP_PAIRS_WITH_PROFILES_SQL),
+    (friends.friend_list_quality, friends_sql.FRIEND_LIST_QUALITY_SQL),
+    (friends.profile_date_quality, friends_sql.PROFILE_DATE_QUALITY_SQL),
+    (reviews.unreadable_reviews, reviews_sql.UNREADABLE_REVIEWS_SQL),
     (reviews.businesses_in_category, reviews_sql.BUSINESSES_IN_CATEGORY_SQL),
     (reviews.businesses_in_region, reviews_sql.BUSINESSES_IN_REGION_SQL),
     (reviews.distinct_businesses, reviews_sql.DISTINCT_BUSINESSES_SQL),
