@@ -91,68 +91,100 @@ def friend_pairs(edges: DataFrame) -> DataFrame:
 
 
 def out_degrees(adjacency: DataFrame) -> DataFrame:
-    """``user_id, degree``: length of each user's list."""
+    """``user_id, degree``: length of each user's list (combined map-side)."""
     return adjacency.groupBy("user_id").agg(F.count("*").alias("degree"))
 
 
-def closing_ids(pairs: DataFrame, adjacency: DataFrame) -> DataFrame:
-    """``user_a, user_b, friend_id`` for every pair and id listed by both ends.
+def pairs_with_degrees(adjacency: DataFrame) -> DataFrame:
+    """Mutual listings ``user_a < user_b`` with both list lengths ``deg_a, deg_b``.
 
-    ``adjacency`` holds ``user_id, friend_id`` rows without repeats.  The
-    endpoint with fewer listed ids (ties: the smaller id) enumerates its list;
-    a semi-join on ``(other endpoint, friend_id)`` keeps the shared ids.
+    Each edge carries its owner's degree (one join to the per-user counts), and
+    the pair aggregation that finds both directions also picks up both degrees,
+    so no per-pair join to the degree table is needed.
     """
-    deg = out_degrees(adjacency)
-    deg_a = deg.select(F.col("user_id").alias("user_a"), F.col("degree").alias("deg_a"))
-    deg_b = deg.select(F.col("user_id").alias("user_b"), F.col("degree").alias("deg_b"))
-    a_probes = F.col("deg_a") <= F.col("deg_b")
-    oriented = (
-        pairs.join(deg_a, "user_a").join(deg_b, "user_b")
-        .select(
-            "user_a", "user_b",
-            F.when(a_probes, F.col("user_a")).otherwise(F.col("user_b")).alias("probe"),
-            F.when(a_probes, F.col("user_b")).otherwise(F.col("user_a")).alias("other"),
+    a = F.least("user_id", "friend_id")
+    b = F.greatest("user_id", "friend_id")
+    with_deg = adjacency.join(out_degrees(adjacency), "user_id")
+    return (
+        with_deg.groupBy(a.alias("user_a"), b.alias("user_b"))
+        .agg(
+            F.count("*").alias("ends"),
+            F.max(F.when(F.col("user_id") == a, F.col("degree"))).alias("deg_a"),
+            F.max(F.when(F.col("user_id") == b, F.col("degree"))).alias("deg_b"),
         )
+        .where(F.col("ends") == 2)
+        .drop("ends")
+    )
+
+
+def _candidates(pairs: DataFrame, adjacency: DataFrame) -> DataFrame:
+    """``user_a, user_b, other, friend_id`` for every id the probe of a pair lists.
+
+    The probe is the endpoint with fewer listed ids (ties: ``user_a``); the
+    other endpoint's own id is among the candidates.
+    """
+    a_probes = F.col("deg_a") <= F.col("deg_b")
+    oriented = pairs.select(
+        "user_a", "user_b",
+        F.when(a_probes, F.col("user_a")).otherwise(F.col("user_b")).alias("probe"),
+        F.when(a_probes, F.col("user_b")).otherwise(F.col("user_a")).alias("other"),
     )
     probe_lists = adjacency.select(F.col("user_id").alias("probe"), "friend_id")
+    return oriented.join(probe_lists, "probe").select("user_a", "user_b", "other", "friend_id")
+
+
+def closing_ids(pairs: DataFrame, adjacency: DataFrame) -> DataFrame:
+    """``user_a, user_b, friend_id`` for every pair and id listed by both ends.
+
+    ``pairs`` carries ``deg_a, deg_b`` (see :func:`pairs_with_degrees`) and
+    ``adjacency`` holds ``user_id, friend_id`` rows without repeats.  The
+    endpoint with fewer listed ids enumerates its list; a semi-join on
+    ``(other endpoint, friend_id)`` keeps the shared ids.
+    """
     other_lists = adjacency.select(F.col("user_id").alias("other"), "friend_id")
-    candidates = oriented.join(probe_lists, "probe").where(F.col("friend_id") != F.col("other"))
-    return candidates.join(other_lists, ["other", "friend_id"], "left_semi").select(
+    return _candidates(pairs, adjacency).join(other_lists, ["other", "friend_id"], "left_semi").select(
         "user_a", "user_b", "friend_id"
     )
 
 
-def mutual_friend_rows(edges: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+def closing_counts(pairs: DataFrame, adjacency: DataFrame) -> DataFrame:
+    """``user_a, user_b, mutual_count`` for every pair, zero counts included.
+
+    The probe's list always holds the other endpoint, so every pair reaches
+    the count through a left join that marks the shared ids; pairs are not
+    joined back a second time.
+    """
+    other_lists = adjacency.select(F.col("user_id").alias("other"), "friend_id", F.lit(1).alias("shared"))
+    marked = _candidates(pairs, adjacency).join(other_lists, ["other", "friend_id"], "left")
+    return marked.groupBy("user_a", "user_b").agg(F.count("shared").alias("mutual_count"))
+
+
+def _wanted_keys(wanted: DataFrame) -> DataFrame:
+    return wanted.select(F.least("x", "y").alias("user_a"), F.greatest("x", "y").alias("user_b")).distinct()
+
+
+def mutual_friend_rows(edges: DataFrame) -> DataFrame:
     """Long form: one row per friendship and mutual friend ``user_a, user_b, friend_id``."""
-    if pairs is None:
-        pairs = friend_pairs(edges)
-    return closing_ids(pairs, edges)
+    return closing_ids(pairs_with_degrees(edges), edges)
 
 
 def mutual_friend_counts(edges: DataFrame, include_zero: bool = False,
-                         pairs: DataFrame | None = None) -> DataFrame:
-    """``user_a, user_b, mutual_count`` per friendship; zero counts only on request."""
-    if pairs is None:
-        pairs = friend_pairs(edges)
-    counts = (
-        mutual_friend_rows(edges, pairs)
-        .groupBy("user_a", "user_b")
-        .agg(F.count("*").alias("mutual_count"))
-    )
-    if not include_zero:
-        return counts
-    return (
-        pairs.join(counts, ["user_a", "user_b"], "left")
-        .select("user_a", "user_b", F.coalesce("mutual_count", F.lit(0)).cast("bigint").alias("mutual_count"))
-    )
+                         wanted: DataFrame | None = None) -> DataFrame:
+    """``user_a, user_b, mutual_count`` per friendship; zero counts only on request.
+
+    ``wanted`` (``x, y`` in either order) restricts the work to those pairs
+    before any mutual friend is looked up.
+    """
+    pairs = pairs_with_degrees(edges)
+    if wanted is not None:
+        pairs = pairs.join(_wanted_keys(wanted), ["user_a", "user_b"], "left_semi")
+    counts = closing_counts(pairs, edges)
+    return counts if include_zero else counts.where(F.col("mutual_count") > 0)
 
 
 def select_pairs(counts: DataFrame, wanted: DataFrame) -> DataFrame:
     """Rows of a pair table whose pair is wanted; ``wanted`` has ``x, y`` in either order."""
-    keys = wanted.select(
-        F.least("x", "y").alias("user_a"), F.greatest("x", "y").alias("user_b")
-    ).distinct()
-    return counts.join(keys, ["user_a", "user_b"], "left_semi")
+    return counts.join(_wanted_keys(wanted), ["user_a", "user_b"], "left_semi")
 
 
 def mutual_friend_lists(rows: DataFrame) -> DataFrame:
@@ -206,5 +238,5 @@ def triangle_total(pairs: DataFrame) -> DataFrame:
     both_ways = pairs.select(F.col("user_a").alias("user_id"), F.col("user_b").alias("friend_id")).unionByName(
         pairs.select(F.col("user_b").alias("user_id"), F.col("user_a").alias("friend_id"))
     )
-    closing = closing_ids(pairs, both_ways)
+    closing = closing_ids(pairs_with_degrees(both_ways), both_ways)
     return closing.where(F.col("friend_id") > F.col("user_b")).agg(F.count("*").alias("triangles"))

@@ -94,9 +94,7 @@ def select_friend_pairs(spark: SparkSession, data_dir: str, wanted: DataFrame) -
     Only the wanted friendships are closed, so the cost follows the request,
     not the whole graph.
     """
-    edges = _edges(spark, data_dir)
-    pairs = graph.select_pairs(graph.friend_pairs(edges), wanted)
-    return graph.mutual_friend_counts(edges, include_zero=True, pairs=pairs)
+    return graph.mutual_friend_counts(_edges(spark, data_dir), include_zero=True, wanted=wanted)
 
 
 def mutual_friends_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
