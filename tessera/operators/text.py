@@ -116,9 +116,10 @@ def fit_text_classifier(train: DataFrame, algorithm: str = "mlp", vocab_size: in
     if algorithm not in CLASSIFIERS:
         raise ValueError(f"algorithm must be one of {CLASSIFIERS}")
     stems = TextStems(inputCol="text", outputCol="stems")
+    # Stemming runs in Python once; the iterative solvers then read cached vectors.
     stemmed = stems.transform(train.select("text", F.col("label").cast("double").alias("label"))).cache()
     tfidf = fit_tfidf(stemmed, "stems", vocab_size, min_df)
-    features = PipelineModel(stages=tfidf).transform(stemmed)
+    features = PipelineModel(stages=tfidf).transform(stemmed).select("features", "label").cache()
     n_terms = len(tfidf[0].vocabulary)
     n_classes = int(train.agg(F.max("label")).first()[0]) + 1
     if algorithm == "mlp":
@@ -128,6 +129,7 @@ def fit_text_classifier(train: DataFrame, algorithm: str = "mlp", vocab_size: in
     else:
         clf = NaiveBayes(modelType="multinomial")
     model = clf.fit(features)
+    features.unpersist()
     stemmed.unpersist()
     return PipelineModel(stages=[stems, *tfidf, model])
 
