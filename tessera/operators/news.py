@@ -57,7 +57,7 @@ def encode_messages(articles: DataFrame, labels: DataFrame) -> DataFrame:
     Articles without a section have no label and send no message; null text
     parts count as empty.
     """
-    return articles.join(F.broadcast(labels), "section").select(
+    return articles.join(labels, "section").select(
         F.col("seq").cast("string").alias("key"),
         F.concat(
             F.col("label").cast("string"), F.lit("||"),

@@ -90,16 +90,21 @@ def category_reviews(businesses: DataFrame, reviews: DataFrame, reviewers: DataF
     return rated.join(people, "user_id").select("user_id", "name", "rating")
 
 
-def distinct_reviewers_estimate(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``business_id, reviewers_est``: HyperLogLog++ estimate of distinct reviewers.
-
-    The sketch is merged map-side, so a business with a huge number of reviews
-    ships one fixed-size sketch per partition.  With ``rsd=0.01`` the standard
-    error is 1%, making a 5% miss a five-sigma event.
+def distinct_reviewers_estimate(reviews: DataFrame, exact: bool = True, rsd: float = 0.01) -> DataFrame:
+    """``business_id, reviewers_est``: distinct reviewers of every business.
+
+    By default the count is exact, in two aggregations: distinct
+    ``(business, reviewer)`` pairs (spread over the cluster by both keys), then
+    a count per business combined map-side.  That shuffles at most one row per
+    review.  ``exact=False`` uses HyperLogLog++ at relative error ``rsd``; its
+    sketch is fixed-size per business and partition (about 13 KB at 1%), so it
+    pays off only for few businesses with very many reviewers each.
     """
-    return reviews.groupBy("business_id").agg(
-        F.approx_count_distinct("user_id", rsd=rsd).cast("double").alias("reviewers_est")
-    )
+    if not exact:
+        return reviews.groupBy("business_id").agg(
+            F.approx_count_distinct("user_id", rsd=rsd).cast("double").alias("reviewers_est"))
+    pairs = reviews.select("business_id", "user_id").distinct()
+    return pairs.groupBy("business_id").agg(F.count("user_id").cast("double").alias("reviewers_est"))
 
 
 def sql_over_views(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:

@@ -74,8 +74,9 @@ def parse_reviews(spark: SparkSession, data_dir: str, quarantine: str | None = N
     return rv.parse_reviews(reviews)
 
 
-def approx_distinct_reviewers_by_business(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    return rv.distinct_reviewers_estimate(_t(spark, data_dir, "reviews"), rsd)
+def approx_distinct_reviewers_by_business(spark: SparkSession, data_dir: str, exact: bool = True) -> DataFrame:
+    """Distinct reviewers per business (exact by default; see the operator)."""
+    return rv.distinct_reviewers_estimate(_t(spark, data_dir, "reviews"), exact=exact)
 
 
 def unreadable_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,3 +54,6 @@ SELECT review_id, user_id, business_id, rating AS stars FROM rv WHERE rating IS
 
 UNREADABLE_REVIEWS_SQL = "WITH" + _STARS + """
 SELECT review_id, user_id, business_id, stars FROM rv WHERE rating IS NULL"""
+
+APPROX_DISTINCT_REVIEWERS_BY_BUSINESS_SQL = """
+SELECT business_id, CAST(count(DISTINCT user_id) AS DOUBLE) AS reviewers_est FROM reviews GROUP BY business_id"""

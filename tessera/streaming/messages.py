@@ -138,3 +138,15 @@ def section_count_writer(decoded: DataFrame, path: str) -> DataStreamWriter:
         batch.write.mode("overwrite").parquet(path)
 
     return counts.writeStream.outputMode("complete").foreachBatch(write)
+
+
+def start_live(writer: DataStreamWriter, checkpoint: str, path: str | None = None,
+               interval: str = "5 seconds") -> StreamingQuery:
+    """Start ``writer`` as a long-running query with a micro-batch every ``interval``."""
+    started = writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval)
+    return started.start(path) if path is not None else started.start()
+
+
+def write_metrics(scored: DataFrame, path: str, checkpoint: str, interval: str = "5 seconds") -> StreamingQuery:
+    """Keep one accuracy record per non-empty micro-batch of ``scored`` in ``path``."""
+    return start_live(scored.writeStream.foreachBatch(metrics_sink(path)), checkpoint, interval=interval)

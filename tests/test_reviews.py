@@ -65,7 +65,7 @@ def test_distinct_reviewer_estimate_within_five_percent(spark, sf_small):
     from tessera.sources import read_table
     reviews = read_table(spark, sf_small, "reviews")
     exact = {x.business_id: x.n for x in reviews.groupBy("business_id").agg(F.countDistinct("user_id").alias("n")).collect()}
-    est = {x.business_id: x.reviewers_est for x in rv.distinct_reviewers_estimate(reviews).collect()}
+    est = {x.business_id: x.reviewers_est for x in rv.distinct_reviewers_estimate(reviews, exact=False).collect()}
     assert est.keys() == exact.keys()
     assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
 

@@ -84,3 +84,22 @@ def test_batch_metrics_and_replay(spark, tmp_path):
     ms.store_batch_metrics(metrics, store)
     got = sorted((r.batch_id, r.n) for r in spark.read.parquet(store).collect())
     assert got == [(7, 4), (9, 1)]
+
+
+def test_live_metrics_query_on_a_timer(spark, sf_small, tmp_path):
+    from pyspark.sql import functions as G
+    inbox = str(tmp_path / "inbox")
+    os.makedirs(inbox)
+    _, drop = feed(spark, sf_small, inbox, 2)
+    drop(0)
+    drop(1)
+    decoded = nw.decode_messages(ms.message_stream(spark, inbox, max_files_per_trigger=1))
+    # A stand-in scorer for the test: predict the label itself, so accuracy is 1.
+    scored = nw.labelled_corpus(decoded).select("kpartition", "msg_offset", "label", G.col("label").alias("prediction"))
+    query = ms.write_metrics(scored, str(tmp_path / "store"), str(tmp_path / "ck"), interval="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    records = spark.read.parquet(str(tmp_path / "store")).collect()
+    assert len(records) == 2 and all(r.accuracy == 1.0 for r in records)
