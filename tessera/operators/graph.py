@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import id_token
+from tessera.operators.skew import MAX_HOT_KEYS, heavy_keys, salted_join
 
 
 def _pair_key(a: str = "user_a", b: str = "user_b") -> Column:
@@ -95,16 +96,33 @@ def out_degrees(adjacency: DataFrame) -> DataFrame:
     return adjacency.groupBy("user_id").agg(F.count("*").alias("degree"))
 
 
-def pairs_with_degrees(adjacency: DataFrame) -> DataFrame:
+def in_degrees(adjacency: DataFrame) -> DataFrame:
+    """``friend_id, listed_by``: how many users list each id (combined map-side)."""
+    return adjacency.groupBy("friend_id").agg(F.count("*").alias("listed_by"))
+
+
+def hot_users(adjacency: DataFrame, max_hot: int = MAX_HOT_KEYS) -> DataFrame:
+    """``user_id`` of users whose lists hold more than 1/``max_hot`` of all edges."""
+    return heavy_keys(out_degrees(adjacency), ["user_id"], "degree", max_hot)
+
+
+def popular_ids(adjacency: DataFrame, max_hot: int = MAX_HOT_KEYS) -> DataFrame:
+    """``friend_id`` of ids listed by more than 1/``max_hot`` of all edges."""
+    return heavy_keys(in_degrees(adjacency), ["friend_id"], "listed_by", max_hot)
+
+
+def pairs_with_degrees(adjacency: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Mutual listings ``user_a < user_b`` with both list lengths ``deg_a, deg_b``.
 
-    Each edge carries its owner's degree (one join to the per-user counts), and
-    the pair aggregation that finds both directions also picks up both degrees,
-    so no per-pair join to the degree table is needed.
+    Each edge carries its owner's degree (one join to the per-user counts,
+    with the lists of hot users spread over several tasks), and the pair
+    aggregation that finds both directions also picks up both degrees, so no
+    per-pair join to the degree table is needed.
     """
     a = F.least("user_id", "friend_id")
     b = F.greatest("user_id", "friend_id")
-    with_deg = adjacency.join(out_degrees(adjacency), "user_id")
+    hot = hot_users(adjacency) if hot is None else hot
+    with_deg = salted_join(adjacency, out_degrees(adjacency), ["user_id"], hot, salt_by=["friend_id"])
     return (
         with_deg.groupBy(a.alias("user_a"), b.alias("user_b"))
         .agg(
@@ -117,11 +135,13 @@ def pairs_with_degrees(adjacency: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(pairs: DataFrame, adjacency: DataFrame) -> DataFrame:
+def _candidates(pairs: DataFrame, adjacency: DataFrame, hot: DataFrame) -> DataFrame:
     """``user_a, user_b, other, friend_id`` for every id the probe of a pair lists.
 
     The probe is the endpoint with fewer listed ids (ties: ``user_a``); the
-    other endpoint's own id is among the candidates.
+    other endpoint's own id is among the candidates.  A hot probe is only ever
+    paired with other hot users (the other endpoint lists at least as many),
+    so the pair rows copied for its list's buckets are bounded.
     """
     a_probes = F.col("deg_a") <= F.col("deg_b")
     oriented = pairs.select(
@@ -130,10 +150,29 @@ def _candidates(pairs: DataFrame, adjacency: DataFrame) -> DataFrame:
         F.when(a_probes, F.col("user_b")).otherwise(F.col("user_a")).alias("other"),
     )
     probe_lists = adjacency.select(F.col("user_id").alias("probe"), "friend_id")
-    return oriented.join(probe_lists, "probe").select("user_a", "user_b", "other", "friend_id")
+    hot_probes = hot.select(F.col("user_id").alias("probe"))
+    return salted_join(probe_lists, oriented, ["probe"], hot_probes, salt_by=["friend_id"]).select(
+        "user_a", "user_b", "other", "friend_id")
+
 
+def _shared(candidates: DataFrame, adjacency: DataFrame, hot: DataFrame, how: str) -> DataFrame:
+    """Join candidates to the other endpoint's list on ``(other, friend_id)``.
 
-def closing_ids(pairs: DataFrame, adjacency: DataFrame) -> DataFrame:
+    A key can only be hot if ``other`` is a hot user and ``friend_id`` a popular
+    id (its candidate rows number at most the degree of one and the listings of
+    the other), so the hot keys are among at most ``MAX_HOT_KEYS ** 2`` edges.
+    """
+    other_lists = adjacency.select(F.col("user_id").alias("other"), "friend_id", F.lit(1).alias("shared"))
+    hot_keys = (
+        adjacency.join(F.broadcast(hot), "user_id", "left_semi")
+        .join(F.broadcast(popular_ids(adjacency)), "friend_id", "left_semi")
+        .select(F.col("user_id").alias("other"), "friend_id")
+    )
+    return salted_join(candidates, other_lists, ["other", "friend_id"], hot_keys, how=how,
+                       salt_by=["user_a", "user_b"])
+
+
+def closing_ids(pairs: DataFrame, adjacency: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """``user_a, user_b, friend_id`` for every pair and id listed by both ends.
 
     ``pairs`` carries ``deg_a, deg_b`` (see :func:`pairs_with_degrees`) and
@@ -141,21 +180,20 @@ def closing_ids(pairs: DataFrame, adjacency: DataFrame) -> DataFrame:
     endpoint with fewer listed ids enumerates its list; a semi-join on
     ``(other endpoint, friend_id)`` keeps the shared ids.
     """
-    other_lists = adjacency.select(F.col("user_id").alias("other"), "friend_id")
-    return _candidates(pairs, adjacency).join(other_lists, ["other", "friend_id"], "left_semi").select(
-        "user_a", "user_b", "friend_id"
-    )
+    hot = hot_users(adjacency) if hot is None else hot
+    return _shared(_candidates(pairs, adjacency, hot), adjacency, hot, "left_semi").select(
+        "user_a", "user_b", "friend_id")
 
 
-def closing_counts(pairs: DataFrame, adjacency: DataFrame) -> DataFrame:
+def closing_counts(pairs: DataFrame, adjacency: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """``user_a, user_b, mutual_count`` for every pair, zero counts included.
 
     The probe's list always holds the other endpoint, so every pair reaches
     the count through a left join that marks the shared ids; pairs are not
     joined back a second time.
     """
-    other_lists = adjacency.select(F.col("user_id").alias("other"), "friend_id", F.lit(1).alias("shared"))
-    marked = _candidates(pairs, adjacency).join(other_lists, ["other", "friend_id"], "left")
+    hot = hot_users(adjacency) if hot is None else hot
+    marked = _shared(_candidates(pairs, adjacency, hot), adjacency, hot, "left")
     return marked.groupBy("user_a", "user_b").agg(F.count("shared").alias("mutual_count"))
 
 
@@ -165,7 +203,8 @@ def _wanted_keys(wanted: DataFrame) -> DataFrame:
 
 def mutual_friend_rows(edges: DataFrame) -> DataFrame:
     """Long form: one row per friendship and mutual friend ``user_a, user_b, friend_id``."""
-    return closing_ids(pairs_with_degrees(edges), edges)
+    hot = hot_users(edges)
+    return closing_ids(pairs_with_degrees(edges, hot), edges, hot)
 
 
 def mutual_friend_counts(edges: DataFrame, include_zero: bool = False,
@@ -175,10 +214,11 @@ def mutual_friend_counts(edges: DataFrame, include_zero: bool = False,
     ``wanted`` (``x, y`` in either order) restricts the work to those pairs
     before any mutual friend is looked up.
     """
-    pairs = pairs_with_degrees(edges)
+    hot = hot_users(edges)
+    pairs = pairs_with_degrees(edges, hot)
     if wanted is not None:
         pairs = pairs.join(_wanted_keys(wanted), ["user_a", "user_b"], "left_semi")
-    counts = closing_counts(pairs, edges)
+    counts = closing_counts(pairs, edges, hot)
     return counts if include_zero else counts.where(F.col("mutual_count") > 0)
 
 
@@ -238,5 +278,6 @@ def triangle_total(pairs: DataFrame) -> DataFrame:
     both_ways = pairs.select(F.col("user_a").alias("user_id"), F.col("user_b").alias("friend_id")).unionByName(
         pairs.select(F.col("user_b").alias("user_id"), F.col("user_a").alias("friend_id"))
     )
-    closing = closing_ids(pairs_with_degrees(both_ways), both_ways)
+    hot = hot_users(both_ways)
+    closing = closing_ids(pairs_with_degrees(both_ways, hot), both_ways, hot)
     return closing.where(F.col("friend_id") > F.col("user_b")).agg(F.count("*").alias("triangles"))

@@ -2,8 +2,10 @@
 
 Profiles are a dimension keyed by user id.  Joins to it are equi-joins that
 Spark broadcasts when its size estimate is under the broadcast threshold and
-otherwise runs as shuffle joins; a celebrity id that many edges point at is a
-hot key on the edge side only, which adaptive skew handling splits.
+otherwise runs as shuffle joins.  A celebrity id that many edges point at is a
+hot key on the edge side only: ids listed by more than 1/256 of all edges (a
+bounded list) are salted over several tasks, and their one profile row is
+copied to each.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import calendar_age, days_between, parse_mdy_date
+from tessera.operators.graph import popular_ids
+from tessera.operators.skew import salted_join
 
 PROFILE_TEXT_FIELDS = (
     "first_name", "last_name", "address", "city", "state", "zipcode", "country", "username",
@@ -54,7 +58,7 @@ def _friend_ages(edges: DataFrame, profiles: DataFrame, as_of: dt.date) -> DataF
     ages = with_ages(profiles.where(F.col("dob").isNotNull()), as_of).select(
         F.col("user_id").alias("friend_id"), "age_days", "age"
     )
-    return edges.join(ages, "friend_id")
+    return salted_join(edges, ages, ["friend_id"], popular_ids(edges), salt_by=["user_id"])
 
 
 def youngest_friend(edges: DataFrame, profiles: DataFrame, as_of: dt.date) -> DataFrame:
@@ -97,10 +101,18 @@ def top_users_by_average_friend_age(averages: DataFrame, profiles: DataFrame, k:
     return top.join(_addresses(profiles), "user_id").select("user_id", "address", "city", "state", "avg_age")
 
 
-def mutual_friend_profiles(rows: DataFrame, profiles: DataFrame) -> DataFrame:
-    """``user_a, user_b, friend_id, first_name, state`` for mutual friends with a profile."""
+def mutual_friend_profiles(rows: DataFrame, profiles: DataFrame, edges: DataFrame | None = None) -> DataFrame:
+    """``user_a, user_b, friend_id, first_name, state`` for mutual friends with a profile.
+
+    With ``edges``, ids that many users list (the likely mutual friends of
+    many pairs) are salted over several tasks.
+    """
     names = profiles.select(F.col("user_id").alias("friend_id"), "first_name", "state")
-    return rows.join(names, "friend_id").select("user_a", "user_b", "friend_id", "first_name", "state")
+    if edges is None:
+        joined = rows.join(names, "friend_id")
+    else:
+        joined = salted_join(rows, names, ["friend_id"], popular_ids(edges), salt_by=["user_a", "user_b"])
+    return joined.select("user_a", "user_b", "friend_id", "first_name", "state")
 
 
 def mutual_states_text(named_rows: DataFrame) -> DataFrame:

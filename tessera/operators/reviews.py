@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import parse_stars
+from tessera.operators.skew import heavy_keys, salted_join
 
 
 def businesses_in_category(businesses: DataFrame, category: str = "Colleges & Universities") -> DataFrame:
@@ -80,14 +81,19 @@ def category_reviews(businesses: DataFrame, reviews: DataFrame, reviewers: DataF
     Unreadable stars give a null rating; the row stays.
     """
     matching = businesses_in_category(businesses, category).select("business_id")
-    rated = reviews.select("user_id", "business_id", parse_stars(F.col("stars")).alias("rating"))
+    rated = reviews.select("review_id", "user_id", "business_id", parse_stars(F.col("stars")).alias("rating"))
     people = reviewers.select("user_id", "name")
+    # Businesses and reviewers with more than 1/256 of all reviews (a bounded
+    # list, such as a landmark) are spread over several tasks in each join.
+    busy = heavy_keys(reviews.groupBy("business_id").agg(F.count("*").alias("n")), ["business_id"], "n")
+    prolific = heavy_keys(reviews.groupBy("user_id").agg(F.count("*").alias("n")), ["user_id"], "n")
     if dedupe:
-        rated = rated.join(matching.distinct(), "business_id", "left_semi")
+        rated = salted_join(rated, matching.distinct(), ["business_id"], busy, "left_semi", salt_by=["review_id"])
         people = people.dropDuplicates(["user_id"])
     else:
-        rated = rated.join(matching, "business_id")
-    return rated.join(people, "user_id").select("user_id", "name", "rating")
+        rated = salted_join(rated, matching, ["business_id"], busy, salt_by=["review_id"])
+    return salted_join(rated, people, ["user_id"], prolific, salt_by=["review_id"]).select(
+        "user_id", "name", "rating")
 
 
 def distinct_reviewers_estimate(reviews: DataFrame, exact: bool = True, rsd: float = 0.01) -> DataFrame:

@@ -138,8 +138,8 @@ def friend_triangle_total(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- profiles of mutual friends ---------------------------------------------
 
 def mutual_friend_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = graph.mutual_friend_rows(_edges(spark, data_dir))
-    return prof.mutual_friend_profiles(rows, _profiles(spark, data_dir))
+    edges = _edges(spark, data_dir)
+    return prof.mutual_friend_profiles(graph.mutual_friend_rows(edges), _profiles(spark, data_dir), edges)
 
 
 def mutual_friend_states_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
