@@ -44,10 +44,10 @@ def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sides(spark: SparkSession, data_dir: str, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     split = _split(spark, data_dir).select("user_id", "item_id", "rating", "split")
+    work_dir(spark)  # ALS checkpoints its factors there every few iterations.
     if materialize:
         # Several models train on one split: write it once to the shared
         # checkpoint folder so every fit reads it back instead of re-deriving it.
-        work_dir(spark)
         split = split.checkpoint(eager=True)
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")

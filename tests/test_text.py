@@ -49,7 +49,9 @@ def test_encoding(spark):
 
 
 def test_flatten_skips_error_pages_and_numbers_in_order(spark):
-    art = lambda i, s: (i, s, None, (f"h{i}", None))
+    def art(article_id, section):
+        return (article_id, section, None, (f"h{article_id}", None))
+
     pages = [
         (30, None, ("ok", 1, 10, [art("c", "X")])),
         (10, None, ("ok", 1, 10, [art("a", "X"), art("b", "Y")])),
