@@ -58,9 +58,9 @@ def tfidf_weights(docs: DataFrame, keys: Sequence[str], terms_col: str, is_train
     row are ``idf`` scaled to unit length.
     """
     train = docs.where(is_train)
-    n = train.count()
+    n = train.select(F.count("*").cast("double")).scalar()
     df_counts = train.select(F.explode(terms_col).alias("term")).groupBy("term").agg(F.count("*").alias("df"))
-    idf = df_counts.select("term", (F.log((1.0 + n) / (1.0 + F.col("df"))) + 1.0).alias("idf"))
+    idf = df_counts.select("term", (F.log((F.lit(1.0) + n) / (1.0 + F.col("df"))) + 1.0).alias("idf"))
     terms = docs.select(*keys, F.explode(terms_col).alias("term")).join(idf, "term")
     norm = F.sqrt(F.sum(F.col("idf") * F.col("idf")).over(Window.partitionBy(*keys)))
     return terms.select(*keys, "term", (F.col("idf") / norm).alias("weight"))

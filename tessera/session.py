@@ -42,7 +42,7 @@ def work_dir(spark: SparkSession) -> str:
     without that setting gets a fresh folder of its own; a cluster session
     without it is an error, because a machine-local folder is not shared.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
     if not path:
         master = spark.sparkContext.master
         if not master.startswith("local"):

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tessera.session import work_dir
+
 _OPTIONS = {
     "quote": '"',
     "escape": '"',
@@ -34,6 +36,7 @@ def write_report(df: DataFrame, path: str, sep: str = "\t", single_file: bool =
     out = df
     if single_file:
         if ordered:
+            work_dir(df.sparkSession)
             out = out.checkpoint(eager=True)
         out = out.coalesce(1)
     out.write.mode("overwrite").options(sep=sep, **_OPTIONS).csv(path)

@@ -78,3 +78,38 @@ def test_classifiers_beat_majority_and_reload_the_same(spark, sf_small):
     a = tx.classify(first, test).select("msg_offset", "kpartition", "prediction").collect()
     b = tx.classify(again, test).select("msg_offset", "kpartition", "prediction").collect()
     assert sorted(a) == sorted(b)
+
+
+def test_cluster_samples_are_the_smallest_titled_ids(spark, sf_small):
+    samples = movies.movie_cluster_samples(spark, sf_small).collect()
+    clusters = {r.item_id: r.cluster_id for r in movies.movie_clusters(spark, sf_small).collect()}
+    titled = {r.item_id for r in read_table(spark, sf_small, "movies").collect()}
+    expected = {}
+    for item, cluster in clusters.items():
+        if item in titled:
+            expected.setdefault(cluster, []).append(item)
+    want = sorted((c, i) for c, items in expected.items() for i in sorted(items)[:5])
+    assert sorted((r.cluster_id, r.item_id) for r in samples) == want
+
+
+def test_pages_and_stream_beat_majority(spark, sf_small):
+    from pyspark.sql import Window
+    from tessera.plans import streams
+
+    def check(judged):
+        n = judged.count()
+        acc = judged.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
+        majority = judged.groupBy("label").count().agg(F.max("count")).first()[0] / n
+        assert acc >= majority + 0.10
+
+    first = Window.partitionBy("key").orderBy("kpartition", "msg_offset")
+    truth = (news.decoded_messages(spark, sf_small).where("label IS NOT NULL AND key IS NOT NULL")
+             .withColumn("rn", F.row_number().over(first)).where("rn = 1")
+             .select(F.col("key").alias("article_id"), "label"))
+    pages = news.classify_news_pages(spark, sf_small).join(news.articles(spark, sf_small), "seq")
+    check(pages.join(truth, "article_id"))
+    scored = streams.score_news_stream(spark, sf_small)
+    check(scored.where("label IS NOT NULL"))
+    metrics = streams.score_news_stream_metrics(spark, sf_small).collect()
+    assert sum(r.n for r in metrics) == scored.where("label IS NOT NULL").count()
+    assert all(len(r.output) == len(r.predicted) == r.n for r in metrics)

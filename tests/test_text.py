@@ -99,3 +99,10 @@ def test_long_form_tfidf_is_unit_length(spark):
     idf_b = math.log(3 / 2) + 1
     assert math.isclose(got[(1, "b")], idf_b / math.sqrt(1 + idf_b ** 2))
     assert math.isclose(got[(3, "a")], 1.0)
+
+
+def test_stem_job_matches_python_stems_of_tokens(spark, sf_small):
+    from tessera.plans import news
+    tokens = {(r.kpartition, r.msg_offset): list(r.tokens) for r in news.tokenize_news_corpus(spark, sf_small).collect()}
+    stems = {(r.kpartition, r.msg_offset): list(r.stems) for r in news.stem_news_tokens(spark, sf_small).collect()}
+    assert stems == {k: [stem(t) for t in v] for k, v in tokens.items()}
