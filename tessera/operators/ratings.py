@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import hash_bucket
+from tessera.operators.skew import heavy_keys, salted_join
 
 KEYS = ["user_id", "item_id"]
 
@@ -27,8 +28,11 @@ def split_by_hash(df: DataFrame, keys: Sequence[str] = KEYS, test_percent: int =
 def item_mean_predictions(train: DataFrame, pairs: DataFrame) -> DataFrame:
     """Baseline: ``user_id, item_id, prediction`` = mean train rating of the item,
     for each distinct wanted pair whose item has train rows."""
-    means = train.groupBy("item_id").agg(F.avg("rating").alias("prediction"))
-    return pairs.select(*KEYS).distinct().join(means, "item_id").select(*KEYS, "prediction")
+    means = train.groupBy("item_id").agg(F.avg("rating").alias("prediction"), F.count("*").alias("n"))
+    # Blockbusters with more than 1/256 of the training rows are spread over several tasks.
+    popular = heavy_keys(means, ["item_id"], "n")
+    wanted = pairs.select(*KEYS).distinct()
+    return salted_join(wanted, means.drop("n"), ["item_id"], popular, salt_by=["user_id"]).select(*KEYS, "prediction")
 
 
 def global_mean_predictions(train: DataFrame, rows: DataFrame) -> DataFrame:
@@ -53,13 +57,19 @@ def rating_rmse(matched: DataFrame) -> DataFrame:
 
 
 def train_recommender(train: DataFrame, rank: int, iterations: int = 20, reg: float = 0.1,
-                      seed: int = 10, checkpoint_interval: int = 10) -> ALSModel:
+                      seed: int = 10, checkpoint_interval: int = 10, blocks: int | None = None) -> ALSModel:
     """Explicit-feedback ALS; factors may be negative.  Pairs with an unseen user
-    or item get no prediction when scored."""
+    or item get no prediction when scored.
+
+    ``blocks`` (user and item blocks) defaults to the cluster's parallelism, so
+    each iteration's exchanges use every executor instead of a fixed ten.
+    """
+    n_blocks = blocks or max(10, train.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
         rank=rank, maxIter=iterations, regParam=reg, seed=seed, nonnegative=False,
         implicitPrefs=False, userCol="user_id", itemCol="item_id", ratingCol="rating",
         coldStartStrategy="drop", checkpointInterval=checkpoint_interval,
+        numUserBlocks=n_blocks, numItemBlocks=n_blocks,
     )
     return als.fit(train.select(*KEYS, "rating"))
 

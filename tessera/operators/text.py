@@ -29,6 +29,7 @@ from pyspark.sql.types import ArrayType, StringType
 from tessera.functions import word_tokens
 from tessera.functions.porter import stem
 from tessera.functions.stopwords import ENGLISH_STOP_WORDS
+from tessera.operators.skew import heavy_keys, salted_join
 from tessera.session import ship_package
 
 
@@ -60,8 +61,11 @@ def tfidf_weights(docs: DataFrame, keys: Sequence[str], terms_col: str, is_train
     train = docs.where(is_train)
     n = train.select(F.count("*").cast("double")).scalar()
     df_counts = train.select(F.explode(terms_col).alias("term")).groupBy("term").agg(F.count("*").alias("df"))
-    idf = df_counts.select("term", (F.log((F.lit(1.0) + n) / (1.0 + F.col("df"))) + 1.0).alias("idf"))
-    terms = docs.select(*keys, F.explode(terms_col).alias("term")).join(idf, "term")
+    idf = df_counts.select("term", "df", (F.log((F.lit(1.0) + n) / (1.0 + F.col("df"))) + 1.0).alias("idf"))
+    # Terms in more than 1/256 of all term occurrences are spread over several tasks.
+    common = heavy_keys(idf, ["term"], "df")
+    doc_terms = docs.select(*keys, F.explode(terms_col).alias("term"))
+    terms = salted_join(doc_terms, idf.drop("df"), ["term"], common, salt_by=list(keys))
     norm = F.sqrt(F.sum(F.col("idf") * F.col("idf")).over(Window.partitionBy(*keys)))
     return terms.select(*keys, "term", (F.col("idf") / norm).alias("weight"))
 
