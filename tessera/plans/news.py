@@ -96,7 +96,9 @@ def tfidf_news_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_path(spark: SparkSession, data_dir: str, algorithm: str) -> str:
     """Where the classifier trained on ``data_dir`` with ``algorithm`` is kept."""
-    source = os.path.abspath(table_path(data_dir, "news_messages"))
+    source = table_path(data_dir, "news_messages")
+    if "://" not in source:
+        source = os.path.abspath(source)
     tag = hashlib.md5(f"{source}|{algorithm}".encode()).hexdigest()[:16]
     return os.path.join(work_dir(spark), "models", f"news_{algorithm}_{tag}")
 

@@ -63,14 +63,16 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``tessera`` importable by Python workers, wherever they run.
+    """Make ``tessera`` importable by Python workers of a local session.
 
-    The package is zipped once per application into the work folder and added
-    with ``addPyFile``; vectorised UDFs defined in the package need it.
+    Vectorised UDFs defined in the package need it on the workers.  A local
+    session zips it once into its work folder and adds it with ``addPyFile``;
+    on a cluster the package is expected to be installed on the executors or
+    passed with ``--py-files``.
     """
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     import shutil
 
