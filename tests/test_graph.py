@@ -109,3 +109,13 @@ def test_select_pairs_in_either_order(spark):
     counts = graph.mutual_friend_counts(edges, include_zero=True)
     wanted = spark.createDataFrame([(2, 1), (1, 2), (11, 10), (3, 9)], "x bigint, y bigint")
     assert as_set(graph.select_pairs(counts, wanted)) == {(1, 2, 2), (10, 11, 0)}
+
+
+def test_worked_example_with_friends_that_have_no_rows(spark):
+    # Alice=1, Bob=2, Sam=3, Sara=4, Nancy=5, Clara=6; only 1, 2 and 4 have lists.
+    rows = [(1, "2,3,4,5"), (2, "1,3,6,5"), (4, "1,3,6,5")]
+    edges = graph.friend_edges(lists_df(spark, rows))
+    lists = {(r.user_a, r.user_b): list(r.mutual) for r in graph.mutual_friend_lists(graph.mutual_friend_rows(edges)).collect()}
+    assert lists == {(1, 2): [3, 5], (1, 4): [3, 5]}
+    report = {r.pair: r.friends for r in graph.mutual_friends_text(graph.mutual_friend_lists(graph.mutual_friend_rows(edges))).collect()}
+    assert report == {"1,2": "3, 5", "1,4": "3, 5"}
