@@ -4,6 +4,7 @@ reproducible 70/30 split, baselines and ALS."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,15 +73,23 @@ def als_test_predictions(spark: SparkSession, data_dir: str, rank: int = 10) ->
     return rt.predict_ratings(model, test).select("user_id", "item_id", "rating", "prediction")
 
 
-def als_rank_selection(spark: SparkSession, data_dir: str, ranks: Sequence[int] = RANKS) -> DataFrame:
+def als_rank_selection(spark: SparkSession, data_dir: str, ranks: Sequence[int] = RANKS,
+                       parallelism: int = 2) -> DataFrame:
     """Train every rank on one split and mark the lowest test RMSE (earlier rank
-    wins a tie).  The same rows choose the rank, so this is a validation error."""
+    wins a tie).  The same rows choose the rank, so this is a validation error.
+
+    Up to ``parallelism`` fits run at once from driver threads, as Spark's own
+    tuning estimators do; each fit is seeded, so the result does not depend on it.
+    """
     train, test = _sides(spark, data_dir, materialize=True)
-    results = []
-    for rank in ranks:
+
+    def evaluate(rank: int) -> tuple[int, float, int]:
         model = rt.train_recommender(train, rank)
         row = rt.rating_rmse(rt.predict_ratings(model, test)).first()
-        results.append((int(rank), float(row["rmse"]), int(row["n"])))
+        return int(rank), float(row["rmse"]), int(row["n"])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(evaluate, ranks))
     best = min(range(len(results)), key=lambda i: (results[i][1], i))
     schema = StructType([
         StructField("rank", IntegerType()), StructField("rmse", DoubleType()),

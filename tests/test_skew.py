@@ -1,7 +1,13 @@
 """A celebrity graph with broadcasts off: hot users are found with a bounded
 list, their join keys are salted over several tasks, and counts stay exact."""
 
+from collections import Counter
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from tessera.operators import graph
+from tessera.operators.skew import salted_join
 from tests.test_graph import brute_force, lists_df
 
 SKEW_CONF = {
@@ -52,3 +58,20 @@ def test_hot_users_are_bounded_and_found(spark):
     assert {r.friend_id for r in graph.popular_ids(edges, max_hot=64).collect()} == {1, 2}
     for k in (1, 4, 16):
         assert graph.hot_users(edges, max_hot=k).count() <= k
+
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    facts=st.lists(st.tuples(st.integers(0, 5), st.integers(0, 50)), max_size=40),
+    dim=st.lists(st.tuples(st.integers(0, 7), st.integers(0, 3)), max_size=10),
+    hot=st.sets(st.integers(0, 7), max_size=4),
+    how=st.sampled_from(["inner", "left", "left_semi", "left_anti"]),
+)
+def test_salting_never_changes_a_join(spark, facts, dim, hot, how):
+    f = spark.createDataFrame(facts, "k int, v int")
+    d = spark.createDataFrame(dim, "k int, w int")
+    h = spark.createDataFrame([(k,) for k in sorted(hot)], "k int")
+    plain = Counter(tuple(r) for r in f.join(d, "k", how).collect())
+    salted = Counter(tuple(r) for r in salted_join(f, d, ["k"], h, how, salt_by=["v"], salts=3).collect())
+    assert salted == plain
