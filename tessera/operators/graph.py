@@ -1,8 +1,9 @@
 """Friend-graph operators: clean edges, friendships, mutual friends, triangles.
 
 The graph is kept in long form (one row per directed edge) from the start.
-Nothing groups a user's whole friend list into one row, so a celebrity whose
-list holds a large share of all edges never becomes a single oversized row.
+Apart from :func:`friend_lists_parsed`, whose output is that list, nothing
+groups a user's whole friend list into one row, so a celebrity whose list
+holds a large share of all edges never becomes a single oversized row.
 
 Mutual friends of a friendship (a, b) are the ids listed by both a and b.  They
 are found edge by edge: for each friendship, the endpoint with the shorter list
@@ -10,7 +11,8 @@ are found edge by edge: for each friendship, the endpoint with the shorter list
 other endpoint also lists.  The work is the sum over friendships of the smaller
 list, O(m^1.5) for m edges, instead of the sum of squared degrees paid by
 shipping whole lists to every edge.  Hot join keys (a hub's list, or a pair of
-hubs sharing many fans) are split at run time by adaptive skew-join handling.
+hubs sharing many fans) are salted over several tasks; the hot-key lists come
+from degree counts and are bounded (see :mod:`tessera.operators.skew`).
 """
 
 from __future__ import annotations
