@@ -203,10 +203,16 @@ def _wanted_keys(wanted: DataFrame) -> DataFrame:
     return wanted.select(F.least("x", "y").alias("user_a"), F.greatest("x", "y").alias("user_b")).distinct()
 
 
-def mutual_friend_rows(edges: DataFrame) -> DataFrame:
-    """Long form: one row per friendship and mutual friend ``user_a, user_b, friend_id``."""
+def mutual_friend_rows(edges: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Long form: one row per friendship and mutual friend ``user_a, user_b, friend_id``.
+
+    ``wanted`` (``x, y`` in either order) restricts the work to those pairs.
+    """
     hot = hot_users(edges)
-    return closing_ids(pairs_with_degrees(edges, hot), edges, hot)
+    pairs = pairs_with_degrees(edges, hot)
+    if wanted is not None:
+        pairs = pairs.join(_wanted_keys(wanted), ["user_a", "user_b"], "left_semi")
+    return closing_ids(pairs, edges, hot)
 
 
 def mutual_friend_counts(edges: DataFrame, include_zero: bool = False,
@@ -229,6 +235,21 @@ def select_pairs(counts: DataFrame, wanted: DataFrame) -> DataFrame:
     return counts.join(_wanted_keys(wanted), ["user_a", "user_b"], "left_semi")
 
 
+def mutual_friends_of(edges: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``user_a, user_b, friend_id`` for a short, bounded list of ``pairs``.
+
+    ``pairs`` (``user_a, user_b``) is broadcast, so only the two endpoints'
+    edges are kept, map-side; an id both endpoints list appears twice under
+    its pair.  The caller bounds ``pairs`` (a top-k or a single request).
+    """
+    ends = pairs.select("user_a", "user_b", F.explode(F.array("user_a", "user_b")).alias("user_id"))
+    listed = edges.join(F.broadcast(ends), "user_id")
+    return (
+        listed.groupBy("user_a", "user_b", "friend_id").agg(F.count("*").alias("ends"))
+        .where(F.col("ends") == 2).select("user_a", "user_b", "friend_id")
+    )
+
+
 def mutual_friend_lists(rows: DataFrame) -> DataFrame:
     """``user_a, user_b, mutual``: ascending ids of the mutual friends of each friendship."""
     return rows.groupBy("user_a", "user_b").agg(F.array_sort(F.collect_list("friend_id")).alias("mutual"))

@@ -103,6 +103,29 @@ def mutual_friends_report(spark: SparkSession, data_dir: str, out: str | None =
     return _report(spark, graph.mutual_friends_text(lists), "mutual_friends", PAIR_TEXT, out)
 
 
+def top_mutual_pairs_report(spark: SparkSession, data_dir: str, k: int = 10,
+                            out: str | None = None) -> DataFrame:
+    """The ``k`` strongest friendships with their mutual friends, reported as
+    'a,b<TAB>count<TAB>c1, c2, ...' lines, strongest first.
+
+    The ranking runs once and its ``k`` rows come back to the driver; the
+    mutual friends of just those pairs come from their endpoints' edges.
+    """
+    edges = _edges(spark, data_dir)
+    # The k chosen pairs are k rows: fetch them once instead of recomputing the ranking.
+    ranked = graph.top_pairs(graph.mutual_friend_counts(edges, include_zero=True), k).collect()
+    top = spark.createDataFrame([tuple(r) for r in ranked], "user_a bigint, user_b bigint, mutual_count bigint")
+    lists = graph.mutual_friend_lists(graph.mutual_friends_of(edges, top.select("user_a", "user_b")))
+    text = top.join(lists, ["user_a", "user_b"], "left").select(
+        F.concat_ws(",", F.col("user_a").cast("string"), F.col("user_b").cast("string")).alias("pair"),
+        "mutual_count",
+        F.array_join(F.transform(F.coalesce("mutual", F.array().cast("array<bigint>")),
+                                 lambda c: c.cast("string")), ", ").alias("friends"),
+    ).orderBy(F.desc("mutual_count"), "pair")
+    schema = simple_schema("pair string, mutual_count bigint, friends string")
+    return _report(spark, text, "top_pairs_report", schema, out, single_file=True, ordered=True)
+
+
 def top_mutual_count_levels(spark: SparkSession, data_dir: str, k: int = 10,
                             out: str | None = None) -> DataFrame:
     """One friendship for each of the ``k`` highest distinct counts, reported
@@ -156,7 +179,7 @@ def pair_mutual_friend_states(spark: SparkSession, data_dir: str, x: int, y: int
     """
     lists = read_table(spark, data_dir, "friend_lists").where(F.col("user_id").isin(int(x), int(y)))
     edges = graph.friend_edges(lists)
-    rows = graph.mutual_friend_rows(edges)
+    rows = graph.mutual_friends_of(edges, graph.friend_pairs(edges))
     named = prof.mutual_friend_profiles(rows, _profiles(spark, data_dir))
     return _report(spark, prof.mutual_states_text(named), "pair_states", PAIR_TEXT, out)
 

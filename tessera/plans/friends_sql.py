@@ -158,3 +158,10 @@ SELECT CAST(count(*) AS BIGINT) AS rows,
        CAST(count(*) FILTER (WHERE NOT coalesce(regexp_full_match(dob, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
                                                AND try_strptime(dob, '%m/%d/%Y') IS NOT NULL, false)) AS BIGINT) AS undated_rows
 FROM profiles"""
+
+TOP_MUTUAL_PAIRS_REPORT_SQL = "WITH" + _PAIRS + """,
+top AS (SELECT * FROM counts0 ORDER BY mutual_count DESC, user_a, user_b LIMIT 10)
+SELECT t.user_a || ',' || t.user_b AS pair, t.mutual_count,
+       coalesce(array_to_string(list_sort(list(m.friend_id) FILTER (WHERE m.friend_id IS NOT NULL)), ', '), '') AS friends
+FROM top t LEFT JOIN mrows m ON m.user_a = t.user_a AND m.user_b = t.user_b
+GROUP BY t.user_a, t.user_b, t.mutual_count"""

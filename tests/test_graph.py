@@ -119,3 +119,10 @@ def test_worked_example_with_friends_that_have_no_rows(spark):
     assert lists == {(1, 2): [3, 5], (1, 4): [3, 5]}
     report = {r.pair: r.friends for r in graph.mutual_friends_text(graph.mutual_friend_lists(graph.mutual_friend_rows(edges))).collect()}
     assert report == {"1,2": "3, 5", "1,4": "3, 5"}
+
+
+def test_mutual_friends_of_chosen_pairs(spark):
+    edges = graph.friend_edges(lists_df(spark, EXAMPLE))
+    pairs = spark.createDataFrame([(1, 2), (10, 11), (9, 10)], "user_a bigint, user_b bigint")
+    got = sorted(tuple(r) for r in graph.mutual_friends_of(edges, pairs).collect())
+    assert got == [(1, 2, 3), (1, 2, 10), (9, 10, 1)]

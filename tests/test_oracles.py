@@ -14,6 +14,7 @@ CASES = [
     (friends.mutual_friend_lists, friends_sql.MUTUAL_FRIEND_LISTS_SQL),
     (friends.mutual_friends_report, friends_sql.MUTUAL_FRIENDS_REPORT_SQL),
     (friends.top_mutual_pairs, friends_sql.TOP_MUTUAL_PAIRS_SQL),
+    (friends.top_mutual_pairs_report, friends_sql.TOP_MUTUAL_PAIRS_REPORT_SQL),
     (friends.top_mutual_count_levels, friends_sql.TOP_MUTUAL_COUNT_LEVELS_SQL),
     (friends.mutual_counts_text_sorted, friends_sql.MUTUAL_COUNTS_TEXT_SORTED_SQL),
     (friends.mutual_count_histogram, friends_sql.MUTUAL_COUNT_HISTOGRAM_SQL),
