@@ -22,10 +22,16 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "tessera",
+def build_session(master: str | None = None, app: str = "tessera",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
-    builder = SparkSession.builder.master(master).appName(app)
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    Without ``master`` the launcher decides: ``spark-submit --master ...`` on a
+    cluster, all local cores when run as plain Python.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **conf}.items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:

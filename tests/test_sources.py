@@ -74,3 +74,11 @@ def test_corpus_csv_round_trip(spark, tmp_path):
     opts = {k: v for k, v in CORPUS_OPTIONS.items() if k != "multiLine"}
     spark.createDataFrame(rows, "text string, label int").write.options(**opts).csv(str(tmp_path / "c"))
     assert sorted(tuple(r) for r in read_corpus_csv(spark, str(tmp_path / "c")).collect()) == sorted(rows)
+
+
+def test_command_line_lists_and_writes(spark, sf_tiny, tmp_path, capsys):
+    from tessera.__main__ import main
+    assert main(["--list"]) == 0
+    assert "top_mutual_pairs" in capsys.readouterr().out.split()
+    assert main(["friend_pairs", sf_tiny, "--out", str(tmp_path / "pairs")]) == 0
+    assert spark.read.parquet(str(tmp_path / "pairs")).count() > 0
