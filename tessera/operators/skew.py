@@ -5,7 +5,9 @@ are never more than ``max_keys`` hot keys: that bound is what makes it safe to
 broadcast the hot-key list.  Rows of hot keys on the large side are spread
 over ``salts`` tasks by a hash of other columns; the matching rows of the
 other side (a bounded number by construction) are copied once per salt.
-Everything else joins exactly as before, on the same shuffle.
+Everything else joins exactly as before, on the same shuffle.  Inputs the
+optimizer estimates as small (``tessera.skew.minBytes``, 64 MiB by default)
+join without salting, since no task can grow large.
 """
 
 from __future__ import annotations
@@ -17,6 +19,22 @@ from pyspark.sql import functions as F
 
 MAX_HOT_KEYS = 256
 SALTS = 32
+# Joins whose large side the optimizer estimates below this many bytes are not
+# salted: even if one key held every row, its task would stay small.
+MIN_BYTES_CONF = "tessera.skew.minBytes"
+DEFAULT_MIN_BYTES = 64 * 1024 * 1024
+
+
+def worth_salting(df: DataFrame) -> bool:
+    """Whether ``df`` is estimated large enough for a hot key to hurt one task.
+
+    Uses the optimizer's size estimate, a static check that runs no job.
+    """
+    limit = int(df.sparkSession.conf.get(MIN_BYTES_CONF, str(DEFAULT_MIN_BYTES)))
+    if limit <= 0:
+        return True
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) >= limit
 
 
 def heavy_keys(counts: DataFrame, keys: Sequence[str], count_col: str,
@@ -37,9 +55,12 @@ def salted_join(facts: DataFrame, dim: DataFrame, on: Sequence[str], hot: DataFr
     ``hot`` lists distinct keys and must be small by construction (it is
     broadcast).  ``facts`` rows of a hot key go to one of ``salts`` buckets by a
     hash of ``salt_by``; ``dim`` rows of a hot key are repeated for every
-    bucket.  ``how`` is any join type that keeps ``facts`` on the left.
+    bucket.  ``how`` is any join type that keeps ``facts`` on the left.  When
+    ``facts`` is estimated small (see :func:`worth_salting`) this is a plain join.
     """
     on = list(on)
+    if not worth_salting(facts):
+        return facts.join(dim, on, how)
     flag = F.broadcast(hot.select(*on).withColumn("_hot", F.lit(True)))
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.lit(salts)) if salt_by else F.lit(0)
     spread = facts.join(flag, on, "left").withColumn(

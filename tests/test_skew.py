@@ -6,11 +6,28 @@ from collections import Counter
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import pytest
+
 from tessera.operators import graph
-from tessera.operators.skew import salted_join
+from tessera.operators.skew import MIN_BYTES_CONF, salted_join
+from tessera.plans import friends, friends_sql, movies, movies_sql, news, news_sql, reviews, reviews_sql
+from tests.oracle import assert_same_rows, duck_rows, spark_rows
 from tests.test_graph import brute_force, lists_df
 
+
+@pytest.fixture
+def salting_on(spark):
+    """The session with salting forced on, whatever the input size."""
+    old = spark.conf.get(MIN_BYTES_CONF, None)
+    spark.conf.set(MIN_BYTES_CONF, "0")
+    yield spark
+    if old is None:
+        spark.conf.unset(MIN_BYTES_CONF)
+    else:
+        spark.conf.set(MIN_BYTES_CONF, old)
+
 SKEW_CONF = {
+    "tessera.skew.minBytes": "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2KB",
@@ -52,6 +69,15 @@ def test_hot_keys_are_split_and_counts_exact(spark):
     assert "CartesianProduct" not in final_plan and "BroadcastNestedLoopJoin" not in final_plan
 
 
+def test_small_inputs_join_without_salting(spark):
+    facts = spark.createDataFrame([(1, 2)], "k int, v int")
+    dim = spark.createDataFrame([(1, 3)], "k int, w int")
+    plan = salted_join(facts, dim, ["k"], facts.select("k")).collect()
+    assert plan == [(1, 2, 3)]
+    text = salted_join(facts, dim, ["k"], facts.select("k"))._jdf.queryExecution().executedPlan().toString()
+    assert "xxhash64" not in text
+
+
 def test_hot_users_are_bounded_and_found(spark):
     edges = graph.friend_edges(lists_df(spark, celebrity_rows()))
     assert {r.user_id for r in graph.hot_users(edges, max_hot=64).collect()} == {1, 2}
@@ -73,5 +99,28 @@ def test_salting_never_changes_a_join(spark, facts, dim, hot, how):
     d = spark.createDataFrame(dim, "k int, w int")
     h = spark.createDataFrame([(k,) for k in sorted(hot)], "k int")
     plain = Counter(tuple(r) for r in f.join(d, "k", how).collect())
-    salted = Counter(tuple(r) for r in salted_join(f, d, ["k"], h, how, salt_by=["v"], salts=3).collect())
+    spark.conf.set(MIN_BYTES_CONF, "0")
+    try:
+        salted = Counter(tuple(r) for r in salted_join(f, d, ["k"], h, how, salt_by=["v"], salts=3).collect())
+    finally:
+        spark.conf.unset(MIN_BYTES_CONF)
     assert salted == plain
+
+
+SALTED_JOBS = [
+    (friends.mutual_friend_counts, friends_sql.MUTUAL_FRIEND_COUNTS_SQL),
+    (friends.mutual_friend_rows, friends_sql.MUTUAL_FRIEND_ROWS_SQL),
+    (friends.top_mutual_pairs, friends_sql.TOP_MUTUAL_PAIRS_SQL),
+    (friends.friend_triangle_total, friends_sql.FRIEND_TRIANGLE_TOTAL_SQL),
+    (friends.youngest_friend, friends_sql.YOUNGEST_FRIEND_SQL),
+    (friends.mutual_friend_profiles, friends_sql.MUTUAL_FRIEND_PROFILES_SQL),
+    (reviews.category_reviewers_report, reviews_sql.CATEGORY_REVIEWERS_REPORT_SQL),
+    (reviews.category_reviewers_dedup, reviews_sql.CATEGORY_REVIEWERS_DEDUP_SQL),
+    (movies.match_rating_predictions, movies_sql.MATCH_RATING_PREDICTIONS_SQL),
+    (news.tfidf_news_features, news_sql.TFIDF_NEWS_FEATURES_SQL),
+]
+
+
+@pytest.mark.parametrize("job, sql", SALTED_JOBS, ids=[j.__name__ for j, _ in SALTED_JOBS])
+def test_salted_jobs_match_sql_on_dirty_tables(salting_on, odd_dir, job, sql):
+    assert_same_rows(spark_rows(job(salting_on, odd_dir)), duck_rows(odd_dir, sql))
