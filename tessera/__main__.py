@@ -3,8 +3,8 @@
     python -m tessera JOB DATA_DIR [--out PATH] [--format parquet|csv|json|show]
     python -m tessera --list
 
-``DATA_DIR`` holds the input tables; the result is written to ``--out`` in the
-chosen format, or printed with ``--format show``.  Spark settings come from
+``DATA_DIR`` holds the input tables; the result is written to ``--out`` (a new
+folder) in the chosen format, or printed with ``--format show``.  Spark settings come from
 the usual ``spark-submit`` options or the environment.
 """
 
@@ -75,7 +75,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.format == "show":
         result.show(50, truncate=False)
     else:
-        result.write.mode("overwrite").format(args.format).save(args.out)
+        result.write.format(args.format).save(args.out)
     return 0
 
 

@@ -3,8 +3,10 @@ messages, build text features, and train and apply the section classifier."""
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -41,16 +43,25 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def section_labels(spark: SparkSession, data_dir: str, mapping_path: str | None = None) -> DataFrame:
-    """Sections numbered by first appearance; the mapping is saved to (and, when
-    present, extended from) ``mapping_path``."""
+    """Sections numbered by first appearance, kept in a versioned mapping store.
+
+    Each run appends its full mapping to ``mapping_path`` as a new version and
+    extends the latest earlier version, so numbers never change between runs
+    and nothing already saved is rewritten.
+    """
     path = mapping_path or new_output(spark, "labels")
-    previous = spark.read.parquet(path) if _exists(spark, path) else None
+    previous = latest_labels(spark, path) if _exists(spark, path) else None
     labels = nw.section_labels(articles(spark, data_dir), previous)
-    staged = path.rstrip("/") + ".next"
-    labels.write.mode("overwrite").parquet(staged)
-    result = spark.read.parquet(staged)
-    result.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    labels.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(path)
+    return latest_labels(spark, path)
+
+
+def latest_labels(spark: SparkSession, path: str) -> DataFrame:
+    """``section, label`` of the newest version in a mapping store."""
+    store = spark.read.parquet(path)
+    newest = store.select(F.max("version")).scalar()
+    return store.where(F.col("version") == newest).select("section", F.col("label").cast("int"))
 
 
 def publish_news_articles(spark: SparkSession, data_dir: str, fmt: str = "parquet",
@@ -67,7 +78,7 @@ def publish_news_articles(spark: SparkSession, data_dir: str, fmt: str = "parque
     if fmt == "kafka":
         payload.write.format("kafka").options(**options).save()
     else:
-        payload.write.mode("overwrite").format(fmt).options(**options).save(target)
+        payload.write.mode("append").format(fmt).options(**options).save(target)
     return messages
 
 
@@ -111,7 +122,7 @@ def load_or_train(spark: SparkSession, data_dir: str, algorithm: str = "mlp") ->
         return PipelineModel.load(os.path.join(path, "model"))
     train = corpus(spark, data_dir).where(F.col("split") == "train")
     model = tx.fit_text_classifier(train, algorithm)
-    model.write().overwrite().save(os.path.join(path, "model"))
+    model.write().save(os.path.join(path, "model"))
     section_labels(spark, data_dir, mapping_path=os.path.join(path, "labels"))
     return model
 

@@ -67,10 +67,11 @@ def category_reviewers_dedup(spark: SparkSession, data_dir: str, category: str =
 
 
 def parse_reviews(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Typed reviews with readable stars; the rest are written, raw, to ``quarantine``."""
+    """Typed reviews with readable stars; the rest are written, raw, to
+    ``quarantine`` (a new folder: an existing one is an error, never replaced)."""
     reviews = _t(spark, data_dir, "reviews")
     path = quarantine or new_output(spark, "quarantine/reviews")
-    rv.unreadable_reviews(reviews).write.mode("overwrite").parquet(path)
+    rv.unreadable_reviews(reviews).write.parquet(path)
     return rv.parse_reviews(reviews)
 
 

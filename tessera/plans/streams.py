@@ -64,4 +64,4 @@ def stream_section_counts(spark: SparkSession, data_dir: str, out: str | None =
     table = os.path.join(base, "counts")
     writer = ms.section_count_writer(_decoded_stream(spark, data_dir), table)
     ms.run_until_caught_up(writer, os.path.join(base, "_checkpoint"))
-    return spark.read.parquet(table).select("label", F.col("messages").cast("bigint"))
+    return ms.latest_section_counts(spark, table).select("label", F.col("messages").cast("bigint"))

@@ -26,7 +26,8 @@ _OPTIONS = {
 
 def write_report(df: DataFrame, path: str, sep: str = "\t", single_file: bool = False,
                  ordered: bool = False) -> None:
-    """Write ``df`` as delimited text lines under ``path``.
+    """Write ``df`` as delimited text lines under ``path``, a new folder
+    (an existing one is an error, never replaced).
 
     ``single_file`` writes one part file.  With ``ordered`` the rows of a
     sorted ``df`` keep their order in that file: the sort runs in parallel and
@@ -39,7 +40,7 @@ def write_report(df: DataFrame, path: str, sep: str = "\t", single_file: bool =
             work_dir(df.sparkSession)
             out = out.checkpoint(eager=True)
         out = out.coalesce(1)
-    out.write.mode("overwrite").options(sep=sep, **_OPTIONS).csv(path)
+    out.write.options(sep=sep, **_OPTIONS).csv(path)
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType, sep: str = "\t") -> DataFrame:

@@ -109,10 +109,11 @@ def batch_metrics(scored: DataFrame, by: str = "batch_id") -> DataFrame:
 
 
 def store_batch_metrics(metrics: DataFrame, path: str) -> None:
-    """Write metric records into a Parquet store partitioned by ``batch_id``.
+    """Write per-batch records into a Parquet store partitioned by ``batch_id``.
 
-    The store is created on first use; a replayed batch id replaces its own
-    partition and leaves the others alone.
+    The store is created on first use; a replayed batch id replaces only its
+    own partition (that is what makes replays exactly-once) and leaves the
+    others alone.
     """
     (metrics.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(path))
@@ -128,18 +129,30 @@ def metrics_sink(path: str) -> Callable[[DataFrame, int], None]:
 
 
 def section_count_writer(decoded: DataFrame, path: str) -> DataStreamWriter:
-    """Running count of labelled messages per label; each batch rewrites the
-    full table at ``path`` from the checkpointed state."""
+    """Running count of labelled messages per label.
+
+    The counts live in the checkpointed state; each micro-batch stores the full
+    table under its own ``batch_id`` partition of ``path`` (a replayed batch
+    replaces only its own partition), and :func:`latest_section_counts` reads
+    the newest one.
+    """
     counts = (
         nw.labelled_corpus(decoded).groupBy("label").agg(F.count("*").alias("messages"))
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        store_batch_metrics(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path)
 
     return counts.writeStream.outputMode("complete").foreachBatch(write)
 
 
+def latest_section_counts(spark: SparkSession, path: str) -> DataFrame:
+    """``label, messages`` from the newest batch written by :func:`section_count_writer`."""
+    store = spark.read.parquet(path)
+    newest = store.select(F.max("batch_id")).scalar()
+    return store.where(F.col("batch_id") == newest).select("label", "messages")
+
+
 def start_live(writer: DataStreamWriter, checkpoint: str, path: str | None = None,
                interval: str = "5 seconds") -> StreamingQuery:
     """Start ``writer`` as a long-running query with a micro-batch every ``interval``."""

@@ -82,3 +82,12 @@ def test_command_line_lists_and_writes(spark, sf_tiny, tmp_path, capsys):
     assert "top_mutual_pairs" in capsys.readouterr().out.split()
     assert main(["friend_pairs", sf_tiny, "--out", str(tmp_path / "pairs")]) == 0
     assert spark.read.parquet(str(tmp_path / "pairs")).count() > 0
+
+
+def test_reports_never_replace_an_existing_folder(spark, tmp_path):
+    import pytest
+    df = spark.createDataFrame([("a",)], "k string")
+    write_report(df, str(tmp_path / "once"))
+    with pytest.raises(Exception):
+        write_report(df, str(tmp_path / "once"))
+    assert read_report(spark, str(tmp_path / "once"), simple_schema("k string")).count() == 1

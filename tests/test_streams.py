@@ -65,7 +65,7 @@ def test_archive_and_counts_survive_restart(spark, sf_small, tmp_path):
     expected = nw.labelled_corpus(nw.decode_messages(msgs)).select("text", "label")
     archived = read_corpus_csv(spark, corpus_dir)
     assert archived.exceptAll(expected).count() == 0 and expected.exceptAll(archived).count() == 0
-    counts = {r.label: r.messages for r in spark.read.parquet(counts_dir).collect()}
+    counts = {r.label: r.messages for r in ms.latest_section_counts(spark, counts_dir).collect()}
     assert counts == {r.label: r["count"] for r in expected.groupBy("label").count().collect()}
 
 

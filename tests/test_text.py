@@ -106,3 +106,12 @@ def test_stem_job_matches_python_stems_of_tokens(spark, sf_small):
     tokens = {(r.kpartition, r.msg_offset): list(r.tokens) for r in news.tokenize_news_corpus(spark, sf_small).collect()}
     stems = {(r.kpartition, r.msg_offset): list(r.stems) for r in news.stem_news_tokens(spark, sf_small).collect()}
     assert stems == {k: [stem(t) for t in v] for k, v in tokens.items()}
+
+
+def test_label_mapping_store_keeps_versions(spark, sf_tiny, tmp_path):
+    from tessera.plans import news
+    store = str(tmp_path / "labels")
+    first = {r.section: r.label for r in news.section_labels(spark, sf_tiny, mapping_path=store).collect()}
+    again = {r.section: r.label for r in news.section_labels(spark, sf_tiny, mapping_path=store).collect()}
+    assert first == again and sorted(first.values()) == list(range(len(first)))
+    assert spark.read.parquet(store).select("version").distinct().count() == 2
