@@ -23,6 +23,8 @@ def range_buckets(df: DataFrame, order_col: str, buckets: int) -> DataFrame:
     """
     probs = [i / buckets for i in range(1, buckets)]
     bounds = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (4 * buckets)))) if probs else []
+    if not bounds:
+        return df.withColumn("_bucket", F.lit(0))
     splits = [float("-inf"), *[float(b) for b in bounds], float("inf")]
     keyed = df.withColumn("_key", F.col(order_col).cast("double"))
     return (
