@@ -47,3 +47,11 @@ def test_cluster_samples_limit_within_groups_before_shuffle(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "WindowGroupLimit" in text
+
+
+def test_flagship_scans_the_friend_lists_once(spark, sf_tiny):
+    df = friends.top_mutual_pairs(spark, sf_tiny)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1
+    assert "ReadSchema: struct<user_id:bigint,friends:string>" in final
