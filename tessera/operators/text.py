@@ -18,7 +18,7 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import (
     LogisticRegression, MultilayerPerceptronClassifier, NaiveBayes,
 )
-from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, IDF, Normalizer
+from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, IDF, Normalizer, SQLTransformer
 from pyspark.ml.linalg import DenseVector
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol, Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -115,34 +115,42 @@ def fit_text_classifier(train: DataFrame, algorithm: str = "mlp", vocab_size: in
     ``mlp`` is a network with one hidden layer of logistic units; ``logistic``
     is multinomial logistic regression; ``bayes`` is multinomial naive Bayes.
     The vocabulary keeps the ``vocab_size`` most frequent stems seen in at
-    least ``min_df`` training rows.
+    least ``min_df`` training rows.  Classes are the labels present in
+    ``train`` (one row per class reaches the driver), so every prediction is
+    a label seen in training.
     """
     if algorithm not in CLASSIFIERS:
         raise ValueError(f"algorithm must be one of {CLASSIFIERS}")
+    labels = sorted(int(r[0]) for r in train.select("label").distinct().collect())
+    class_index = F.array_position(F.array(*[F.lit(v) for v in labels]), F.col("label")) - 1
     stems = TextStems(inputCol="text", outputCol="stems")
     # Stemming runs in Python once; the iterative solvers then read cached vectors.
-    stemmed = stems.transform(train.select("text", F.col("label").cast("double").alias("label"))).cache()
+    stemmed = stems.transform(train.select("text", class_index.cast("double").alias("class"))).cache()
     tfidf = fit_tfidf(stemmed, "stems", vocab_size, min_df)
-    features = PipelineModel(stages=tfidf).transform(stemmed).select("features", "label").cache()
+    features = PipelineModel(stages=tfidf).transform(stemmed).select("features", "class").cache()
     n_terms = len(tfidf[0].vocabulary)
-    n_classes = int(train.agg(F.max("label")).first()[0]) + 1
+    common = {"labelCol": "class", "predictionCol": "class_index"}
     if algorithm == "mlp":
-        clf = MultilayerPerceptronClassifier(layers=[n_terms, hidden, n_classes], seed=seed, maxIter=max_iter)
+        clf = MultilayerPerceptronClassifier(layers=[n_terms, hidden, len(labels)], seed=seed,
+                                             maxIter=max_iter, **common)
     elif algorithm == "logistic":
-        clf = LogisticRegression(family="multinomial", maxIter=max_iter, regParam=0.0)
+        clf = LogisticRegression(family="multinomial", maxIter=max_iter, regParam=0.0, **common)
     else:
-        clf = NaiveBayes(modelType="multinomial")
+        clf = NaiveBayes(modelType="multinomial", **common)
     model = clf.fit(features)
     features.unpersist()
     stemmed.unpersist()
-    return PipelineModel(stages=[stems, *tfidf, model])
+    to_label = SQLTransformer(statement=(
+        "SELECT *, element_at(array(" + ", ".join(str(v) for v in labels) + "), "
+        "CAST(class_index AS INT) + 1) AS prediction FROM __THIS__"))
+    return PipelineModel(stages=[stems, *tfidf, model, to_label])
 
 
 def classify(model: PipelineModel, df: DataFrame) -> DataFrame:
     """``df`` with an integer ``prediction`` from a fitted text classifier."""
     scored = model.transform(df)
     return scored.withColumn("prediction", F.col("prediction").cast("int")).drop(
-        "stems", "tf", "tfidf", "features", "rawPrediction", "probability"
+        "stems", "tf", "tfidf", "features", "rawPrediction", "probability", "class_index"
     )
 
 
