@@ -113,3 +113,15 @@ def test_pages_and_stream_beat_majority(spark, sf_small):
     metrics = streams.score_news_stream_metrics(spark, sf_small).collect()
     assert sum(r.n for r in metrics) == scored.where("label IS NOT NULL").count()
     assert all(len(r.output) == len(r.predicted) == r.n for r in metrics)
+
+
+def test_predictions_are_labels_seen_in_training(spark):
+    # Made-up two-topic corpus with sparse label numbers 3 and 7.
+    rows = [(f"goal match team score {i}", 3) for i in range(12)] + [(f"vote party election poll {i}", 7) for i in range(12)]
+    train = spark.createDataFrame(rows, "text string, label int")
+    for algorithm in ("mlp", "logistic", "bayes"):
+        model = tx.fit_text_classifier(train, algorithm, min_df=1.0, max_iter=30)
+        got = {r.prediction for r in tx.classify(model, train).collect()}
+        assert got <= {3, 7}, algorithm
+        scored = tx.classify(model, train)
+        assert scored.where("prediction = label").count() == train.count(), algorithm
