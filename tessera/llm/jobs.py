@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tessera.llm import near_dedup
+from tessera.llm import bpe, mixing, near_dedup
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +17,15 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near copies among all documents, on four-word shingles."""
     return near_dedup.near_duplicates(_table(spark, data_dir, "documents"), width=4)
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix with weights 1, 2, 3 by source takes."""
+    mix = mixing.mixture(_table(spark, data_dir, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document and the text they decode to, as digests."""
+    vocabulary = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return bpe.encode_digests(_table(spark, data_dir, "documents"), vocabulary)
