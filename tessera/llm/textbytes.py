@@ -42,7 +42,7 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """Consecutive parts of ``batch`` with about ``SLICE_BYTES`` of text, one row at least."""
     if not batch.num_rows:
         return
-    sizes = np.frombuffer(_plain(batch.column(column))[1], np.int32)
+    sizes = np.frombuffer(plain(batch.column(column))[1], np.int32)
     at = 0
     while at < batch.num_rows:
         to = max(at + 1, int(np.searchsorted(sizes, sizes[at] + SLICE_BYTES, "right")) - 1)
@@ -50,7 +50,7 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         at = to
 
 
-def _plain(texts: pa.Array) -> tuple[bytes, bytes]:
+def plain(texts: pa.Array) -> tuple[bytes, bytes]:
     """Bytes and 32-bit offsets of a string column; null texts are empty."""
     texts = pa.concat_arrays([texts.cast(pa.string()).fill_null("")])  # offsets from 0, no nulls
     _, offsets, data = texts.buffers()
@@ -62,7 +62,7 @@ def _plain(texts: pa.Array) -> tuple[bytes, bytes]:
 
 def words(texts: pa.Array) -> Words:
     """Finds the words of every text; a null text has none."""
-    data, bounds = _plain(texts)
+    data, bounds = plain(texts)
     lower = np.arange(256, dtype=np.uint8)
     lower[65:91] += 32
     blank = np.zeros(256, bool)
