@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, curves, inner_product, language, mixing, near_dedup
+from tessera.llm import bpe, curves, inner_product, language, mixing, near_dedup, passages
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,3 +50,8 @@ def largest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors found for every fiftieth vector, by cosine."""
     return curves.nearest(_table(spark, data_dir, "embeddings"), "id % 50 = 0", k=5)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier document already has."""
+    return passages.without_repeats(_table(spark, data_dir, "documents"))

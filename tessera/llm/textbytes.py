@@ -79,14 +79,14 @@ def hashes(found: Words) -> np.ndarray:
     """A 64-bit hash of every word's bytes, the same wherever the word stands."""
     n = len(found.data) + 1
     table = mix(np.arange(1, 257, dtype=_U64) * _U64(_STEP))
-    base, inverse = _powers(n, _STEP), _powers(n, pow(_STEP, -1, 1 << 64))
+    base, inverse = powers(n, _STEP), powers(n, pow(_STEP, -1, 1 << 64))
     total = np.zeros(n, _U64)
     np.cumsum(table[found.data] * base[:-1], out=total[1:])
     sums = (total[found.end] - total[found.start]) * inverse[found.start]
     return mix(sums + (found.end - found.start).astype(_U64) * _U64(_STEP))
 
 
-def _powers(n: int, step: int) -> np.ndarray:
+def powers(n: int, step: int) -> np.ndarray:
     """The first ``n`` powers of ``step`` modulo 2**64."""
     powers = np.full(n, _U64(step), _U64)
     powers[:1] = 1
