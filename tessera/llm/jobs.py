@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, curves, inner_product, language, mixing, near_dedup, passages
+from tessera.llm import bpe, curves, inner_product, language, mixing, near_dedup, passages, secret_scan
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,3 +55,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier document already has."""
     return passages.without_repeats(_table(spark, data_dir, "documents"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything in the documents that looks like a secret, judged; values only as digests."""
+    found = secret_scan.scanned(_table(spark, data_dir, "documents"), path="source")
+    return found.select("doc_id", "place", F.length("value").alias("n_chars"), F.sha2("value", 256).alias("value_sha256"),
+                        F.concat(F.substring("value", 1, 4), F.lit("...")).alias("preview"), "score", "is_secret")
