@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, curves, inner_product, language, mixing, near_dedup, passages, secret_scan
+from tessera.llm import bpe, curves, inner_product, language, lattice, mixing, near_dedup, passages, secret_scan
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,3 +62,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     found = secret_scan.scanned(_table(spark, data_dir, "documents"), path="source")
     return found.select("doc_id", "place", F.length("value").alias("n_chars"), F.sha2("value", 256).alias("value_sha256"),
                         F.concat(F.substring("value", 1, 4), F.lit("...")).alias("preview"), "score", "is_secret")
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of every document; a seventh of them is not learned from."""
+    docs = _table(spark, data_dir, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+    return lattice.scored(docs, lattice.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))

@@ -52,7 +52,7 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
 
 def plain(texts: pa.Array) -> tuple[bytes, bytes]:
     """Bytes and 32-bit offsets of a string column; null texts are empty."""
-    texts = pa.concat_arrays([texts.cast(pa.string()).fill_null("")])  # offsets from 0, no nulls
+    texts = texts.fill_null(b"" if pa.types.is_binary(texts.type) else "")
     _, offsets, data = texts.buffers()
     lo = texts.offset
     bounds = np.frombuffer(offsets, np.int32)[lo:lo + len(texts) + 1]
