@@ -46,6 +46,7 @@ class Pieces(NamedTuple):
 
     key: np.ndarray
     score: np.ndarray  # natural logarithms, in the order of the keys
+    begins: np.ndarray  # whether any key has these first 20 bits
     longest: int
 
 
@@ -62,7 +63,9 @@ def read_pieces(path: str) -> Pieces:
     keys = np.array([_hash(np.frombuffer(x, np.uint8)[:, None])[0] for x in entries], _U64)
     order = np.argsort(keys)
     score = np.log(np.array([*entries.values()]) / sum(entries.values()))
-    return Pieces(keys[order], score[order], max(map(len, entries)))
+    begins = np.zeros(1 << 20, bool)
+    begins[keys >> _U64(44)] = True
+    return Pieces(keys[order], score[order], begins, max(map(len, entries)))
 
 
 def _hash(x: np.ndarray) -> np.ndarray:
@@ -84,10 +87,11 @@ def edges(pieces: Pieces, x: np.ndarray) -> Iterator[tuple[int, int, np.ndarray,
         total = np.zeros(x.shape[1], _U64)
         for end in range(begin + 1, min(len(x), begin + pieces.longest) + 1):
             total = _extend(total, x[end - 1])
-            at = np.minimum(np.searchsorted(pieces.key, total), len(pieces.key) - 1)
-            which = np.flatnonzero(pieces.key[at] == total)
-            if len(which):
-                yield begin, end, which, at[which]
+            which = np.flatnonzero(pieces.begins[total >> _U64(44)])
+            at = np.minimum(np.searchsorted(pieces.key, total[which]), len(pieces.key) - 1)
+            fits = pieces.key[at] == total[which]
+            if fits.any():
+                yield begin, end, which[fits], at[fits]
 
 
 def forward(pieces: Pieces, x: np.ndarray, found: list) -> np.ndarray:
@@ -195,7 +199,9 @@ def scored(docs: DataFrame, pieces: Pieces) -> DataFrame:
     each, a null ``held_out`` counts as false, and an empty table gives no rows.
     """
     docs = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    words = stored(vocabulary(docs))
+    # Many parts of equal size, as each word takes long to score.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    words = stored(vocabulary(docs).repartition(parts, "key"))
     trained_docs = docs.where("NOT held_out").count()
     sums = words.agg(F.coalesce(F.sum("trained"), F.lit(0)).alias("words"), F.count_if(F.col("trained") > 0).alias("kinds"),
                      F.count_if(F.col("trained") == 1).alias("once")).first()
