@@ -7,10 +7,10 @@ minhashes serve ``SIDE ** 2`` tables of width ``2 * HALF``.  Two texts of
 similarity 0.8 miss each other in all tables with a chance of about 1 in 1,700.
 
 Documents that share a key are only candidates: links are confirmed on the full
-shingle sets.  Inside a key nothing is compared all with all.  First every member
-is held against the smallest id; what the confirmed links have joined needs no
-further comparison, and only members outside the key's main group are then held
-against the others.
+shingle sets.  Inside a key nothing is compared all with all.  Every member is held
+against one other at a time, and what confirmed links have joined needs no further
+comparison.  Once that joins nothing more, members still outside a key's main group
+are settled by their rarest shingles: similar sets must have one of these in common.
 """
 
 from __future__ import annotations
@@ -57,12 +57,17 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield hashed[:0]
 
 
-def band_values(shingles: np.ndarray, seeds: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """The ``2 * SIDE`` band values of one shingle set, each from ``HALF`` minhashes."""
+def minhashes(shingles: np.ndarray, seeds: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The least value of one shingle set under every hash function."""
     least = np.full(len(seeds), ~_U64(0))
     for at in range(0, len(shingles), 1 << 14):
         part = shingles[at:at + (1 << 14), None]
         least = np.minimum(least, ((part ^ seeds) * factors).min(axis=0))
+    return textbytes.mix(least)
+
+
+def band_values(least: np.ndarray) -> np.ndarray:
+    """The ``2 * SIDE`` band values, each from ``HALF`` minhashes."""
     bands = least.reshape(-1, HALF)
     value = bands[:, 0]
     for i in range(1, HALF):
@@ -85,16 +90,15 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
                     if len(own):
                         row[1] = textbytes.mix(own).sum()
                         row[2] = textbytes.mix(own ^ seeds[0]).sum()
-                        row[3:] = band_values(own, seeds, factors)
+                        row[3:] = band_values(minhashes(own, seeds, factors))
                 columns = [pa.array(np.ascontiguousarray(rows[:, i]).view(np.int64)) for i in range(rows.shape[1])]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), *columns], names)
 
     return docs.select("doc_id", "text").mapInArrow(sketch, ", ".join(f"{n} long" for n in names))
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The ``pairs`` (``a, b``) whose full shingle sets are similar enough."""
-    wanted = stored(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id"))
+def full_sets(ids: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """``id, shingles`` of the documents in ``ids``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,8 +106,13 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
                 own = [x.view(np.int64) for x in shingle_sets(part.column("text"), width)]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), pa.array(own, pa.list_(pa.int64()))], ["id", "shingles"])
 
-    full = stored(docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(sets, "id long, shingles array<long>"))
-    x, y = full.select(F.col("id").alias("a"), F.col("shingles").alias("x")), full.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
+    wanted = docs.select("doc_id", "text").join(ids.withColumnRenamed("id", "doc_id"), "doc_id")
+    return wanted.mapInArrow(sets, "id long, shingles array<long>")
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``a, b``) whose full shingle sets are similar enough."""
+    x, y = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
     return pairs.join(x, "a").join(y, "b").where(both * 100 >= (F.size("x") + F.size("y") - both) * percent).select("a", "b")
 
@@ -134,13 +143,24 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
     groups = stored(keys.join(shared.select("key", "first"), "key"))
 
+    sets = stored(full_sets(groups.select("id").distinct(), docs, width))
+
     tried = stored(groups.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
-    links = stored(confirmed(tried, docs, width, percent))
+    links = stored(confirmed(tried, sets, percent))
     components = connected_components(links)
-
-    rest = stored(_open_pairs(groups, components, percent).join(tried, ["a", "b"], "left_anti"))
+    turn = 0
+    while True:
+        turn += 1
+        apart = _outside_main(groups, components)
+        again = stored(_one_partner(apart, turn).join(tried, ["a", "b"], "left_anti"))
+        more = stored(confirmed(again, sets, percent))
+        if more.isEmpty():
+            break
+        tried, links = tried.unionAll(again), links.unionAll(more)
+        components = connected_components(links)
+    rest = stored(_by_rare_shingles(apart, sets, percent).join(tried.unionAll(again), ["a", "b"], "left_anti"))
     if not rest.isEmpty():
-        components = connected_components(links.unionAll(confirmed(rest, docs, width, percent)))
+        components = connected_components(links.unionAll(confirmed(rest, sets, percent)))
 
     label = texts.join(components, "id", "left").select(
         "print_a", "print_b", F.coalesce("component", "id").alias("component"))
@@ -152,12 +172,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
 
 
-def _open_pairs(groups: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a key but are not yet in one component.
+def _outside_main(groups: DataFrame, components: DataFrame) -> DataFrame:
+    """The rows of all keys that hold several components, with the key's ``main`` one.
 
-    In a key's rows the component with most members is its main group.  Every other
-    member meets all members of other components, so no pair across components is
-    missed, while the pairs inside the main group never arise.
+    A key's main component is the one with most of its members.
     """
     placed = stored(groups.join(components, "id", "left").select(
         "key", "id", "n", F.coalesce("component", "id").alias("part")))
@@ -165,15 +183,38 @@ def _open_pairs(groups: DataFrame, components: DataFrame, percent: int) -> DataF
     main = sizes.groupBy("key").agg(F.max_by("part", F.struct("rows", "part")).alias("main"),
                                     F.count("*").alias("parts"), F.sum("rows").alias("rows"))
     # With two members the only pair has been tried already.
-    main = stored(main.where("parts > 1 AND rows > 2").select("key", "main"))
-    outside = placed.join(main, "key").where("part != main").select("key", F.col("id").alias("x"), F.col("n").alias("nx"), F.col("part").alias("px"))
-    others = placed.join(main.select("key"), "key", "left_semi")
-    # Sets whose sizes differ more than this can't be similar enough.
-    near = (F.least("n", "nx") * 100 >= F.greatest("n", "nx") * percent)
-    return (
-        outside.join(others, "key").where((F.col("part") != F.col("px")) & near)
-        .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct()
-    )
+    return stored(placed.join(stored(main.where("parts > 1 AND rows > 2").select("key", "main")), "key"))
+
+
+def _pair(x: str, y: str) -> list[Column]:
+    return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
+
+
+def _one_partner(apart: DataFrame, turn: int) -> DataFrame:
+    """Each member outside the main component with one member of it, another in every turn."""
+    chosen = apart.where("part = main").groupBy("key").agg(F.min_by("id", F.xxhash64("id", "key", F.lit(turn))).alias("partner"))
+    return apart.where("part != main").join(chosen, "key").select(*_pair("id", "partner")).distinct()
+
+
+def _by_rare_shingles(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that can still be similar, one of them outside its main.
+
+    With all shingles in one order, here by how many of these texts have them, sets of
+    similarity ``percent`` share one of their first ``(100 - percent)`` percent and one
+    more.  A copy with many changes has only shingles of its own there and drops out.
+    What is left of both sets after the first shingle in common must suffice as well.
+    """
+    members = stored(apart.groupBy("id").agg(F.max(F.col("part") != F.col("main")).alias("outside"), F.max("part").alias("part")))
+    each = stored(sets.join(members, "id").select("id", F.explode("shingles").alias("shingle")))
+    common = stored(each.groupBy("shingle").agg(F.count("*").alias("texts")))
+    ordered = each.join(common, "shingle").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("all"))
+    n = F.size("all")
+    first = F.slice("all", F.lit(1), n - F.ceil(n * percent / 100).cast("int") + 1)
+    rare = ordered.select("id", n.alias("n"), F.posexplode(first).alias("place", "s"))
+    rare = stored(rare.where("s.texts > 1").select("id", "n", (F.col("n") - F.col("place")).alias("left"), "s.shingle").join(members, "id"))
+    outside = rare.where("outside").select("shingle", F.col("id").alias("x"), F.col("n").alias("nx"), F.col("left").alias("xleft"), F.col("part").alias("px"))
+    near = F.least("left", "xleft") * (100 + percent) >= (F.col("n") + F.col("nx")) * percent
+    return outside.join(rare, "shingle").where((F.col("part") != F.col("px")) & near).select(*_pair("id", "x")).distinct()
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
