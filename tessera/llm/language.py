@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tessera.llm import textbytes
 
@@ -214,7 +215,7 @@ def predicted(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     [*part.columns, pa.array(languages[share.argmax(axis=1)], pa.string()), pa.array(share.max(axis=1))],
                     [*names, "lang_pred", "score"])
 
-    schema = docs.schema.add("lang_pred", "string").add("score", "double")
+    schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
     rows = docs.mapInArrow(predict, schema)
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return rows.withColumn("lang_pred", F.when(letters, F.col("lang_pred")).otherwise(UNKNOWN)).withColumn(
