@@ -38,10 +38,9 @@ def source_targets(totals: DataFrame, most: int = MOST_COPIES) -> DataFrame:
         F.coalesce(F.sum("weight").over(before), F.lit(0)).alias("weight_before"),
         F.sum("source_size").over(whole).alias("all_size"), F.sum("weight").over(whole).alias("all_weight"))
     level = (F.col("all_size") - F.col("taken_before")) / (F.col("all_weight") - F.col("weight_before"))
-    # The level at the first source that isn't filled is the common one.
-    levelled = ranked.withColumn("level", F.min(F.when(F.col("full_at") >= level, level)).over(whole))
-    return levelled.select("source", "source_size", "weight", F.least(
-        F.col("room"), F.coalesce(F.col("level"), F.col("full_at")) * F.col("weight")).alias("target"))
+    # It rises with every source that is full and falls from the first on that isn't.
+    levelled = ranked.withColumn("level", F.max(level).over(whole))
+    return levelled.select("source", "source_size", "weight", F.least(F.col("room"), F.col("level") * F.col("weight")).alias("target"))
 
 
 def cyclic_weights(totals: DataFrame, cycle: int = 3) -> DataFrame:
