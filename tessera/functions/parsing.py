@@ -9,11 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A friend id token: optional sign and decimal digits, after trimming spaces.
-ID_TOKEN_PATTERN = r"^[+-]?[0-9]+$"
+ID_TOKEN_PATTERN = r"^[+-]?[0-9]+\z"
 # A birth date: one- or two-digit month and day, four-digit year.
-MDY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+MDY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # A star rating: a plain decimal number.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # White space trimmed from star ratings: space, tab, carriage return, line feed.
 STAR_TRIM_PATTERN = r"^[ \t\r\n]+|[ \t\r\n]+$"
 # Separator between the label and the text of a news message.
@@ -73,7 +73,7 @@ def message_label(decoded: Column) -> Column:
     """Label of a decoded message: the digits before the first '||', as int."""
     pos = F.instr(decoded, MESSAGE_DELIMITER)
     head = F.when(pos > 0, F.substring(decoded, F.lit(1), pos - 1))
-    return F.when(head.rlike(r"^[0-9]+$"), head.try_cast("int"))
+    return F.when(head.rlike(r"^[0-9]+\z"), head.try_cast("int"))
 
 
 def message_text(decoded: Column) -> Column:

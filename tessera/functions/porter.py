@@ -139,7 +139,7 @@ def _step5(word: str) -> str:
 @lru_cache(maxsize=200_000)
 def stem(word: str) -> str:
     """Porter stem of a lower-case word."""
-    if len(word) <= 2:
+    if len(word) < 2:
         return word
     word = _step1(word)
     word = _replace(word, _STEP2)

@@ -12,11 +12,17 @@ def fit_item_clusters(vectors: DataFrame, k: int = 10, seed: int = 0, max_iter:
                       tol: float = 0.0) -> KMeansModel:
     """Euclidean k-means on the unscaled ``features`` arrays.
 
-    ``tol=0`` with a generous iteration cap runs Lloyd's steps until centres stop
-    moving, so each item ends nearest to its own cluster's mean.
+    ``tol=0`` runs Lloyd's steps until centres stop moving, so each item ends
+    nearest to its own cluster's mean.  A fit that is still moving after
+    ``max_iter`` steps is repeated with ten times as many.
     """
     km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="vector", predictionCol="cluster_id")
-    return km.fit(vectors.select("item_id", array_to_vector("features").alias("vector")))
+    rows = vectors.select("item_id", array_to_vector("features").alias("vector"))
+    model = km.fit(rows)
+    while model.summary.numIter >= km.getMaxIter():
+        km.setMaxIter(km.getMaxIter() * 10)
+        model = km.fit(rows)
+    return model
 
 
 def cluster_items(vectors: DataFrame, k: int = 10, seed: int = 0, max_iter: int = 100) -> DataFrame:

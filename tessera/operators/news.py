@@ -32,6 +32,16 @@ def flatten_articles(pages: DataFrame) -> DataFrame:
     )
 
 
+def section_appearances(pages: DataFrame) -> DataFrame:
+    """``seq, section`` as :func:`flatten_articles` numbers them, without reading any text."""
+    kept = pages.where(F.col("response.status").isNull() | (F.col("response.status") != "error"))
+    names = kept.select("page_id", F.col("response.results.sectionName").alias("sections"))
+    size = F.when(F.col("sections").isNull(), 0).otherwise(F.size("sections"))
+    counted = exclusive_running_total(names, "page_id", size, "first_seq")
+    return counted.select("first_seq", F.posexplode("sections").alias("pos", "section")).select(
+        (F.col("first_seq") + F.col("pos")).alias("seq"), "section")
+
+
 def section_labels(articles: DataFrame, mapping: DataFrame | None = None) -> DataFrame:
     """``section, label``: sections numbered from 0 in order of first appearance.
 

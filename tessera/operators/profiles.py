@@ -89,7 +89,7 @@ def top_users_by_youngest_friend(youngest: DataFrame, profiles: DataFrame, k: in
     The limit comes first; users without a profile drop out after it.
     """
     top = youngest.orderBy("age_days", "user_id").limit(k)
-    return top.join(_addresses(profiles), "user_id").select(
+    return top.join(_addresses(profiles), "user_id").orderBy("age_days", "user_id").select(
         "user_id", "address", "city", "state", "friend_id",
         F.floor(F.col("age_days") / 365).cast("int").alias("min_age"),
     )
@@ -98,7 +98,8 @@ def top_users_by_youngest_friend(youngest: DataFrame, profiles: DataFrame, k: in
 def top_users_by_average_friend_age(averages: DataFrame, profiles: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` users whose friends are oldest on average, then their addresses."""
     top = averages.orderBy(F.desc("avg_age"), "user_id").limit(k)
-    return top.join(_addresses(profiles), "user_id").select("user_id", "address", "city", "state", "avg_age")
+    return top.join(_addresses(profiles), "user_id").orderBy(F.desc("avg_age"), "user_id").select(
+        "user_id", "address", "city", "state", "avg_age")
 
 
 def mutual_friend_profiles(rows: DataFrame, profiles: DataFrame, edges: DataFrame | None = None) -> DataFrame:
@@ -144,7 +145,7 @@ def top_pair_profiles(top: DataFrame, profiles: DataFrame, as_of: dt.date) -> Da
             F.col("age").alias(f"age_{suffix}"),
         )
 
-    return top.join(member("a"), "user_a").join(member("b"), "user_b").select(
+    return top.join(member("a"), "user_a").join(member("b"), "user_b").orderBy(F.desc("mutual_count"), "user_a", "user_b").select(
         "user_a", "user_b", "mutual_count",
         "first_name_a", "city_a", "age_a", "first_name_b", "city_b", "age_b",
     )

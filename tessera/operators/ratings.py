@@ -57,19 +57,19 @@ def rating_rmse(matched: DataFrame) -> DataFrame:
 
 
 def train_recommender(train: DataFrame, rank: int, iterations: int = 20, reg: float = 0.1,
-                      seed: int = 10, checkpoint_interval: int = 10, blocks: int | None = None) -> ALSModel:
+                      seed: int = 10, checkpoint_interval: int = 10, blocks: int = 16) -> ALSModel:
     """Explicit-feedback ALS; factors may be negative.  Pairs with an unseen user
     or item get no prediction when scored.
 
-    ``blocks`` (user and item blocks) defaults to the cluster's parallelism, so
-    each iteration's exchanges use every executor instead of a fixed ten.
+    ``blocks`` is the number of user and of item blocks.  The starting factors
+    depend on it, so it is a parameter and never follows the machine: raise it with
+    the data, and equal settings give equal models on any cluster.
     """
-    n_blocks = blocks or max(10, train.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
         rank=rank, maxIter=iterations, regParam=reg, seed=seed, nonnegative=False,
         implicitPrefs=False, userCol="user_id", itemCol="item_id", ratingCol="rating",
         coldStartStrategy="drop", checkpointInterval=checkpoint_interval,
-        numUserBlocks=n_blocks, numItemBlocks=n_blocks,
+        numUserBlocks=blocks, numItemBlocks=blocks,
     )
     return als.fit(train.select(*KEYS, "rating"))
 

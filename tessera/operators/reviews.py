@@ -83,15 +83,16 @@ def category_reviews(businesses: DataFrame, reviews: DataFrame, reviewers: DataF
     matching = businesses_in_category(businesses, category).select("business_id")
     rated = reviews.select("review_id", "user_id", "business_id", parse_stars(F.col("stars")).alias("rating"))
     people = reviewers.select("user_id", "name")
-    # Businesses and reviewers with more than 1/256 of all reviews (a bounded
-    # list, such as a landmark) are spread over several tasks in each join.
-    busy = heavy_keys(reviews.groupBy("business_id").agg(F.count("*").alias("n")), ["business_id"], "n")
-    prolific = heavy_keys(reviews.groupBy("user_id").agg(F.count("*").alias("n")), ["user_id"], "n")
+    # Businesses and reviewers with more than 1/256 of the category's reviews (a
+    # bounded list, such as a landmark) are spread over several tasks in each join.
+    counts = reviews.groupBy("business_id").agg(F.count("*").alias("n")).join(matching.distinct(), "business_id")
+    busy = heavy_keys(counts, ["business_id"], "n")
     if dedupe:
         rated = salted_join(rated, matching.distinct(), ["business_id"], busy, "left_semi", salt_by=["review_id"])
         people = people.dropDuplicates(["user_id"])
     else:
         rated = salted_join(rated, matching, ["business_id"], busy, salt_by=["review_id"])
+    prolific = heavy_keys(rated.groupBy("user_id").agg(F.count("*").alias("n")), ["user_id"], "n")
     return salted_join(rated, people, ["user_id"], prolific, salt_by=["review_id"]).select(
         "user_id", "name", "rating")
 

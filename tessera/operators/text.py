@@ -10,6 +10,7 @@ saved and reloaded as a whole.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 import pandas as pd
@@ -93,31 +94,31 @@ class TextStems(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, D
 CLASSIFIERS = ("mlp", "logistic", "bayes")
 
 
-def fit_tfidf(train: DataFrame, terms_col: str = "stems", vocab_size: int = 2000,
-              min_df: float = 1.0) -> list[Transformer]:
+def fit_tfidf(train: DataFrame, terms_col: str = "stems") -> list[Transformer]:
     """Fitted stages turning ``terms_col`` into unit-length TF-IDF ``features``.
 
+    The vocabulary holds every distinct term of ``train``.
     Term counts come from ``CountVectorizer``; Spark's IDF is ``ln((1+n)/(1+df))``,
     so the fitted vector plus one scales the counts, then rows are normalised.
     """
-    counts = CountVectorizer(inputCol=terms_col, outputCol="tf", vocabSize=vocab_size, minDF=min_df).fit(train)
+    terms = train.select(F.explode(terms_col).alias("term")).distinct().count()
+    counts = CountVectorizer(inputCol=terms_col, outputCol="tf", vocabSize=max(1, terms), minDF=1.0).fit(train)
     idf = IDF(inputCol="tf", outputCol="idf_tf").fit(counts.transform(train)).idf.toArray()
     scale = ElementwiseProduct(inputCol="tf", outputCol="tfidf", scalingVec=DenseVector(idf + 1.0))
     norm = Normalizer(inputCol="tfidf", outputCol="features", p=2.0)
     return [counts, scale, norm]
 
 
-def fit_text_classifier(train: DataFrame, algorithm: str = "mlp", vocab_size: int = 2000,
-                        min_df: float = 2.0, hidden: int = 100, max_iter: int = 100,
-                        seed: int = 0) -> PipelineModel:
+def fit_text_classifier(train: DataFrame, algorithm: str = "mlp", hidden: int = 100,
+                        max_iter: int = 100, seed: int = 0) -> PipelineModel:
     """Fit stems, TF-IDF and a classifier on ``train`` (``text, label``).
 
     ``mlp`` is a network with one hidden layer of logistic units; ``logistic``
     is multinomial logistic regression; ``bayes`` is multinomial naive Bayes.
-    The vocabulary keeps the ``vocab_size`` most frequent stems seen in at
-    least ``min_df`` training rows.  Classes are the labels present in
-    ``train`` (one row per class reaches the driver), so every prediction is
-    a label seen in training.
+    The vocabulary keeps every stem of the training rows.  Classes are the labels
+    present in ``train`` (one row per class reaches the driver), so every
+    prediction is a label seen in training.  The iterative solvers warn when they
+    stop at ``max_iter`` before they have converged.
     """
     if algorithm not in CLASSIFIERS:
         raise ValueError(f"algorithm must be one of {CLASSIFIERS}")
@@ -126,7 +127,7 @@ def fit_text_classifier(train: DataFrame, algorithm: str = "mlp", vocab_size: in
     stems = TextStems(inputCol="text", outputCol="stems")
     # Stemming runs in Python once; the iterative solvers then read cached vectors.
     stemmed = stems.transform(train.select("text", class_index.cast("double").alias("class"))).cache()
-    tfidf = fit_tfidf(stemmed, "stems", vocab_size, min_df)
+    tfidf = fit_tfidf(stemmed, "stems")
     features = PipelineModel(stages=tfidf).transform(stemmed).select("features", "class").cache()
     n_terms = len(tfidf[0].vocabulary)
     common = {"labelCol": "class", "predictionCol": "class_index"}
@@ -138,6 +139,10 @@ def fit_text_classifier(train: DataFrame, algorithm: str = "mlp", vocab_size: in
     else:
         clf = NaiveBayes(modelType="multinomial", **common)
     model = clf.fit(features)
+    if algorithm != "bayes":
+        summary = model.summary() if callable(model.summary) else model.summary
+        if summary.totalIterations >= max_iter:
+            warnings.warn(f"the {algorithm} classifier stopped at {max_iter} steps before converging", stacklevel=2)
     features.unpersist()
     stemmed.unpersist()
     to_label = SQLTransformer(statement=(

@@ -205,7 +205,7 @@ def youngest_friend_top_users(spark: SparkSession, data_dir: str, k: int = 10,
         prof.youngest_friend(_edges(spark, data_dir), profiles, as_of), profiles, k)
     schema = simple_schema(
         "user_id bigint, address string, city string, state string, friend_id bigint, min_age int")
-    return _report(spark, top, "youngest_friend_top", schema, out)
+    return _report(spark, top, "youngest_friend_top", schema, out, single_file=True, ordered=True)
 
 
 def oldest_average_friend_age_top_users(spark: SparkSession, data_dir: str, k: int = 15,
@@ -214,7 +214,7 @@ def oldest_average_friend_age_top_users(spark: SparkSession, data_dir: str, k: i
     top = prof.top_users_by_average_friend_age(
         prof.average_friend_age(_edges(spark, data_dir), profiles, as_of), profiles, k)
     schema = simple_schema("user_id bigint, address string, city string, state string, avg_age double")
-    return _report(spark, top, "oldest_average_top", schema, out)
+    return _report(spark, top, "oldest_average_top", schema, out, single_file=True, ordered=True)
 
 
 def top_pairs_with_profiles(spark: SparkSession, data_dir: str, k: int = 10,
@@ -224,7 +224,7 @@ def top_pairs_with_profiles(spark: SparkSession, data_dir: str, k: int = 10,
     schema = simple_schema(
         "user_a bigint, user_b bigint, mutual_count bigint, first_name_a string, city_a string, "
         "age_a int, first_name_b string, city_b string, age_b int")
-    return _report(spark, described, "top_pair_profiles", schema, out)
+    return _report(spark, described, "top_pair_profiles", schema, out, single_file=True, ordered=True)
 
 
 def wanted_pairs(pairs: Iterable[tuple[int, int]], spark: SparkSession) -> DataFrame:

@@ -47,11 +47,12 @@ def section_labels(spark: SparkSession, data_dir: str, mapping_path: str | None
 
     Each run appends its full mapping to ``mapping_path`` as a new version and
     extends the latest earlier version, so numbers never change between runs
-    and nothing already saved is rewritten.
+    and nothing already saved is rewritten.  By default every data folder has a
+    store of its own under the work folder.
     """
-    path = mapping_path or new_output(spark, "labels")
+    path = mapping_path or os.path.join(work_dir(spark), "labels", _source_tag(data_dir, "news_pages"))
     previous = latest_labels(spark, path) if _exists(spark, path) else None
-    labels = nw.section_labels(articles(spark, data_dir), previous)
+    labels = nw.section_labels(nw.section_appearances(read_table(spark, data_dir, "news_pages")), previous)
     version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     labels.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(path)
     return latest_labels(spark, path)
@@ -105,25 +106,40 @@ def tfidf_news_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.tfidf_weights(docs, ["kpartition", "msg_offset"], "tokens", F.col("split") == "train")
 
 
-def model_path(spark: SparkSession, data_dir: str, algorithm: str) -> str:
-    """Where the classifier trained on ``data_dir`` with ``algorithm`` is kept."""
-    source = table_path(data_dir, "news_messages")
+def _source_tag(data_dir: str, table: str, *more: str) -> str:
+    """A short name for one table of one data folder, the same in every run."""
+    source = table_path(data_dir, table)
     if "://" not in source:
         source = os.path.abspath(source)
-    tag = hashlib.md5(f"{source}|{algorithm}".encode()).hexdigest()[:16]
-    return os.path.join(work_dir(spark), "models", f"news_{algorithm}_{tag}")
+    return hashlib.md5("|".join([source, *more]).encode()).hexdigest()[:16]
+
 
+def model_path(spark: SparkSession, data_dir: str, algorithm: str) -> str:
+    """Where the classifier trained on ``data_dir`` with ``algorithm`` is kept."""
+    return os.path.join(work_dir(spark), "models", f"news_{algorithm}_{_source_tag(data_dir, 'news_messages', algorithm)}")
 
-def load_or_train(spark: SparkSession, data_dir: str, algorithm: str = "mlp") -> PipelineModel:
-    """The saved classifier for ``data_dir`` if there is one, else a newly
-    trained one, saved with the section-label mapping beside it."""
+
+def load_or_train(spark: SparkSession, data_dir: str, algorithm: str = "mlp",
+                  mapping: DataFrame | None = None) -> PipelineModel:
+    """The saved classifier for ``data_dir`` if there is one, else a newly trained one.
+
+    The labels it was trained on are saved beside it first, as ``label, section``.
+    Messages carry no section names; pass the publisher's ``mapping`` (``section,
+    label``) to keep them, otherwise ``section`` is null.
+    """
     path = model_path(spark, data_dir, algorithm)
     if _exists(spark, os.path.join(path, "model")):
         return PipelineModel.load(os.path.join(path, "model"))
     train = corpus(spark, data_dir).where(F.col("split") == "train")
+    labels = train.select("label").distinct()
+    if mapping is None:
+        labels = labels.withColumn("section", F.lit(None).cast("string"))
+    else:
+        labels = labels.join(mapping.select("label", "section"), "label", "left")
+    # After a run that broke off before saving its model the same labels are listed twice.
+    labels.coalesce(1).write.mode("append").parquet(os.path.join(path, "labels"))
     model = tx.fit_text_classifier(train, algorithm)
     model.write().save(os.path.join(path, "model"))
-    section_labels(spark, data_dir, mapping_path=os.path.join(path, "labels"))
     return model
 
 

@@ -55,7 +55,8 @@ def score_news_stream_metrics(spark: SparkSession, data_dir: str, out: str | Non
     writer = ms.score_stream(_decoded_stream(spark, data_dir), model).writeStream.foreachBatch(
         ms.metrics_sink(store))
     ms.run_until_caught_up(writer, os.path.join(base, "_checkpoint"))
-    return spark.read.parquet(store).select("batch_id", "n", "accuracy", "output", "predicted")
+    schema = "n bigint, accuracy double, output array<bigint>, predicted array<bigint>, batch_id bigint"
+    return spark.read.schema(schema).parquet(store).select("batch_id", "n", "accuracy", "output", "predicted")
 
 
 def stream_section_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -72,8 +72,8 @@ CORPUS_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    # Empty text is written quoted and nulls as \N, so the two read back apart.
-    "nullValue": "\\N",
+    # The corpus holds only ASCII text, so no text can look like this null marker.
+    "nullValue": "\u2400",
 }
 
 

@@ -122,9 +122,7 @@ def store_batch_metrics(metrics: DataFrame, path: str) -> None:
 def metrics_sink(path: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function storing the metrics of each non-empty micro-batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        metrics = batch_metrics(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        if not metrics.isEmpty():
-            store_batch_metrics(metrics, path)
+        store_batch_metrics(batch_metrics(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))), path)
     return write
 
 
@@ -148,7 +146,7 @@ def section_count_writer(decoded: DataFrame, path: str) -> DataStreamWriter:
 
 def latest_section_counts(spark: SparkSession, path: str) -> DataFrame:
     """``label, messages`` from the newest batch written by :func:`section_count_writer`."""
-    store = spark.read.parquet(path)
+    store = spark.read.schema("label int, messages bigint, batch_id bigint").parquet(path)
     newest = store.select(F.max("batch_id")).scalar()
     return store.where(F.col("batch_id") == newest).select("label", "messages")
 

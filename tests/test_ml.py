@@ -120,7 +120,7 @@ def test_predictions_are_labels_seen_in_training(spark):
     rows = [(f"goal match team score {i}", 3) for i in range(12)] + [(f"vote party election poll {i}", 7) for i in range(12)]
     train = spark.createDataFrame(rows, "text string, label int")
     for algorithm in ("mlp", "logistic", "bayes"):
-        model = tx.fit_text_classifier(train, algorithm, min_df=1.0, max_iter=30)
+        model = tx.fit_text_classifier(train, algorithm, max_iter=30)
         got = {r.prediction for r in tx.classify(model, train).collect()}
         assert got <= {3, 7}, algorithm
         scored = tx.classify(model, train)
