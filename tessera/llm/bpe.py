@@ -13,6 +13,7 @@ import heapq
 import json
 import unicodedata
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +43,8 @@ class Vocabulary(NamedTuple):
     ranks: dict[tuple[int, int], tuple[int, int]]  # pair -> (rank, merged id)
     pairs: np.ndarray  # sorted keys of the pairs, and their ranks
     pair_ranks: np.ndarray
+    merges_to: np.ndarray  # by rank: the merged id
+    letters: np.ndarray  # by character code: ids of single bytes, within a word and at its end
     made: np.ndarray  # by id: rank of the merge that makes it, -1 for single bytes
     left: np.ndarray
     right: np.ndarray
@@ -73,7 +76,11 @@ def read_vocabulary(path: str) -> Vocabulary:
         made[ab], left[ab], right[ab] = rank, a, b
     keys = np.array([a << 32 | b for a, b in ranks])
     order = np.argsort(keys)
-    found = Vocabulary(ids, special, tokens, ranks, keys[order], order, made, left, right, {})
+    letters = np.full((2, 512), -1)
+    for x in byte_letters():
+        letters[:, ord(x)] = ids[x], ids[x + END]
+    merges_to = np.array([ab for _, ab in ranks.values()])
+    found = Vocabulary(ids, special, tokens, ranks, keys[order], order, merges_to, letters, made, left, right, {})
     for token, i in ids.items():
         if merged(found, _symbols(found, token)) == [i]:
             entry = token[:-len(END)] + " " if token.endswith(END) and token != END else token
@@ -109,6 +116,55 @@ def merged(v: Vocabulary, symbols: list[int]) -> list[int]:
     return symbols
 
 
+def merged_together(v: Vocabulary, pieces: list[str]) -> list[list[int]]:
+    """Exact merging of many pieces at once, one merge in each of them a step."""
+    out: list[list[int]] = [[]] * len(pieces)
+    sizes = np.array([len(p) for p in pieces])
+    order = np.argsort(sizes, kind="stable")
+    short = order[sizes[order] <= LONG]
+    for i in order[len(short):]:
+        out[i] = merged(v, _symbols(v, pieces[i] + END))
+    for at in range(0, len(short), 8192):
+        which = short[at:at + 8192]
+        n = sizes[which]
+        letters = np.frombuffer("".join([pieces[i] for i in which]).encode("utf-32-le"), np.uint32)
+        place = np.arange(n.max())
+        inside = place < n[:, None]
+        symbols = np.full(inside.shape, -1)
+        symbols[inside] = v.letters[0, letters]
+        symbols[np.arange(len(n)), n - 1] = v.letters[1, letters[np.cumsum(n) - 1]]
+        ranks = _pair_ranks(v, symbols[:, :-1], symbols[:, 1:])
+        while True:
+            first = ranks.argmin(axis=1) if ranks.shape[1] else np.zeros(len(which), np.int64)
+            best = ranks[np.arange(len(which)), first] if ranks.shape[1] else np.full(len(which), NEVER)
+            done = best == NEVER
+            for i, row in zip(which[done], symbols[done].tolist()):
+                out[i] = row[:row.index(-1)] if row[-1] < 0 else row
+            go = ~done
+            if not go.any():
+                break
+            which, symbols, ranks, first, best = which[go], symbols[go], ranks[go], first[go], best[go]
+            rows = np.arange(len(which))
+            keep = np.ones(symbols.shape, bool)
+            keep[rows, first + 1] = False
+            symbols = symbols[keep].reshape(len(rows), -1)
+            symbols[rows, first] = v.merges_to[best]
+            keep = np.ones(ranks.shape, bool)
+            keep[rows, first] = False
+            ranks = ranks[keep].reshape(len(rows), -1)
+            for left in (first - 1, first):
+                some = np.flatnonzero((left >= 0) & (left < ranks.shape[1]))
+                ranks[some, left[some]] = _pair_ranks(v, symbols[some, left[some]], symbols[some, left[some] + 1])
+    return out
+
+
+def _pair_ranks(v: Vocabulary, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Rank of the merge of each pair, or ``NEVER``; negative ids merge with nothing."""
+    key = a << 32 | b
+    at = np.minimum(np.searchsorted(v.pairs, key), len(v.pairs) - 1)
+    return np.where(v.pairs[at] == key, v.pair_ranks[at], NEVER)
+
+
 def _merged_by_queue(v: Vocabulary, symbols: list[int]) -> list[int]:
     """The same for long words, in little more than linear time."""
     after = [*range(1, len(symbols)), -1]
@@ -161,9 +217,7 @@ def pairs_hold(v: Vocabulary, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     a, b = a.copy(), b.copy()
     a_ends, b_ends = np.full(len(a), NEVER), np.full(len(b), NEVER)
     while len(live):
-        key = a << 32 | b
-        at = np.minimum(np.searchsorted(v.pairs, key), len(v.pairs) - 1)
-        rank = np.where(v.pairs[at] == key, v.pair_ranks[at], NEVER)
+        rank = _pair_ranks(v, a, b)
         crossed = (rank < a_ends) & (rank <= b_ends) & (rank < NEVER)
         holds[live[crossed]] = False
         go = ~crossed & ((v.made[a] >= 0) | (v.made[b] >= 0))
@@ -179,7 +233,7 @@ class Encoder:
 
     def __init__(self, v: Vocabulary):
         self.v = v
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
         self.pieces = regex.compile(PIECES)
         self.special = regex.compile("(" + "|".join(map(regex.escape, v.special)) + ")") if v.special else None
         self.letters = {b: x for b, x in enumerate(byte_letters())}
@@ -196,6 +250,9 @@ class Encoder:
     def learn(self, words: list[str]) -> None:
         split: list[list[str | int]] = []
         for word in words:
+            if word.isascii() and word.isalpha():
+                split.append([word.lower()])
+                continue
             parts: list[str | int] = []
             for text in self.special.split(word) if self.special and "<" in word else (word,):
                 if text in self.v.special:
@@ -207,10 +264,12 @@ class Encoder:
                 parts += self.pieces.findall(text.lower())
             split.append(parts)
         pieces = list({p for parts in split for p in parts if isinstance(p, str)})
-        coded = dict(zip(pieces, self.tokens([p if p.isascii() and p.isprintable() else
-                                              p.encode("utf-8", "replace").decode("latin-1").translate(self.letters) for p in pieces])))
+        # Tuples of numbers, unlike lists, cost the garbage collector nothing.
+        coded: dict[str | int, tuple[int, ...]] = {i: (i,) for i in self.v.special.values()}
+        coded.update(zip(pieces, map(tuple, self.tokens([
+            p if p.isascii() and p.isprintable() else p.encode("utf-8", "replace").decode("latin-1").translate(self.letters) for p in pieces]))))
         for word, parts in zip(words, split):
-            self.known[word] = [i for p in parts for i in (coded[p] if isinstance(p, str) else (p,))]
+            self.known[word] = coded[parts[0]] if len(parts) == 1 else tuple(chain.from_iterable(map(coded.__getitem__, parts)))
 
     def tokens(self, pieces: list[str]) -> list[list[int]]:
         """Encodes pieces given in the vocabulary's byte letters."""
@@ -220,8 +279,9 @@ class Encoder:
         inner = np.flatnonzero(owner[1:] == owner[:-1])
         pairs, where = np.unique(flat[inner] << 32 | flat[inner + 1], return_inverse=True)
         fails = ~pairs_hold(self.v, pairs >> 32, pairs & 0xFFFFFFFF)[where]
-        for i in np.unique(owner[inner[fails]]):
-            cuts[i] = merged(self.v, _symbols(self.v, pieces[i] + END))
+        wrong = np.unique(owner[inner[fails]]).tolist()
+        for i, cut in zip(wrong, merged_together(self.v, [pieces[i] for i in wrong])):
+            cuts[i] = cut
         return cuts
 
 
