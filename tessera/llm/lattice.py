@@ -46,7 +46,8 @@ class Pieces(NamedTuple):
 
     key: np.ndarray
     score: np.ndarray  # natural logarithms, in the order of the keys
-    begins: np.ndarray  # whether any key has these first 20 bits
+    begins: np.ndarray  # by the first 20 bits of a hash: whether an entry can begin so
+    whole: np.ndarray  # by the same bits: whether it can be a whole entry
     longest: int
 
 
@@ -60,12 +61,18 @@ def read_pieces(path: str) -> Pieces:
         ends = token.endswith(END) and token != END
         letters = token[:-len(END)] if ends else token
         entries[bytes(value[x] for x in letters) + b" " * ends] = 1.0 / (rank + 100)
-    keys = np.array([_hash(np.frombuffer(x, np.uint8)[:, None])[0] for x in entries], _U64)
+    begins, whole = np.zeros(1 << 20, bool), np.zeros(1 << 20, bool)
+    hashed: dict[bytes, int] = {}
+    for n in range(1, max(map(len, entries)) + 1):
+        parts = [*{entry[:n] for entry in entries if len(entry) >= n}]
+        found = _hash(np.frombuffer(b"".join(parts), np.uint8).reshape(-1, n).T)
+        begins[found >> _U64(44)] = True
+        hashed.update(zip(parts, found.tolist()))
+    keys = np.array([hashed[entry] for entry in entries], _U64)
+    whole[keys >> _U64(44)] = True
     order = np.argsort(keys)
     score = np.log(np.array([*entries.values()]) / sum(entries.values()))
-    begins = np.zeros(1 << 20, bool)
-    begins[keys >> _U64(44)] = True
-    return Pieces(keys[order], score[order], begins, max(map(len, entries)))
+    return Pieces(keys[order], score[order], begins, whole, max(map(len, entries)))
 
 
 def _hash(x: np.ndarray) -> np.ndarray:
@@ -84,14 +91,19 @@ def _extend(total: np.ndarray, row: np.ndarray) -> np.ndarray:
 def edges(pieces: Pieces, x: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Where entries fit into the words ``x`` (positions x words): begin, end, words, entries."""
     for begin in range(len(x)):
-        total = np.zeros(x.shape[1], _U64)
+        total, open_ = np.zeros(x.shape[1], _U64), np.arange(x.shape[1])
         for end in range(begin + 1, min(len(x), begin + pieces.longest) + 1):
-            total = _extend(total, x[end - 1])
-            which = np.flatnonzero(pieces.begins[total >> _U64(44)])
-            at = np.minimum(np.searchsorted(pieces.key, total[which]), len(pieces.key) - 1)
-            fits = pieces.key[at] == total[which]
+            total = _extend(total, x[end - 1, open_])
+            # Most words soon go on like no entry.
+            on = np.flatnonzero(pieces.begins[total >> _U64(44)])
+            total, open_ = total[on], open_[on]
+            if not len(open_):
+                break
+            some = np.flatnonzero(pieces.whole[total >> _U64(44)])
+            at = np.minimum(np.searchsorted(pieces.key, total[some]), len(pieces.key) - 1)
+            fits = pieces.key[at] == total[some]
             if fits.any():
-                yield begin, end, which[fits], at[fits]
+                yield begin, end, open_[some[fits]], at[fits]
 
 
 def forward(pieces: Pieces, x: np.ndarray, found: list) -> np.ndarray:
