@@ -33,8 +33,9 @@ FREQUENT = 200_000
 SECTION = 48
 # Weight of the first scores against the corrected ones, in pieces.
 PRIOR = 10_000.0
-# Chance that a word is taken from the words before it in its text.
-REPEAT = 0.2
+# Repeated and new words that every text is taken to begin with.  Their share, with the
+# text's own words so far, is the chance that the next word repeats an earlier one.
+REPEATED, NEW = 0.2, 2.0
 
 _U64 = np.uint64
 LN10 = math.log(10)
@@ -255,6 +256,7 @@ def repeats(text: np.ndarray, keys: np.ndarray, spot: np.ndarray) -> tuple[np.nd
     """For every word the chance that it is new, and that it is this word repeated.
 
     ``text`` and ``spot`` say in which text a word stands and how many words precede it.
+    The words of a text stand together and in order.
     """
     order = np.lexsort((spot, keys, text))
     first = np.ones(len(keys), bool)
@@ -262,7 +264,10 @@ def repeats(text: np.ndarray, keys: np.ndarray, spot: np.ndarray) -> tuple[np.nd
     place = np.arange(len(keys))
     earlier = np.empty(len(keys))
     earlier[order] = place - np.maximum.accumulate(np.where(first, place, 0))
-    return np.where(spot > 0, 1 - REPEAT, 1.0), REPEAT * earlier / np.maximum(spot, 1)
+    repeated = np.concatenate([[0], np.cumsum(earlier > 0)])
+    so_far = repeated[place] - repeated[place - spot]
+    chance = np.where(spot > 0, (so_far + REPEATED) / (spot + REPEATED + NEW), 0.0)
+    return 1 - chance, chance * earlier / np.maximum(spot, 1)
 
 
 def _split(values: DataFrame) -> tuple[pa.Table, DataFrame]:
