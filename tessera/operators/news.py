@@ -3,12 +3,17 @@ decode labelled messages, and split the labelled corpus."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import ascii_text, hash_bucket, message_label, message_text
 from tessera.operators.sequence import exclusive_running_total
 
+# The members that are read from a response of the news API.
+RESPONSE_DOCUMENT = (
+    "response struct<results: array<struct<id: string, sectionName: string, webPublicationDate: string, "
+    "fields: struct<headline: string, bodyText: string>>>>")
+
 
 def flatten_articles(pages: DataFrame) -> DataFrame:
     """One row per article: ``seq, article_id, section, headline, body``.
@@ -32,6 +37,37 @@ def flatten_articles(pages: DataFrame) -> DataFrame:
     )
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether ``text`` is one complete JSON object with nothing behind it; false for null.
+
+    The parser stops after the first value, so the text is read inside a list and inside
+    an object: no text can end both early.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict)
+    member = F.from_json(F.concat(F.lit('{"body":'), text, F.lit("}")), "map<string,string>", strict)
+    begins = text.rlike(r"^[ \t\r\n]*\{")
+    return F.coalesce(begins & (F.size(listed) == 1) & (F.size(member) == 1), F.lit(False))
+
+
+def newest_articles(responses: DataFrame) -> DataFrame:
+    """``article_id, section, published, headline, body`` from raw API responses.
+
+    ``responses`` has ``response_id, body``.  An article that returns keeps the values of
+    its last appearance, by ``response_id`` and position; articles without an id and
+    bodies that are no complete JSON object add nothing.
+    """
+    parsed = responses.where(is_json_object(F.col("body"))).select(
+        "response_id", F.from_json("body", RESPONSE_DOCUMENT).alias("document"))
+    found = parsed.select("response_id", F.posexplode("document.response.results").alias("position", "a"))
+    return (
+        found.where(F.col("a.id").isNotNull()).groupBy(F.col("a.id").alias("article_id"))
+        .agg(F.max_by("a", F.struct("response_id", "position")).alias("a"))
+        .select("article_id", F.col("a.sectionName").alias("section"), F.col("a.webPublicationDate").alias("published"),
+                F.col("a.fields.headline").alias("headline"), F.col("a.fields.bodyText").alias("body"))
+    )
+
+
 def section_appearances(pages: DataFrame) -> DataFrame:
     """``seq, section`` as :func:`flatten_articles` numbers them, without reading any text."""
     kept = pages.where(F.col("response.status").isNull() | (F.col("response.status") != "error"))

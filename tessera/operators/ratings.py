@@ -3,10 +3,13 @@ matrix factorisation with ALS, error metrics and rank selection."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import hash_bucket
@@ -78,3 +81,73 @@ def predict_ratings(model: ALSModel, rows: DataFrame) -> DataFrame:
     """``rows`` with a ``prediction`` column (not clipped); rows the model cannot
     score drop out."""
     return model.transform(rows).withColumn("prediction", F.col("prediction").cast("double"))
+
+
+def latest_ratings(ratings: DataFrame) -> DataFrame:
+    """``user_id, item_id, rating``: a user's latest rating of each movie, of equally late ones the highest."""
+    latest = ratings.groupBy(*KEYS).agg(F.max(F.struct("rated_at", "rating")).alias("latest"))
+    return latest.select(*KEYS, F.col("latest.rating").alias("rating"))
+
+
+def similar_items(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` movies most similar to each by the cosine of their ratings over all users.
+
+    Returns ``item_id, title, similar_id, similar_title, similarity, rank``.  A user
+    rates a movie once here, so one user's pairs are bounded by the catalogue and
+    are added up by pair before any shuffle.
+    """
+    titles = movies.select("item_id", "title")
+    rated = latest_ratings(ratings).join(titles, "item_id", "left_semi")
+    norms = rated.groupBy("item_id").agg(F.sum(F.col("rating") * F.col("rating")).alias("norm"))
+    facts = titles.join(norms, "item_id")
+    one = rated.select("user_id", F.col("item_id").alias("a"), F.col("rating").alias("rating_a"))
+    two = rated.select("user_id", F.col("item_id").alias("b"), F.col("rating").alias("rating_b"))
+    shared = one.join(two, "user_id").where("a < b").groupBy("a", "b").agg(
+        F.sum(F.col("rating_a") * F.col("rating_b")).alias("product"))
+    facts_a = facts.select(F.col("item_id").alias("a"), F.col("title").alias("title_a"), F.col("norm").alias("norm_a"))
+    facts_b = facts.select(F.col("item_id").alias("b"), F.col("title").alias("title_b"), F.col("norm").alias("norm_b"))
+    similarity = F.round(F.col("product") / F.sqrt(F.col("norm_a") * F.col("norm_b")), 6)
+    pairs = shared.join(facts_a, "a").join(facts_b, "b").withColumn("similarity", similarity).where("similarity > 0")
+    ends = [F.struct(F.col(x).alias("item_id"), F.col(f"title_{x}").alias("title"), F.col(y).alias("similar_id"),
+                     F.col(f"title_{y}").alias("similar_title")) for x, y in ("ab", "ba")]
+    both = pairs.select(F.explode(F.array(*ends)).alias("p"), "similarity").select("p.*", "similarity")
+    order = Window.partitionBy("item_id").orderBy(F.desc("similarity"), "similar_id")
+    return both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
+def recommend_items(model: ALSModel, ratings: DataFrame, movies: DataFrame, k: int = 10,
+                    block: int = 100_000) -> DataFrame:
+    """The ``k`` unrated movies of the catalogue with the highest predictions for each user.
+
+    Returns ``user_id, rank, item_id, title, prediction``; ties go to the smaller id.
+    Each task holds the factors of ``block`` movies at most and keeps ``k`` of them for
+    every user; a larger catalogue takes several passes.
+    """
+    seen = ratings.groupBy("user_id").agg(F.collect_set("item_id").alias("seen"))  # at most the catalogue
+    users = model.userFactors.withColumnRenamed("id", "user_id").join(seen, "user_id")
+    items = model.itemFactors.withColumnRenamed("id", "item_id").join(movies.select("item_id"), "item_id", "left_semi")
+    passes = 1 + items.count() // block * 2  # more than needed, as hashing doesn't fill them evenly
+
+    def best_of(part: DataFrame) -> DataFrame:
+        table = part.orderBy("item_id").toPandas()
+        ids = table["item_id"].to_numpy(np.int32)
+        factors = np.array(table["features"].tolist(), np.float64).reshape(len(ids), -1)
+
+        def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                rows = []
+                for user, own, rated in zip(batch["user_id"], batch["features"], batch["seen"]):
+                    left = np.flatnonzero(~np.isin(ids, rated))
+                    score = factors[left] @ np.asarray(own, np.float64)
+                    top = np.argsort(-score, kind="stable")[:k]
+                    rows.append(pd.DataFrame({"user_id": user, "item_id": ids[left[top]], "prediction": score[top]}))
+                yield pd.concat(rows)
+
+        if not len(ids):
+            return users.select("user_id", F.lit(0).alias("item_id"), F.lit(0.0).alias("prediction")).limit(0)
+        return users.mapInPandas(best, "user_id int, item_id int, prediction double")
+
+    parts = [best_of(items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == i)) for i in range(passes)]
+    order = Window.partitionBy("user_id").orderBy(F.desc("prediction"), "item_id")
+    ranked = reduce(DataFrame.unionByName, parts).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.join(movies.select("item_id", "title"), "item_id").select("user_id", "rank", "item_id", "title", "prediction")

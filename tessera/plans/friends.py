@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.operators import graph, profiles as prof
-from tessera.session import new_output
+from tessera.operators import suggestions
+from tessera.session import new_output, work_dir
 from tessera.sources import read_report, read_table, simple_schema, write_report
 
 # Reference date of every age computed by these jobs.
@@ -230,3 +231,10 @@ def top_pairs_with_profiles(spark: SparkSession, data_dir: str, k: int = 10,
 def wanted_pairs(pairs: Iterable[tuple[int, int]], spark: SparkSession) -> DataFrame:
     """A small ``x, y`` DataFrame of requested pairs, built from a parameter list."""
     return spark.createDataFrame([(int(a), int(b)) for a, b in pairs], "x bigint, y bigint")
+
+
+def friend_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Up to ``k`` people for every user whom they don't list yet, most mutual friends first."""
+    work_dir(spark)
+    # The edges are used many times: written once, they are neither parsed nor shuffled again.
+    return suggestions.friend_suggestions(_edges(spark, data_dir).checkpoint(), k)

@@ -165,3 +165,14 @@ SELECT t.user_a || ',' || t.user_b AS pair, t.mutual_count,
        coalesce(array_to_string(list_sort(list(m.friend_id) FILTER (WHERE m.friend_id IS NOT NULL)), ', '), '') AS friends
 FROM top t LEFT JOIN mrows m ON m.user_a = t.user_a AND m.user_b = t.user_b
 GROUP BY t.user_a, t.user_b, t.mutual_count"""
+
+FRIEND_SUGGESTIONS_SQL = "WITH" + _EDGES + """,
+shared AS (
+  SELECT x.user_id, y.user_id AS suggested_id, CAST(count(*) AS BIGINT) AS mutual_count
+  FROM edges x JOIN edges y ON y.friend_id = x.friend_id AND y.user_id <> x.user_id
+  GROUP BY 1, 2
+)
+SELECT user_id, suggested_id, mutual_count,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY mutual_count DESC, suggested_id) AS INTEGER) AS rank
+FROM shared s WHERE NOT EXISTS (SELECT 1 FROM edges e WHERE e.user_id = s.user_id AND e.friend_id = s.suggested_id)
+QUALIFY rank <= 10"""

@@ -97,3 +97,15 @@ def als_rank_selection(spark: SparkSession, data_dir: str, ranks: Sequence[int]
     ])
     rows = [(r, e, n, i == best) for i, (r, e, n) in enumerate(results)]
     return spark.createDataFrame(rows, schema)
+
+
+def similar_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` movies most similar to each by the ratings that users gave to both."""
+    return rt.similar_items(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"), k)
+
+
+def movie_recommendations(spark: SparkSession, data_dir: str, k: int = 10, rank: int = 10) -> DataFrame:
+    """The ``k`` unrated movies that ALS, trained on every rating, predicts each user would rate highest."""
+    work_dir(spark)  # ALS checkpoints its factors there every few iterations.
+    ratings = read_table(spark, data_dir, "ratings")
+    return rt.recommend_items(rt.train_recommender(ratings, rank), ratings, read_table(spark, data_dir, "movies"), k)

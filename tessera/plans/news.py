@@ -172,3 +172,14 @@ def classify_news_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = load_or_train(spark, data_dir)
     texts = nw.article_text(articles(spark, data_dir)).where(F.length("text") > 0)
     return tx.classify(model, texts.select("seq", "text")).select("seq", "prediction")
+
+
+def load_news_responses(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """The newest version of every article in the saved API responses.
+
+    Responses that can't be read are written, raw, to ``quarantine`` (a new folder).
+    """
+    responses = read_table(spark, data_dir, "news_responses")
+    unreadable = responses.where(~nw.is_json_object(F.col("body")))
+    unreadable.write.parquet(quarantine or new_output(spark, "quarantine/news_responses"))
+    return nw.newest_articles(responses)

@@ -82,3 +82,18 @@ PUBLISH_NEWS_ARTICLES_SQL = "WITH" + _ARTICLES + """
 SELECT CAST(a.seq AS VARCHAR) AS key,
        l.label || '||' || coalesce(a.headline, '') || coalesce(a.body, '') AS value
 FROM articles a JOIN labels l ON l.section = a.section"""
+
+LOAD_NEWS_RESPONSES_SQL = """
+WITH docs AS (
+  SELECT response_id, CAST(body AS JSON) AS doc FROM news_responses
+  WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
+),
+listed AS (
+  SELECT response_id, doc, unnest(range(CAST(json_array_length(doc, '$.response.results') AS BIGINT))) AS position
+  FROM docs WHERE json_type(doc, '$.response.results') = 'ARRAY'
+),
+found AS (SELECT response_id, position, json_extract(doc, '$.response.results[' || position || ']') AS a FROM listed),
+named AS (SELECT *, a ->> '$.id' AS article_id FROM found WHERE a ->> '$.id' IS NOT NULL)
+SELECT article_id, a ->> '$.sectionName' AS section, a ->> '$.webPublicationDate' AS published,
+       a ->> '$.fields.headline' AS headline, a ->> '$.fields.bodyText' AS body
+FROM named QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY response_id DESC, position DESC) = 1"""

@@ -13,6 +13,18 @@ from tessera.sources import read_report, read_table, simple_schema, write_report
 CATEGORY = "Colleges & Universities"
 REGION = "NY"
 
+# Compares the regions, the word after the last ', ' of an address.  Ratings are summed
+# by business first, so a business that is listed twice multiplies nothing.
+REGION_COMPARISON = """
+WITH located AS (
+  SELECT DISTINCT business_id, regexp_extract(full_address, '(?s)^.*, ([^ ]*)', 1) AS region
+  FROM businesses WHERE contains(full_address, ', ')
+)
+SELECT region, count(DISTINCT business_id) AS businesses, coalesce(sum(review_count), 0) AS review_count,
+       sum(star_sum) / sum(review_count) AS avg_rating
+FROM located LEFT JOIN business_ratings USING (business_id)
+GROUP BY region"""
+
 RATINGS_REPORT = simple_schema(
     "business_id string, full_address string, categories string, avg_rating double")
 REVIEWERS_REPORT = simple_schema("user_id string, name string, rating double")
@@ -83,3 +95,10 @@ def approx_distinct_reviewers_by_business(spark: SparkSession, data_dir: str, ex
 def unreadable_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review rows whose stars cannot be read, with their raw text."""
     return rv.unreadable_reviews(_t(spark, data_dir, "reviews"))
+
+
+def sql_over_views(spark: SparkSession, data_dir: str, query: str = REGION_COMPARISON) -> DataFrame:
+    """Answers an SQL ``query`` that may name ``businesses``, ``reviews``, ``reviewers`` and
+    ``business_ratings``; by default compares the regions' businesses and ratings."""
+    tables = {name: _t(spark, data_dir, name) for name in ("businesses", "reviews", "reviewers")}
+    return rv.sql_over_views(spark, query, **tables, business_ratings=rv.business_ratings(tables["reviews"]))

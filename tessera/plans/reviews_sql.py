@@ -57,3 +57,13 @@ SELECT review_id, user_id, business_id, stars FROM rv WHERE rating IS NULL"""
 
 APPROX_DISTINCT_REVIEWERS_BY_BUSINESS_SQL = """
 SELECT business_id, CAST(count(DISTINCT user_id) AS DOUBLE) AS reviewers_est FROM reviews GROUP BY business_id"""
+
+SQL_OVER_VIEWS_SQL = "WITH" + _STARS + """,
+local AS (
+  SELECT DISTINCT business_id, string_split(string_split(full_address, ', ')[-1], ' ')[1] AS region
+  FROM businesses WHERE contains(full_address, ', ')
+)
+SELECT region, CAST(count(DISTINCT l.business_id) AS BIGINT) AS businesses,
+       CAST(count(rating) AS BIGINT) AS review_count, avg(rating) AS avg_rating
+FROM local l LEFT JOIN rv ON rv.business_id = l.business_id AND rating IS NOT NULL
+GROUP BY region"""

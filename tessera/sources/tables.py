@@ -52,6 +52,9 @@ SCHEMAS: dict[str, StructType] = {
     "news_pages": _struct(
         ("page_id", LongType()), ("fetched_at", TimestampType()), ("response", NEWS_RESPONSE),
     ),
+    "news_responses": _struct(
+        ("response_id", LongType()), ("saved_at", TimestampType()), ("body", StringType()),
+    ),
     "news_messages": _struct(
         ("kpartition", IntegerType()), ("msg_offset", LongType()), ("ts", TimestampType()),
         ("key", StringType()), ("value", BinaryType()),

@@ -63,6 +63,15 @@ def read_news_pages_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["news_pages"]).json(path)
 
 
+def read_news_responses_files(spark: SparkSession, path: str) -> DataFrame:
+    """API responses saved one to a file, as ``response_id, body``.
+
+    ``response_id`` is the file's path, so files named by time are in order of arrival.
+    """
+    files = spark.read.text(path, wholetext=True)
+    return files.select(F.col("_metadata.file_path").alias("response_id"), F.col("value").alias("body"))
+
+
 CORPUS_SCHEMA = StructType([StructField("text", StringType(), True), StructField("label", IntegerType(), True)])
 
 CORPUS_OPTIONS = {

@@ -7,7 +7,7 @@ from tessera.session import build_session
 
 TABLES = (
     "friend_lists", "profiles", "businesses", "reviewers", "reviews", "news_pages",
-    "news_messages", "ratings", "movies", "movie_vectors",
+    "news_messages", "news_responses", "ratings", "movies", "movie_vectors",
 )
 
 

@@ -29,6 +29,10 @@ CASES = [
     (friends.mutual_friend_profiles, friends_sql.MUTUAL_FRIEND_PROFILES_SQL),
     (friends.mutual_friend_states_report, friends_sql.MUTUAL_FRIEND_STATES_REPORT_SQL),
     (friends.top_pairs_with_profiles, friends_sql.TOP_PAIRS_WITH_PROFILES_SQL),
+    (friends.friend_suggestions, friends_sql.FRIEND_SUGGESTIONS_SQL),
+    (reviews.sql_over_views, reviews_sql.SQL_OVER_VIEWS_SQL),
+    (movies.similar_movies, movies_sql.SIMILAR_MOVIES_SQL),
+    (news.load_news_responses, news_sql.LOAD_NEWS_RESPONSES_SQL),
     (friends.friend_list_quality, friends_sql.FRIEND_LIST_QUALITY_SQL),
     (friends.profile_date_quality, friends_sql.PROFILE_DATE_QUALITY_SQL),
     (reviews.unreadable_reviews, reviews_sql.UNREADABLE_REVIEWS_SQL),
