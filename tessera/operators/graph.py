@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from tessera.functions import id_token
 from tessera.operators.skew import MAX_HOT_KEYS, heavy_keys, salted_join
 
+# Users and ids whose pairs are watched as hot keys: at most HUBS ** 2 pairs.
+HUBS = 256
+
 
 def _pair_key(a: str = "user_a", b: str = "user_b") -> Column:
     return F.concat_ws(",", F.col(a).cast("string"), F.col(b).cast("string"))
@@ -104,12 +107,12 @@ def in_degrees(adjacency: DataFrame) -> DataFrame:
 
 
 def hot_users(adjacency: DataFrame, max_hot: int = MAX_HOT_KEYS) -> DataFrame:
-    """``user_id`` of users whose lists hold more than 1/``max_hot`` of all edges."""
+    """``user_id, parts`` of users whose lists are too long for one task, ``max_hot`` at most."""
     return heavy_keys(out_degrees(adjacency), ["user_id"], "degree", max_hot)
 
 
 def popular_ids(adjacency: DataFrame, max_hot: int = MAX_HOT_KEYS) -> DataFrame:
-    """``friend_id`` of ids listed by more than 1/``max_hot`` of all edges."""
+    """``friend_id, parts`` of ids listed by too many users for one task, ``max_hot`` at most."""
     return heavy_keys(in_degrees(adjacency), ["friend_id"], "listed_by", max_hot)
 
 
@@ -152,23 +155,23 @@ def _candidates(pairs: DataFrame, adjacency: DataFrame, hot: DataFrame) -> DataF
         F.when(a_probes, F.col("user_b")).otherwise(F.col("user_a")).alias("other"),
     )
     probe_lists = adjacency.select(F.col("user_id").alias("probe"), "friend_id")
-    hot_probes = hot.select(F.col("user_id").alias("probe"))
+    hot_probes = hot.withColumnRenamed("user_id", "probe")
     return salted_join(probe_lists, oriented, ["probe"], hot_probes, salt_by=["friend_id"]).select(
         "user_a", "user_b", "other", "friend_id")
 
 
-def _shared(candidates: DataFrame, adjacency: DataFrame, hot: DataFrame, how: str) -> DataFrame:
+def _shared(candidates: DataFrame, adjacency: DataFrame, how: str) -> DataFrame:
     """Join candidates to the other endpoint's list on ``(other, friend_id)``.
 
     A key can only be hot if ``other`` is a hot user and ``friend_id`` a popular
     id (its candidate rows number at most the degree of one and the listings of
-    the other), so the hot keys are among at most ``MAX_HOT_KEYS ** 2`` edges.
+    the other), so the hot keys are among the edges between ``HUBS`` of each.
     """
     other_lists = adjacency.select(F.col("user_id").alias("other"), "friend_id", F.lit(1).alias("shared"))
     hot_keys = (
-        adjacency.join(F.broadcast(hot), "user_id", "left_semi")
-        .join(F.broadcast(popular_ids(adjacency)), "friend_id", "left_semi")
-        .select(F.col("user_id").alias("other"), "friend_id")
+        adjacency.join(F.broadcast(hot_users(adjacency, HUBS).withColumnRenamed("parts", "lists")), "user_id")
+        .join(F.broadcast(popular_ids(adjacency, HUBS)), "friend_id")
+        .select(F.col("user_id").alias("other"), "friend_id", F.least("lists", "parts").alias("parts"))
     )
     return salted_join(candidates, other_lists, ["other", "friend_id"], hot_keys, how=how,
                        salt_by=["user_a", "user_b"])
@@ -183,7 +186,7 @@ def closing_ids(pairs: DataFrame, adjacency: DataFrame, hot: DataFrame | None =
     ``(other endpoint, friend_id)`` keeps the shared ids.
     """
     hot = hot_users(adjacency) if hot is None else hot
-    return _shared(_candidates(pairs, adjacency, hot), adjacency, hot, "left_semi").select(
+    return _shared(_candidates(pairs, adjacency, hot), adjacency, "left_semi").select(
         "user_a", "user_b", "friend_id")
 
 
@@ -195,7 +198,7 @@ def closing_counts(pairs: DataFrame, adjacency: DataFrame, hot: DataFrame | None
     joined back a second time.
     """
     hot = hot_users(adjacency) if hot is None else hot
-    marked = _shared(_candidates(pairs, adjacency, hot), adjacency, hot, "left")
+    marked = _shared(_candidates(pairs, adjacency, hot), adjacency, "left")
     return marked.groupBy("user_a", "user_b").agg(F.count("shared").alias("mutual_count"))
 
 

@@ -32,7 +32,7 @@ def item_mean_predictions(train: DataFrame, pairs: DataFrame) -> DataFrame:
     """Baseline: ``user_id, item_id, prediction`` = mean train rating of the item,
     for each distinct wanted pair whose item has train rows."""
     means = train.groupBy("item_id").agg(F.avg("rating").alias("prediction"), F.count("*").alias("n"))
-    # Blockbusters with more than 1/256 of the training rows are spread over several tasks.
+    # Blockbusters with more training rows than one task takes are spread over several tasks.
     popular = heavy_keys(means, ["item_id"], "n")
     wanted = pairs.select(*KEYS).distinct()
     return salted_join(wanted, means.drop("n"), ["item_id"], popular, salt_by=["user_id"]).select(*KEYS, "prediction")

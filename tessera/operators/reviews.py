@@ -83,8 +83,8 @@ def category_reviews(businesses: DataFrame, reviews: DataFrame, reviewers: DataF
     matching = businesses_in_category(businesses, category).select("business_id")
     rated = reviews.select("review_id", "user_id", "business_id", parse_stars(F.col("stars")).alias("rating"))
     people = reviewers.select("user_id", "name")
-    # Businesses and reviewers with more than 1/256 of the category's reviews (a
-    # bounded list, such as a landmark) are spread over several tasks in each join.
+    # Businesses and reviewers with too many of the category's reviews for one task
+    # (such as a landmark) are spread over several in each join.
     counts = reviews.groupBy("business_id").agg(F.count("*").alias("n")).join(matching.distinct(), "business_id")
     busy = heavy_keys(counts, ["business_id"], "n")
     if dedupe:

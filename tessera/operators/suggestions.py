@@ -53,7 +53,7 @@ def _by_shared_ids(edges: DataFrame, fans: DataFrame, hot: DataFrame) -> DataFra
     for side in ("a", "b"):
         user = f"user_{side}"
         pairs = salted_join(pairs, fans.select(F.col("user_id").alias(user), F.col("hubs").alias(f"hubs_{side}")), [user],
-                            hot.select(F.col("user_id").alias(user)), "left", salt_by=["user_a", "user_b"])
+                            hot.withColumnRenamed("user_id", user), "left", salt_by=["user_a", "user_b"])
     count = F.col("shared") + F.coalesce(F.size(F.array_intersect("hubs_a", "hubs_b")), F.lit(0))
     ends = [F.struct(F.col(x).alias("user_id"), F.col(y).alias("suggested_id")) for x, y in (("user_a", "user_b"), ("user_b", "user_a"))]
     return pairs.select(F.explode(F.array(*ends)).alias("p"), F.when(F.col("hubs_a").isNull() | F.col("hubs_b").isNull(), F.col("shared"))

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 import pytest
 
 from tessera.operators import graph
-from tessera.operators.skew import MIN_BYTES_CONF, salted_join
+from tessera.operators.skew import ROWS_PER_TASK_CONF, heavy_keys, salted_join
 from tessera.plans import friends, friends_sql, movies, movies_sql, news, news_sql, reviews, reviews_sql
 from tests.oracle import assert_same_rows, duck_rows, spark_rows
 from tests.test_graph import brute_force, lists_df
@@ -17,17 +17,14 @@ from tests.test_graph import brute_force, lists_df
 
 @pytest.fixture
 def salting_on(spark):
-    """The session with salting forced on, whatever the input size."""
-    old = spark.conf.get(MIN_BYTES_CONF, None)
-    spark.conf.set(MIN_BYTES_CONF, "0")
+    """The session with keys of more than 20 rows spread over several tasks."""
+    spark.conf.set(ROWS_PER_TASK_CONF, "20")
     yield spark
-    if old is None:
-        spark.conf.unset(MIN_BYTES_CONF)
-    else:
-        spark.conf.set(MIN_BYTES_CONF, old)
+    spark.conf.unset(ROWS_PER_TASK_CONF)
+
 
 SKEW_CONF = {
-    "tessera.skew.minBytes": "0",
+    "tessera.skew.rowsPerTask": "500",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2KB",
@@ -69,23 +66,22 @@ def test_hot_keys_are_split_and_counts_exact(spark):
     assert "CartesianProduct" not in final_plan and "BroadcastNestedLoopJoin" not in final_plan
 
 
-def test_small_inputs_join_without_salting(spark):
-    facts = spark.createDataFrame([(1, 2)], "k int, v int")
-    dim = spark.createDataFrame([(1, 3)], "k int, w int")
-    plan = salted_join(facts, dim, ["k"], facts.select("k")).collect()
-    assert plan == [(1, 2, 3)]
-    text = salted_join(facts, dim, ["k"], facts.select("k"))._jdf.queryExecution().executedPlan().toString()
-    assert "xxhash64" not in text
-
-
-def test_hot_users_are_bounded_and_found(spark):
-    edges = graph.friend_edges(lists_df(spark, celebrity_rows()))
-    assert {r.user_id for r in graph.hot_users(edges, max_hot=64).collect()} == {1, 2}
-    assert {r.friend_id for r in graph.popular_ids(edges, max_hot=64).collect()} == {1, 2}
+def test_hot_users_are_bounded_and_found(salting_on):
+    edges = graph.friend_edges(lists_df(salting_on, celebrity_rows()))
+    assert {r.user_id for r in graph.hot_users(edges).collect()} == {1, 2}
+    assert {r.friend_id for r in graph.popular_ids(edges).collect()} == {1, 2}
     for k in (1, 4, 16):
         assert graph.hot_users(edges, max_hot=k).count() <= k
 
 
+def test_a_larger_key_gets_more_parts(salting_on):
+    counts = salting_on.createDataFrame([("small", 20), ("large", 50), ("huge", 2000)], "k string, n long")
+    assert {r.k: r.parts for r in heavy_keys(counts, ["k"], "n").collect()} == {"large": 3, "huge": 100}
+    facts = salting_on.range(2000).selectExpr("'huge' AS k", "id AS v")
+    dim = salting_on.createDataFrame([("huge", 1)], "k string, w int")
+    joined = salted_join(facts, dim, ["k"], heavy_keys(counts, ["k"], "n"), salt_by=["v"])
+    assert joined.count() == 2000
+
 
 @settings(max_examples=12, deadline=None)
 @given(
@@ -97,13 +93,9 @@ def test_hot_users_are_bounded_and_found(spark):
 def test_salting_never_changes_a_join(spark, facts, dim, hot, how):
     f = spark.createDataFrame(facts, "k int, v int")
     d = spark.createDataFrame(dim, "k int, w int")
-    h = spark.createDataFrame([(k,) for k in sorted(hot)], "k int")
+    h = spark.createDataFrame([(k, 3) for k in sorted(hot)], "k int, parts int")
     plain = Counter(tuple(r) for r in f.join(d, "k", how).collect())
-    spark.conf.set(MIN_BYTES_CONF, "0")
-    try:
-        salted = Counter(tuple(r) for r in salted_join(f, d, ["k"], h, how, salt_by=["v"], salts=3).collect())
-    finally:
-        spark.conf.unset(MIN_BYTES_CONF)
+    salted = Counter(tuple(r) for r in salted_join(f, d, ["k"], h, how, salt_by=["v"]).collect())
     assert salted == plain
 
 
