@@ -48,7 +48,7 @@ JOBS = {
         )),
         (streams, (
             "stream_decode_messages", "archive_news_stream", "score_news_stream",
-            "score_news_stream_metrics", "stream_section_counts",
+            "score_news_stream_metrics", "score_news_live", "stream_section_counts",
         )),
     )
     for name in names

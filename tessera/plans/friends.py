@@ -146,9 +146,11 @@ def top_mutual_count_levels(spark: SparkSession, data_dir: str, k: int = 10,
 
 def mutual_counts_text_sorted(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """All counts in one text file, sorted by the pair key as text."""
-    text = graph.sorted_pair_counts(_counts(spark, data_dir, include_zero=False))
-    schema = StructType([StructField("pair", StringType()), StructField("mutual_count", LongType())])
-    return _report(spark, text, "sorted_counts", schema, out, single_file=True, ordered=True)
+    work_dir(spark)
+    # Sorted in parallel and kept: the one writer only joins the parts, and nothing reads its file back.
+    text = graph.sorted_pair_counts(_counts(spark, data_dir, include_zero=False)).checkpoint()
+    write_report(text, out or new_output(spark, "reports/sorted_counts"), single_file=True)
+    return text
 
 
 def mutual_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

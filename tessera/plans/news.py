@@ -36,7 +36,7 @@ def flatten_news_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles(spark, data_dir)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
@@ -51,7 +51,7 @@ def section_labels(spark: SparkSession, data_dir: str, mapping_path: str | None
     store of its own under the work folder.
     """
     path = mapping_path or os.path.join(work_dir(spark), "labels", _source_tag(data_dir, "news_pages"))
-    previous = latest_labels(spark, path) if _exists(spark, path) else None
+    previous = latest_labels(spark, path) if path_exists(spark, path) else None
     labels = nw.section_labels(nw.section_appearances(read_table(spark, data_dir, "news_pages")), previous)
     version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     labels.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(path)
@@ -128,7 +128,7 @@ def load_or_train(spark: SparkSession, data_dir: str, algorithm: str = "mlp",
     label``) to keep them, otherwise ``section`` is null.
     """
     path = model_path(spark, data_dir, algorithm)
-    if _exists(spark, os.path.join(path, "model")):
+    if path_exists(spark, os.path.join(path, "model")):
         return PipelineModel.load(os.path.join(path, "model"))
     train = corpus(spark, data_dir).where(F.col("split") == "train")
     labels = train.select("label").distinct()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import news as nw
-from tessera.plans.news import load_or_train
+from tessera.plans.news import load_or_train, path_exists
 from tessera.session import new_output
 from tessera.sources import read_corpus_csv, table_path
 from tessera.streaming import messages as ms
@@ -55,8 +55,31 @@ def score_news_stream_metrics(spark: SparkSession, data_dir: str, out: str | Non
     writer = ms.score_stream(_decoded_stream(spark, data_dir), model).writeStream.foreachBatch(
         ms.metrics_sink(store))
     ms.run_until_caught_up(writer, os.path.join(base, "_checkpoint"))
+    return _stored_metrics(spark, store)
+
+
+def _stored_metrics(spark: SparkSession, store: str) -> DataFrame:
     schema = "n bigint, accuracy double, output array<bigint>, predicted array<bigint>, batch_id bigint"
-    return spark.read.schema(schema).parquet(store).select("batch_id", "n", "accuracy", "output", "predicted")
+    records = spark.read.schema(schema).parquet(store) if path_exists(spark, store) else spark.createDataFrame([], schema)
+    return records.select("batch_id", "n", "accuracy", "output", "predicted")
+
+
+def score_news_live(spark: SparkSession, data_dir: str, out: str | None = None, servers: str | None = None,
+                    topic: str = "news", interval: str = "5 seconds", seconds: int | None = None) -> DataFrame:
+    """Scores messages as they arrive, with one accuracy record per micro-batch.
+
+    Reads the Kafka ``topic`` at ``servers``, or without them the message files of
+    ``data_dir``.  Runs for ``seconds``, or until it is stopped; started again with the
+    same ``out``, it goes on where it ended.
+    """
+    model = load_or_train(spark, data_dir)
+    base = out or new_output(spark, "streams/live")
+    store = os.path.join(base, "metrics")
+    decoded = nw.decode_messages(ms.kafka_message_stream(spark, servers, topic)) if servers else _decoded_stream(spark, data_dir)
+    query = ms.write_metrics(ms.score_stream(decoded, model), store, os.path.join(base, "_checkpoint"), interval)
+    query.awaitTermination(seconds)
+    query.stop()
+    return _stored_metrics(spark, store)
 
 
 def stream_section_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from tessera.operators import news as nw
+from tessera.plans import streams
 from tessera.sources import read_corpus_csv, read_table
 from tessera.streaming import messages as ms
 
@@ -103,3 +104,10 @@ def test_live_metrics_query_on_a_timer(spark, sf_small, tmp_path):
         query.stop()
     records = spark.read.parquet(str(tmp_path / "store")).collect()
     assert len(records) == 2 and all(r.accuracy == 1.0 for r in records)
+
+
+def test_live_scoring_goes_on_where_it_ended(spark, sf_tiny, tmp_path):
+    first = streams.score_news_live(spark, sf_tiny, str(tmp_path), interval="1 second", seconds=15).collect()
+    assert len(first) == 1 and first[0].n > 0
+    again = streams.score_news_live(spark, sf_tiny, str(tmp_path), interval="1 second", seconds=3).collect()
+    assert again == first
