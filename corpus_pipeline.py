@@ -16,9 +16,9 @@ from tessera.llm.storage import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language that the network recognises; text without letters goes."""
+    """Documents with the language that the network gives them in ``lang``; text without letters goes."""
     judged = language.predicted(docs, language.train(docs))
-    return judged.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    return judged.where(language.has_letters(F.col("text"))).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

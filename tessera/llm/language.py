@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -149,13 +149,13 @@ def train(docs: DataFrame, seed: int = 5) -> LanguageModel:
     """Trains on excerpts of at most ``DOCS_PER_LANGUAGE`` documents per value of ``lang``.
 
     The documents are chosen by a hash of their id, the excerpt's place likewise.
-    Rows without text or ``lang`` are left out; at least one labelled text is needed.
+    Rows without text or ``lang`` are left out; without any labelled text the model has no languages.
     """
     labelled = docs.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'").select(
         "lang", "text", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 40)).alias("place"))
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], {})
     # A hash threshold keeps about three times the wanted rows before they are ranked.
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, (3.0 * DOCS_PER_LANGUAGE + 50) / n))])
     few = labelled.where(F.col("place") < share[F.col("lang")] * float(1 << 40))
@@ -192,14 +192,21 @@ class WordMemory:
         return self.sums[np.searchsorted(self.known, distinct)][where]
 
 
+def has_letters(text: Column) -> Column:
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def predicted(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Adds ``lang_pred`` and ``score`` to ``docs``, from the whole text alone.
 
     ``score`` is the mean probability of the predicted language over all positions.
-    A text that is null, empty or without a letter is ``und`` with score 0.  All
+    A text that is null, empty or without a letter is ``und`` with score 0, and so is
+    every text if the model has no languages.  All
     rows and other columns stay; existing columns of these two names are replaced.
     """
     docs = docs.drop("lang_pred", "score")
+    if not model.languages:
+        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
     names = docs.columns
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,6 +224,6 @@ def predicted(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
     rows = docs.mapInArrow(predict, schema)
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    letters = has_letters(F.col("text"))
     return rows.withColumn("lang_pred", F.when(letters, F.col("lang_pred")).otherwise(UNKNOWN)).withColumn(
         "score", F.when(letters, F.least(F.col("score"), F.lit(1.0))).otherwise(0.0))
