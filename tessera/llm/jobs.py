@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, curves, inner_product, language, lattice, mixing, near_dedup, passages, secret_scan
+from tessera.llm import bpe, curves, filter_audit, inner_product, language, lattice, mixing, near_dedup, passages, secret_scan
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,3 +68,8 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model scores of every document; a seventh of them is not learned from."""
     docs = _table(spark, data_dir, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
     return lattice.scored(docs, lattice.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from every source, in each of their 120 orders."""
+    return filter_audit.audit(filter_audit.document_failures(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")))
