@@ -15,7 +15,7 @@ import math
 from fractions import Fraction
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.storage import stored
@@ -73,20 +73,20 @@ def document_failures(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def coalition_removals(failures: DataFrame, filters: str) -> DataFrame:
-    """Per part the number of documents and, for every coalition, how many it removes.
+    """Per part its ``documents``, and in ``coalitions`` what every coalition of filters removes.
 
-    Coalition ``s`` holds filter ``i`` if bit ``i`` of ``s`` is set; ``removed``, ``good``
-    and ``toxic`` are arrays with one entry for each ``s``.
+    Coalition ``s`` holds filter ``i`` if bit ``i`` of ``s`` is set.  Entry ``s`` of the array
+    counts the documents that it removes, and the good and the toxic ones among them.
     """
     failed = sum((F.col(name).cast("int") * (1 << i) for i, name in enumerate(filters)), F.lit(0))
     counts = failures.groupBy("part", failed.alias("failed")).agg(
-        F.count("*").alias("removed"), F.sum(F.col("good").cast("long")).alias("good"), F.sum(F.col("toxic").cast("long")).alias("toxic"))
-
-    def by_coalition(count: str) -> Column:
-        return F.array(*[F.sum(F.when(F.col("failed").bitwiseAND(s) != 0, F.col(count)).otherwise(0))
-                         for s in range(1 << len(filters))]).alias(count)
-
-    return counts.groupBy("part").agg(F.sum("removed").alias("documents"), *map(by_coalition, ("removed", "good", "toxic")))
+        F.count("*").alias("all"), F.sum(F.col("good").cast("long")).alias("good"), F.sum(F.col("toxic").cast("long")).alias("toxic"))
+    hit = (F.col("failed").bitwiseAND(F.col("s")) != 0).cast("long")
+    removals = counts.withColumn("s", F.explode(F.sequence(F.lit(0), F.lit((1 << len(filters)) - 1)))).groupBy("part", "s").agg(
+        F.sum("all").alias("documents"), F.sum(hit * F.col("all")).alias("removed"),
+        F.sum(hit * F.col("good")).alias("good"), F.sum(hit * F.col("toxic")).alias("toxic"))
+    return removals.groupBy("part").agg(F.max("documents").alias("documents"), F.sort_array(
+        F.collect_list(F.struct("s", "removed", "good", "toxic"))).alias("coalitions"))
 
 
 def audit(failures: DataFrame, filters: str = "ABCDE") -> DataFrame:
@@ -107,17 +107,15 @@ def audit(failures: DataFrame, filters: str = "ABCDE") -> DataFrame:
             before |= 1 << i
     plan = F.from_json(F.lit(json.dumps(steps)), "array<struct<filter_order:string,step:int,filter:int,own:int,before:int,after:int>>")
     weights = F.from_json(F.lit(json.dumps(share_weights(len(filters)))), "array<array<bigint>>")
-    shares = F.transform(weights, lambda w: F.aggregate(F.zip_with(w, "removed", lambda x, y: x * y), F.lit(0).cast("long"), lambda a, b: a + b))
+    shares = F.transform(weights, lambda w: F.aggregate(
+        F.zip_with(w, "coalitions.removed", lambda x, y: x * y), F.lit(0).cast("long"), lambda a, b: a + b))
     rows = coalition_removals(failures, filters).withColumn("shares", shares).select("*", F.inline(plan))
-
-    def entry(counts: str, coalition: str | Column) -> Column:
-        return F.get(counts, F.col(coalition) if isinstance(coalition, str) else coalition)
-
-    taken = entry("removed", "after") - entry("removed", "before")
+    # What was gone before the step, is gone after it, and what its filter and all others remove alone.
+    before, after, own, others, all_ = (F.get("coalitions", s) for s in (
+        F.col("before"), F.col("after"), F.col("own"), F.lit(full) - F.col("own"), F.lit(full)))
+    taken = after["removed"] - before["removed"]
     return rows.select(
-        "part", "filter_order", "step", (F.col("documents") - entry("removed", "after")).alias("kept"), taken.alias("removed"),
-        (entry("removed", "own") - taken).alias("redundant"),
-        (entry("removed", F.lit(full)) - entry("removed", F.lit(full) - F.col("own"))).alias("unique_fails"),
-        (entry("good", "after") - entry("good", "before")).alias("good_lost"),
-        (entry("toxic", "after") - entry("toxic", "before")).alias("toxic_lost"),
-        entry("shares", "filter").alias("shapley"))
+        "part", "filter_order", "step", (F.col("documents") - after["removed"]).alias("kept"), taken.alias("removed"),
+        (own["removed"] - taken).alias("redundant"), (all_["removed"] - others["removed"]).alias("unique_fails"),
+        (after["good"] - before["good"]).alias("good_lost"), (after["toxic"] - before["toxic"]).alias("toxic_lost"),
+        F.get("shares", F.col("filter")).alias("shapley"))

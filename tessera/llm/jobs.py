@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, curves, filter_audit, inner_product, language, lattice, mixing, near_dedup, passages, secret_scan
+from tessera.llm import bpe, curves, divergence, filter_audit, inner_product, language, lattice, mixing, near_dedup, passages, secret_scan
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,3 +73,8 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five quality filters remove from every source, in each of their 120 orders."""
     return filter_audit.audit(filter_audit.document_failures(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")))
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the vocabulary of every source differs from the other sources of its language."""
+    return divergence.divergences(_table(spark, data_dir, "documents"))
