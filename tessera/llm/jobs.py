@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, curves, divergence, filter_audit, inner_product, language, lattice, mixing, near_dedup, passages, secret_scan
+from tessera.llm import bpe, curves, disclosure, divergence, filter_audit, inner_product, language, lattice, mixing, near_dedup, passages, secret_scan
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,3 +78,8 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the vocabulary of every source differs from the other sources of its language."""
     return divergence.divergences(_table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the documents hold personal data and terms that reveal it, without any text."""
+    return disclosure.digests(disclosure.sanitised(_table(spark, data_dir, "documents")))
