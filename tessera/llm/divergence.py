@@ -31,7 +31,7 @@ SHARD_TERMS = 100_000
 # once for each such bundle.
 BUNDLE_BYTES = 64 << 20
 # Numbers in one block of terms and sources.
-BLOCK_CELLS = 1 << 21
+BLOCK_CELLS = 1 << 18
 ARRAYS = {"key": np.int64, "target": np.int64, "before": np.int64, "final": bool}
 SHARD = "lang string, first binary, terms long, key binary, target binary, before binary, final binary, root long"
 
