@@ -97,3 +97,28 @@ named AS (SELECT *, a ->> '$.id' AS article_id FROM found WHERE a ->> '$.id' IS
 SELECT article_id, a ->> '$.sectionName' AS section, a ->> '$.webPublicationDate' AS published,
        a ->> '$.fields.headline' AS headline, a ->> '$.fields.bodyText' AS body
 FROM named QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY response_id DESC, position DESC) = 1"""
+
+# Label and time of every well-formed message of the topic, in all its deliveries.
+_SECTION_TIMES = r"""
+topic AS (
+  SELECT ts, value FROM news_messages UNION ALL SELECT ts, value FROM news_live_1
+  UNION ALL SELECT ts, value FROM news_live_2 UNION ALL SELECT ts, value FROM news_live_3
+),
+topic_ascii AS (
+  SELECT ts, decode(unhex(array_to_string(list_filter(regexp_extract_all(hex(value), '..'), lambda x: x < '80'), ''))) AS s FROM topic
+),
+times AS (
+  SELECT TRY_CAST(s[1:instr(s, '||') - 1] AS INTEGER) AS label, ts
+  FROM topic_ascii WHERE instr(s, '||') > 0 AND regexp_full_match(s[1:instr(s, '||') - 1], '[0-9]+')
+)"""
+
+SECTION_MESSAGES_BY_HOUR_SQL = "WITH" + _SECTION_TIMES + """
+SELECT label, CAST(date_trunc('hour', ts) AS TIMESTAMP) AS hour, count(*) AS messages
+FROM times WHERE label IS NOT NULL GROUP BY 1, 2"""
+
+SILENT_SECTIONS_SQL = "WITH" + _SECTION_TIMES + """,
+following AS (
+  SELECT label, ts, lead(ts) OVER (PARTITION BY label ORDER BY ts) AS next, (SELECT max(ts) FROM times WHERE label IS NOT NULL) AS newest
+  FROM times WHERE label IS NOT NULL
+)
+SELECT label, ts AS silent_since, next AS resumed_at FROM following WHERE coalesce(next, newest) > ts + INTERVAL 24 HOUR"""

@@ -13,6 +13,10 @@ from tessera.plans.news import load_or_train, path_exists
 from tessera.session import new_output
 from tessera.sources import read_corpus_csv, table_path
 from tessera.streaming import messages as ms
+from tessera.streaming import sections as sc
+
+# The topic's history and its later deliveries, in order of arrival.
+TOPIC_TABLES = ["news_messages", "news_live_1", "news_live_2", "news_live_3"]
 
 
 def _decoded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +93,31 @@ def stream_section_counts(spark: SparkSession, data_dir: str, out: str | None =
     writer = ms.section_count_writer(_decoded_stream(spark, data_dir), table)
     ms.run_until_caught_up(writer, os.path.join(base, "_checkpoint"))
     return ms.latest_section_counts(spark, table).select("label", F.col("messages").cast("bigint"))
+
+
+def section_messages_by_hour(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Messages of each section per hour of their own time, late ones included.
+
+    Each delivery adds to the counts, which can be read while the stream runs
+    (:func:`tessera.streaming.sections.current_hourly_counts`).  Started again with the same
+    ``out``, it goes on where it ended.
+    """
+    base = out or new_output(spark, "streams/section_hours")
+    store = os.path.join(base, "counts")
+    times = sc.section_times(sc.topic_stream(spark, data_dir, TOPIC_TABLES))
+    ms.run_until_caught_up(times.writeStream.foreachBatch(sc.hourly_count_sink(store)), os.path.join(base, "_checkpoint"))
+    return sc.current_hourly_counts(spark, store)
+
+
+def silent_sections(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """One row for every time a section had no message for more than 24 hours.
+
+    ``resumed_at`` is null while the silence lasts.  What changed with each delivery is in the
+    folder ``alerts`` of ``out``; started again with the same ``out``, it goes on where it ended.
+    """
+    base = out or new_output(spark, "streams/silent_sections")
+    spans = os.path.join(base, "spans")
+    times = sc.section_times(sc.topic_stream(spark, data_dir, TOPIC_TABLES))
+    sink = sc.silence_sink(spans, os.path.join(base, "alerts"))
+    ms.run_until_caught_up(times.writeStream.foreachBatch(sink), os.path.join(base, "_checkpoint"))
+    return sc.silences(sc.latest_spans(spark, spans))

@@ -7,7 +7,7 @@ from tessera.session import build_session
 
 TABLES = (
     "friend_lists", "profiles", "businesses", "reviewers", "reviews", "news_pages",
-    "news_messages", "news_responses", "ratings", "movies", "movie_vectors",
+    "news_messages", "news_live_1", "news_live_2", "news_live_3", "news_responses", "ratings", "movies", "movie_vectors",
 )
 
 

@@ -59,6 +59,8 @@ CASES = [
     (streams.stream_decode_messages, news_sql.STREAM_DECODE_MESSAGES_SQL),
     (streams.archive_news_stream, news_sql.ARCHIVE_NEWS_STREAM_SQL),
     (streams.stream_section_counts, news_sql.STREAM_SECTION_COUNTS_SQL),
+    (streams.section_messages_by_hour, news_sql.SECTION_MESSAGES_BY_HOUR_SQL),
+    (streams.silent_sections, news_sql.SILENT_SECTIONS_SQL),
 ]
 
 
