@@ -4,14 +4,14 @@ statistics, and their text reports."""
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.operators import graph, profiles as prof
-from tessera.operators import suggestions
+from tessera.operators import reach, suggestions
 from tessera.session import new_output, work_dir
 from tessera.sources import read_report, read_table, simple_schema, write_report
 
@@ -240,3 +240,33 @@ def friend_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     work_dir(spark)
     # The edges are used many times: written once, they are neither parsed nor shuffled again.
     return suggestions.friend_suggestions(_edges(spark, data_dir).checkpoint(), k)
+
+
+def _friendships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Friendships listed from both ends, as edges in both directions."""
+    return reach.written(reach.both_ways(graph.friend_pairs(graph.friend_edges(read_table(spark, data_dir, "friend_lists")))))
+
+
+def user_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``user_id, core``: how deep every user sits in the dense core of the friendships; 0 without friends."""
+    users = read_table(spark, data_dir, "friend_lists").select("user_id").distinct()
+    cores = reach.core_numbers(_friendships(spark, data_dir))
+    return users.join(cores, "user_id", "left").select("user_id", F.coalesce("core", F.lit(0)).alias("core"))
+
+
+def degrees_of_separation(spark: SparkSession, data_dir: str, starts: Sequence[int] | None = None) -> DataFrame:
+    """``user_id, degrees``: friendships to the nearest of ``starts``, null if no path leads there.
+
+    ``starts`` are user ids, by default the three highest; ids without a list are ignored.
+    """
+    users = read_table(spark, data_dir, "friend_lists").select("user_id").distinct()
+    chosen = users.orderBy(F.desc("user_id")).limit(3) if starts is None else users.where(F.col("user_id").isin(list(starts)))
+    return users.join(reach.separation(_friendships(spark, data_dir), chosen), "user_id", "left")
+
+
+def user_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``user_id, score``: influence by who lists a user; all scores add up to 1."""
+    lists = read_table(spark, data_dir, "friend_lists")
+    edges = reach.written(graph.friend_edges(lists))
+    users = lists.select("user_id").unionByName(edges.select(F.col("friend_id").alias("user_id")))
+    return reach.influence(edges, users)
