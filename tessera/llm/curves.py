@@ -30,6 +30,8 @@ RANGES = 40
 REACH = 2
 # Vectors, chosen by a hash of their id, that fix the ranges' borders.
 SAMPLE = 8000
+# Vectors that a range should hold at least; a small table has fewer ranges.
+LEAST_ROWS = 64
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -111,13 +113,14 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5, seed: int = 3) -> Dat
     rows = stored(usable(vectors, "vec_id", "embedding").where(F.exists("v", lambda x: x != 0)))
     shape = rows.agg(F.count("*").alias("n"), F.max(F.size("v")).alias("width")).first()
     width = shape["width"] or 1
+    ranges_each = min(RANGES, max(1, shape["n"] // max(LEAST_ROWS, 2 * k)))
     small = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 40)) < int((1 << 40) * min(1.0, SAMPLE / max(1, shape["n"])))
     sample = rows.where(small).select("v").toArrow()
     if sample.num_rows:
         some = matrix(sample.column("v"), width)
         keys = curve_keys(some / np.sqrt((some * some).sum(axis=1))[:, None], seed)
         # A key shared by many vectors takes one range, however many they are.
-        borders = [np.unique(b) for b in np.quantile(keys, np.arange(1, RANGES) / RANGES, axis=0).T]
+        borders = [np.unique(b) for b in np.quantile(keys, np.arange(1, ranges_each) / ranges_each, axis=0).T]
     else:
         borders = [np.zeros(1)] * CURVES
 
