@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import bpe, curves, disclosure, divergence, filter_audit, inner_product, language, lattice, mixing, near_dedup, passages, secret_scan
+from tessera.llm.vectors import is_finite
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,7 +43,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def largest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest inner products of every fiftieth vector, in steps of 1/256."""
-    vectors = _table(spark, data_dir, "embeddings").select(
+    # Rounding would turn infinite components into whole numbers, so such vectors go first.
+    vectors = _table(spark, data_dir, "embeddings").where(is_finite(F.col("embedding"))).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("embedding"))
     return inner_product.largest_products(vectors, "id % 50 = 0", k=5)
 

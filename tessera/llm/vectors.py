@@ -13,16 +13,21 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 8192
 
 
+def is_finite(vector: Column) -> Column:
+    """Whether a vector and all its components are there and finite."""
+    v = vector.cast("array<double>")
+    return v.isNotNull() & ~F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+
+
 def usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """``id, v`` (array of doubles) of the rows that can take part.
 
     Rows with a null id, a null vector or a null or non-finite component are left
     out.  Of rows that repeat an id the smallest vector counts.
     """
-    v = F.col(vector_col).cast("array<double>")
-    broken = F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return (rows.select(F.col(id_col).cast("long").alias("id"), v.alias("v"))
-            .where(F.col("id").isNotNull() & F.col("v").isNotNull() & ~broken)
+    return (rows.where(is_finite(F.col(vector_col)))
+            .select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
+            .where(F.col("id").isNotNull())
             .groupBy("id").agg(F.min("v").alias("v")))
 
 
