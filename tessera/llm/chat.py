@@ -5,9 +5,9 @@ output as it is; every attachment becomes a numbered placeholder, recorded with
 reference and the number of tokens it will expand to.
 
 The template is ``<|turn|>role<|says|>content<|end|>`` for each message.  Its control
-strings all begin with ``<|``.  In roles and texts a backslash is doubled and ``<|``
-becomes ``<\|``, so no text can imitate a control string and every text can be read
-back exactly.
+strings all begin with ``<|``.  In roles and texts a backslash is doubled and every ``<``
+gets a backslash behind it, so no text can imitate a control string, not even one that is
+split over several parts, and every text can be read back exactly.
 """
 
 from __future__ import annotations
@@ -24,11 +24,11 @@ PAGE_TOKENS = 600
 
 
 def escape(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
+    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("<"), F.lit("<\\"))
 
 
 def unescape(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("<\\|"), F.lit("<|")), F.lit("\\\\"), F.lit("\\"))
+    return F.replace(F.replace(text, F.lit("<\\"), F.lit("<")), F.lit("\\\\"), F.lit("\\"))
 
 
 def text_part(text: Column) -> Column:
@@ -69,7 +69,7 @@ def formatted(messages: DataFrame) -> DataFrame:
     parts = F.coalesce(F.col("parts"), F.array().cast(f"array<{PART}>"))
     content = F.array_join(F.transform(parts, visit), "")
     found = F.transform(parts, lambda p, i: F.struct(
-        F.col("turn").alias("turn"), i.alias("place"), p["type"].alias("type"), p["ref"].alias("ref"), expanded_tokens(p).alias("tokens")))
+        F.col("turn").alias("turn"), i.alias("place"), F.coalesce(p["type"], F.lit("unknown")).alias("type"), p["ref"].alias("ref"), expanded_tokens(p).alias("tokens")))
     role = F.coalesce(F.col("role"), F.lit(""))
     rows = messages.select(
         "conv_id", F.col("turn").cast("long").alias("turn"), role.alias("role"), content.alias("content"),
