@@ -17,8 +17,11 @@ from tessera.llm.storage import stored
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with the language that the network gives them in ``lang``; text without letters goes."""
-    judged = language.predicted(docs, language.train(docs))
-    return judged.where(language.has_letters(F.col("text"))).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    # Other names for the caller's columns, so that the prediction replaces none of them.
+    apart = docs.select(*[F.col(f"`{c}`").alias(c if c == "text" else f"own {c}") for c in docs.columns])
+    judged = language.predicted(apart, language.train(docs)).where(language.has_letters(F.col("text")))
+    kept = {"text": F.col("text"), "lang": F.col("lang_pred")}
+    return judged.select(*[kept.get(c, F.col(f"`own {c}`")).alias(c) for c in docs.columns])
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
