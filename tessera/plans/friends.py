@@ -270,3 +270,9 @@ def user_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = reach.written(graph.friend_edges(lists))
     users = lists.select("user_id").unionByName(edges.select(F.col("friend_id").alias("user_id")))
     return reach.influence(edges, users)
+
+
+def mutual_reach_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``user_id, group_id``: groups of users who can all reach one another by following the lists."""
+    lists = read_table(spark, data_dir, "friend_lists")
+    return reach.mutual_reach(graph.friend_edges(lists), lists)

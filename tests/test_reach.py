@@ -89,6 +89,40 @@ def test_graph_jobs_on_lists(spark, odd_dir):
     assert max(abs(got[u] / s - 1) for u, s in score.items()) < 1e-4
 
 
+def groups_by_walking(edges, users):
+    """Groups by walking from every user, forward and backward."""
+    def reach(start, step):
+        seen, stack = {start}, [start]
+        while stack:
+            new = step.get(stack.pop(), set()) - seen
+            seen |= new
+            stack += new
+        return seen
+
+    ahead, back = {}, {}
+    for a, b in edges:
+        ahead.setdefault(a, set()).add(b)
+        back.setdefault(b, set()).add(a)
+    return {(u, min((reach(u, ahead) & reach(u, back)) & users)) for u in users}
+
+
+@pytest.mark.parametrize("size, block_edges, rows_per_task", [(60, 1_000_000, 4_000_000), (12, 15, 6)])
+def test_groups_reach_each_other(spark, monkeypatch, size, block_edges, rows_per_task):
+    monkeypatch.setattr(reach, "BLOCK_EDGES", block_edges)
+    spark.conf.set(ROWS_PER_TASK_CONF, str(rows_per_task))
+    try:
+        rng = random.Random(3)
+        edges = {tuple(rng.sample(range(size), 2)) for _ in range(size * 4 // 3)} | {(300, i) for i in range(size // 3)} | {(i, 300) for i in range(size // 3, size // 2)} | {(1, 999)}
+        if size > 20:  # long paths, one of them closed
+            order = rng.sample(range(200, 230), 30)
+            edges |= {(100 + i, 101 + i) for i in range(40)} | {(140, 100)} | set(zip(order, order[1:]))
+        users = {a for a, _ in edges} | {500}
+        got = reach.mutual_reach(spark.createDataFrame(sorted(edges), "user_id long, friend_id long"), spark.createDataFrame([(u,) for u in users], "user_id long"))
+        assert sorted(tuple(r) for r in got.collect()) == sorted(groups_by_walking(edges, users))
+    finally:
+        spark.conf.unset(ROWS_PER_TASK_CONF)
+
+
 def test_no_friends_at_all(spark, tmp_path):
     spark.createDataFrame([(1, None), (2, "1"), (3, "x")], "user_id long, friends string").write.parquet(str(tmp_path / "friend_lists.parquet"))
     assert {tuple(r) for r in friends.user_core_numbers(spark, str(tmp_path)).collect()} == {(1, 0), (2, 0), (3, 0)}
