@@ -8,8 +8,9 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import hash_bucket
@@ -151,3 +152,77 @@ def recommend_items(model: ALSModel, ratings: DataFrame, movies: DataFrame, k: i
     order = Window.partitionBy("user_id").orderBy(F.desc("prediction"), "item_id")
     ranked = reduce(DataFrame.unionByName, parts).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.join(movies.select("item_id", "title"), "item_id").select("user_id", "rank", "item_id", "title", "prediction")
+
+
+def earlier_means(ratings: DataFrame) -> DataFrame:
+    """``ratings`` with ``earlier_ratings`` and ``earlier_mean``: the movie's strictly earlier ratings.
+
+    Ratings of one second are added up first.  Totals then run within each day of a movie and
+    over its days, so a blockbuster is spread over as many tasks as it has days, and no task
+    gets more than a day's seconds.  Ratings without a time or movie have none before them.
+    """
+    seconds = ratings.groupBy("item_id", "rated_at").agg(F.count("*").alias("n"), F.sum("rating").alias("total")).withColumn(
+        "day", F.floor(F.col("rated_at") / 86_400))
+    days = seconds.groupBy("item_id", "day").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+
+    def before(keys: list[str], order: str, column: str) -> Column:
+        rows = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(column).over(rows), F.lit(0))
+
+    offsets = days.select("item_id", "day", before(["item_id"], "day", "n").alias("days_n"), before(["item_id"], "day", "total").alias("days_total"))
+    within = seconds.select("item_id", "day", "rated_at", before(["item_id", "day"], "rated_at", "n").alias("day_n"),
+                            before(["item_id", "day"], "rated_at", "total").alias("day_total"))
+    known = within.join(offsets, ["item_id", "day"]).select(
+        "item_id", "rated_at", (F.col("days_n") + F.col("day_n")).alias("earlier"), (F.col("days_total") + F.col("day_total")).alias("earlier_total"))
+    joined = ratings.join(known, ["item_id", "rated_at"], "left")
+    return joined.select(*ratings.columns, F.coalesce("earlier", F.lit(0)).alias("earlier_ratings"),
+                         F.when(F.col("earlier") > 0, F.col("earlier_total") / F.col("earlier")).alias("earlier_mean"))
+
+
+def liked_together(ratings: DataFrame, one_in: int = 20, least_rating: float = 4.0) -> DataFrame:
+    """``items, users``: all sets of two or more movies that one in ``one_in`` users likes in full.
+
+    A user likes a movie whose latest rating is ``least_rating`` or more.  Spark's frequent-set
+    search sends every user's list to groups of movies and counts there along shared
+    prefixes; it never writes out the pairs of a long list.
+    """
+    latest = latest_ratings(ratings)
+    # Movies that too few users like can't be in any set.
+    users = ratings.select("user_id").distinct().count()
+    least = max(1, -(-users // one_in))
+    liked = latest.where(F.col("rating") >= least_rating)
+    common = liked.groupBy("item_id").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("item_id")
+    lists = liked.join(common, "item_id", "left_semi").groupBy("user_id").agg(F.collect_list("item_id").alias("items"))
+    n = lists.count()
+    # Half a user less than the least, so that rounding can't raise it.
+    found = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / max(1, n))).fit(lists).freqItemsets
+    return found.where((F.size("items") > 1) & (F.col("freq") >= least)).select(F.array_sort("items").alias("items"), F.col("freq").alias("users"))
+
+
+# Size of a month's summary: its rank error stays below 1% also after merging.
+SKETCH_SIZE = 1_000
+
+
+def monthly_summaries(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """``genre, month, ratings, sketch``: what quartiles of any period need, one row per genre and month.
+
+    ``month`` is its first day in UTC.  A rating counts in every genre of its movie.
+    """
+    genres = movies.select("item_id", F.explode(F.array_distinct(F.split("genre_list", r"\|"))).alias("genre"))
+    month = F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("rated_at") / 86_400).cast("int")), "month")
+    # One movie's ratings of a month are summarised before they meet its genres.
+    own = ratings.groupBy("item_id", month.alias("month")).agg(
+        F.count("*").alias("ratings"), F.kll_sketch_agg_double("rating", F.lit(SKETCH_SIZE)).alias("sketch"))
+    return own.join(genres, "item_id").groupBy("genre", "month").agg(
+        F.sum("ratings").alias("ratings"), F.kll_merge_agg_double("sketch", F.lit(SKETCH_SIZE)).alias("sketch"))
+
+
+def period_quartiles(summaries: DataFrame, period: Column) -> DataFrame:
+    """``genre, period, ratings, q1, median, q3`` from :func:`monthly_summaries` alone.
+
+    ``period`` names the period of a ``month``; months where it is null are left out.
+    """
+    merged = summaries.withColumn("period", period).where(F.col("period").isNotNull()).groupBy("genre", "period").agg(
+        F.sum("ratings").alias("ratings"), F.kll_merge_agg_double("sketch", F.lit(SKETCH_SIZE)).alias("sketch"))
+    quartiles = [F.kll_sketch_get_quantile_double("sketch", F.lit(p)).alias(name) for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))]
+    return merged.select("genre", "period", "ratings", *quartiles)

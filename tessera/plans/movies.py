@@ -109,3 +109,23 @@ def movie_recommendations(spark: SparkSession, data_dir: str, k: int = 10, rank:
     work_dir(spark)  # ALS checkpoints its factors there every few iterations.
     ratings = read_table(spark, data_dir, "ratings")
     return rt.recommend_items(rt.train_recommender(ratings, rank), ratings, read_table(spark, data_dir, "movies"), k)
+
+
+def ratings_with_earlier_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating with the number and mean of the movie's strictly earlier ratings."""
+    return rt.earlier_means(read_table(spark, data_dir, "ratings"))
+
+
+def movies_liked_together(spark: SparkSession, data_dir: str, one_in: int = 20) -> DataFrame:
+    """All sets of movies that at least one in ``one_in`` users rate highly together."""
+    return rt.liked_together(read_table(spark, data_dir, "ratings"), one_in)
+
+
+def genre_rating_quartiles(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Quartiles of each genre's ratings per calendar year, from monthly summaries stored in ``out``.
+
+    For other periods read the summaries and call :func:`tessera.operators.ratings.period_quartiles`.
+    """
+    path = out or new_output(spark, "summaries/genre_months")
+    rt.monthly_summaries(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")).write.parquet(path)
+    return rt.period_quartiles(spark.read.parquet(path), F.year("month")).withColumnRenamed("period", "year")

@@ -38,3 +38,8 @@ SELECT p.item_id, t.title, p.similar_id, s.title AS similar_title, similarity,
        CAST(row_number() OVER (PARTITION BY p.item_id ORDER BY similarity DESC, similar_id) AS INTEGER) AS rank
 FROM pairs p JOIN movies t ON t.item_id = p.item_id JOIN movies s ON s.item_id = p.similar_id
 WHERE similarity > 0 QUALIFY rank <= 10"""
+
+RATINGS_WITH_EARLIER_MEAN_SQL = """
+SELECT user_id, item_id, rating, rated_at, count(*) OVER earlier AS earlier_ratings, avg(rating) OVER earlier AS earlier_mean
+FROM ratings
+WINDOW earlier AS (PARTITION BY item_id ORDER BY rated_at RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""

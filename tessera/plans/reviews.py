@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tessera.operators import addresses
 from tessera.operators import reviews as rv
 from tessera.session import new_output
 from tessera.sources import read_report, read_table, simple_schema, write_report
@@ -102,3 +103,8 @@ def sql_over_views(spark: SparkSession, data_dir: str, query: str = REGION_COMPA
     ``business_ratings``; by default compares the regions' businesses and ratings."""
     tables = {name: _t(spark, data_dir, name) for name in ("businesses", "reviews", "reviewers")}
     return rv.sql_over_views(spark, query, **tables, business_ratings=rv.business_ratings(tables["reviews"]))
+
+
+def near_equal_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Businesses that may be listed twice: pairs whose addresses differ by at most two edits."""
+    return addresses.near_equal_addresses(read_table(spark, data_dir, "businesses"))

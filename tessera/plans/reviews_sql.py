@@ -67,3 +67,11 @@ SELECT region, CAST(count(DISTINCT l.business_id) AS BIGINT) AS businesses,
        CAST(count(rating) AS BIGINT) AS review_count, avg(rating) AS avg_rating
 FROM local l LEFT JOIN rv ON rv.business_id = l.business_id AND rating IS NOT NULL
 GROUP BY region"""
+
+NEAR_EQUAL_ADDRESSES_SQL = """
+WITH placed AS (
+  SELECT business_id, min(full_address) AS address FROM businesses WHERE regexp_matches(full_address, '\\S') GROUP BY business_id
+)
+SELECT a.business_id AS business_a, b.business_id AS business_b, CAST(levenshtein(a.address, b.address) AS INTEGER) AS edits
+FROM placed a JOIN placed b ON a.business_id < b.business_id AND abs(length(a.address) - length(b.address)) <= 2
+WHERE levenshtein(a.address, b.address) <= 2"""

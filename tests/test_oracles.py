@@ -46,6 +46,8 @@ CASES = [
     (reviews.category_reviewers_dedup, reviews_sql.CATEGORY_REVIEWERS_DEDUP_SQL),
     (reviews.parse_reviews, reviews_sql.PARSE_REVIEWS_SQL),
     (reviews.approx_distinct_reviewers_by_business, reviews_sql.APPROX_DISTINCT_REVIEWERS_BY_BUSINESS_SQL),
+    (reviews.near_equal_addresses, reviews_sql.NEAR_EQUAL_ADDRESSES_SQL),
+    (movies.ratings_with_earlier_mean, movies_sql.RATINGS_WITH_EARLIER_MEAN_SQL),
     (movies.split_ratings, movies_sql.SPLIT_RATINGS_SQL),
     (movies.match_rating_predictions, movies_sql.MATCH_RATING_PREDICTIONS_SQL),
     (movies.mean_predictor_rmse, movies_sql.MEAN_PREDICTOR_RMSE_SQL),
