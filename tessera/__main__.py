@@ -28,17 +28,18 @@ JOBS = {
             "mutual_friend_profiles", "mutual_friend_states_report", "profile_ages", "youngest_friend",
             "average_friend_age", "youngest_friend_top_users", "oldest_average_friend_age_top_users",
             "top_pairs_with_profiles", "friend_suggestions", "pair_mutual_friend_states",
+            "user_core_numbers", "mutual_reach_groups", "degrees_of_separation", "user_influence",
         )),
         (reviews, (
             "businesses_in_category", "businesses_in_region", "distinct_businesses", "business_ratings",
             "region_business_ratings", "lowest_rated_region_businesses", "category_reviewers_report",
             "category_reviewers_dedup", "parse_reviews", "unreadable_reviews",
-            "approx_distinct_reviewers_by_business", "sql_over_views",
+            "approx_distinct_reviewers_by_business", "sql_over_views", "near_equal_addresses",
         )),
         (movies, (
             "movie_clusters", "movie_cluster_samples", "split_ratings", "match_rating_predictions",
             "mean_predictor_rmse", "als_test_predictions", "als_rank_selection", "similar_movies",
-            "movie_recommendations",
+            "movie_recommendations", "ratings_with_earlier_mean", "movies_liked_together", "genre_rating_quartiles",
         )),
         (news, (
             "flatten_news_pages", "section_labels", "publish_news_articles", "decode_news_messages",
@@ -49,6 +50,7 @@ JOBS = {
         (streams, (
             "stream_decode_messages", "archive_news_stream", "score_news_stream",
             "score_news_stream_metrics", "score_news_live", "stream_section_counts",
+            "section_messages_by_hour", "silent_sections",
         )),
     )
     for name in names

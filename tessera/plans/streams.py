@@ -51,21 +51,26 @@ def score_news_stream(spark: SparkSession, data_dir: str, out: str | None = None
     return spark.read.parquet(os.path.join(base, "data"))
 
 
-def score_news_stream_metrics(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Score the stream and store one accuracy record per micro-batch."""
+def score_news_stream_metrics(spark: SparkSession, data_dir: str, out: str | None = None,
+                              files_per_batch: int | None = None) -> DataFrame:
+    """Scores the stream: ``batch_id, n, accuracy`` of every micro-batch with labelled messages.
+
+    The label pairs behind each record are in ``metrics/pairs`` of ``out``.  ``files_per_batch``
+    divides a backlog of many files into batches.
+    """
     model = load_or_train(spark, data_dir)
     base = out or new_output(spark, "streams/metrics")
     store = os.path.join(base, "metrics")
-    writer = ms.score_stream(_decoded_stream(spark, data_dir), model).writeStream.foreachBatch(
-        ms.metrics_sink(store))
+    decoded = nw.decode_messages(ms.message_stream(spark, table_path(data_dir, "news_messages"), files_per_batch))
+    writer = ms.score_stream(decoded, model).writeStream.foreachBatch(ms.metrics_sink(store))
     ms.run_until_caught_up(writer, os.path.join(base, "_checkpoint"))
     return _stored_metrics(spark, store)
 
 
 def _stored_metrics(spark: SparkSession, store: str) -> DataFrame:
-    schema = "n bigint, accuracy double, output array<bigint>, predicted array<bigint>, batch_id bigint"
-    records = spark.read.schema(schema).parquet(store) if path_exists(spark, store) else spark.createDataFrame([], schema)
-    return records.select("batch_id", "n", "accuracy", "output", "predicted")
+    path = os.path.join(store, "records")
+    records = spark.read.schema(ms.RECORDS).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], ms.RECORDS)
+    return records.select("batch_id", "n", "accuracy")
 
 
 def score_news_live(spark: SparkSession, data_dir: str, out: str | None = None, servers: str | None = None,

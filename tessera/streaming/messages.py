@@ -40,13 +40,18 @@ def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 
 def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
-                         starting_offsets: str = "earliest") -> DataFrame:
-    """The same columns read from a Kafka topic (needs the Kafka connector)."""
+                         starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """The same columns read from a Kafka topic (needs the Kafka connector).
+
+    ``max_offsets_per_trigger`` bounds the messages of one micro-batch.
+    """
+    limit = {} if max_offsets_per_trigger is None else {"maxOffsetsPerTrigger": str(max_offsets_per_trigger)}
     raw = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
+        .options(**limit)
         .load()
     )
     return raw.select(
@@ -119,10 +124,26 @@ def store_batch_metrics(metrics: DataFrame, path: str) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
+PAIRS = "kpartition int, msg_offset bigint, label int, prediction int, batch_id bigint"
+RECORDS = "n bigint, accuracy double, batch_id bigint"
+
+
 def metrics_sink(path: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function storing the metrics of each non-empty micro-batch."""
+    """``foreachBatch`` function storing how well each non-empty micro-batch was judged.
+
+    ``path/pairs`` gets a row for each judged message with its true and predicted label,
+    ``path/records`` one row per batch with ``n`` and ``accuracy``.  The batch is scored once and
+    nothing gathers it in one row, so even a whole backlog can be one batch.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        store_batch_metrics(batch_metrics(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))), path)
+        own = F.lit(batch_id).cast("bigint").alias("batch_id")
+        judged = batch.where(F.col("label").isNotNull()).select(
+            "kpartition", "msg_offset", "label", F.col("prediction").cast("int").alias("prediction"), own)
+        store_batch_metrics(judged, f"{path}/pairs")
+        stored = batch.sparkSession.read.schema(PAIRS).parquet(f"{path}/pairs").where(F.col("batch_id") == batch_id)
+        right = F.avg((F.col("label") == F.col("prediction")).cast("double"))
+        record = stored.agg(F.count("*").alias("n"), right.alias("accuracy")).where("n > 0").select("n", "accuracy", own)
+        store_batch_metrics(record, f"{path}/records")
     return write
 
 

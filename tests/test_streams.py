@@ -102,8 +102,10 @@ def test_live_metrics_query_on_a_timer(spark, sf_small, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    records = spark.read.parquet(str(tmp_path / "store")).collect()
+    records = spark.read.parquet(str(tmp_path / "store" / "records")).collect()
     assert len(records) == 2 and all(r.accuracy == 1.0 for r in records)
+    pairs = spark.read.parquet(str(tmp_path / "store" / "pairs"))
+    assert {r.batch_id: r["count"] for r in pairs.groupBy("batch_id").count().collect()} == {r.batch_id: r.n for r in records}
 
 
 def test_live_scoring_goes_on_where_it_ended(spark, sf_tiny, tmp_path):
@@ -111,3 +113,43 @@ def test_live_scoring_goes_on_where_it_ended(spark, sf_tiny, tmp_path):
     assert len(first) == 1 and first[0].n > 0
     again = streams.score_news_live(spark, sf_tiny, str(tmp_path), interval="1 second", seconds=3).collect()
     assert again == first
+
+
+def test_replayed_scores_replace_their_batch(spark, tmp_path):
+    schema = "kpartition int, msg_offset bigint, label int, prediction double"
+    sink = ms.metrics_sink(str(tmp_path))
+    batches = [spark.createDataFrame(rows, schema) for rows in ([(0, 0, 1, 1.0), (0, 1, 2, 1.0), (0, 2, None, 1.0)], [(0, 3, None, 1.0)], [(0, 4, 5, 5.0)])]
+    for batch_id in (0, 0, 1, 2, 2):
+        sink(batches[batch_id], batch_id)
+    assert {tuple(r) for r in spark.read.schema(ms.RECORDS).parquet(str(tmp_path / "records")).collect()} == {(2, 0.5, 0), (1, 1.0, 2)}
+    assert spark.read.parquet(str(tmp_path / "pairs")).count() == 3
+
+
+class TopicReader:
+    """Stands in for a Kafka reader: keeps the options and returns a topic's columns."""
+
+    def __init__(self, spark):
+        self.spark, self.set = spark, {}
+        self.readStream = self
+
+    def format(self, name):
+        self.set["format"] = name
+        return self
+
+    def option(self, name, value):
+        return self.options(**{name: value})
+
+    def options(self, **more):
+        self.set |= more
+        return self
+
+    def load(self):
+        return self.spark.sql("SELECT binary('k') AS key, binary('3||text') AS value, 'news' AS topic, 2 AS partition, 7L AS offset, "
+                              "timestamp '2026-03-01 10:00:00' AS timestamp, 0 AS timestampType")
+
+
+def test_topic_options_and_columns(spark):
+    reader = TopicReader(spark)
+    row = nw.decode_messages(ms.kafka_message_stream(reader, "host:9092", "news", max_offsets_per_trigger=500)).first()
+    assert (row.kpartition, row.msg_offset, row.key, row.label, row.text, row.ts.hour) == (2, 7, "k", 3, "text", 10)
+    assert reader.set == {"format": "kafka", "kafka.bootstrap.servers": "host:9092", "subscribe": "news", "startingOffsets": "earliest", "maxOffsetsPerTrigger": "500"}
