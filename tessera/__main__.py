@@ -34,7 +34,7 @@ JOBS = {
             "businesses_in_category", "businesses_in_region", "distinct_businesses", "business_ratings",
             "region_business_ratings", "lowest_rated_region_businesses", "category_reviewers_report",
             "category_reviewers_dedup", "parse_reviews", "unreadable_reviews",
-            "approx_distinct_reviewers_by_business", "sql_over_views", "near_equal_addresses",
+            "approx_distinct_reviewers_by_business", "sql_over_views", "near_equal_addresses", "fair_business_ratings",
         )),
         (movies, (
             "movie_clusters", "movie_cluster_samples", "split_ratings", "match_rating_predictions",

@@ -83,17 +83,14 @@ def category_reviews(businesses: DataFrame, reviews: DataFrame, reviewers: DataF
     matching = businesses_in_category(businesses, category).select("business_id")
     rated = reviews.select("review_id", "user_id", "business_id", parse_stars(F.col("stars")).alias("rating"))
     people = reviewers.select("user_id", "name")
-    # Businesses and reviewers with too many of the category's reviews for one task
-    # (such as a landmark) are spread over several in each join.
-    counts = reviews.groupBy("business_id").agg(F.count("*").alias("n")).join(matching.distinct(), "business_id")
-    busy = heavy_keys(counts, ["business_id"], "n")
-    if dedupe:
-        rated = salted_join(rated, matching.distinct(), ["business_id"], busy, "left_semi", salt_by=["review_id"])
-        people = people.dropDuplicates(["user_id"])
-    else:
-        rated = salted_join(rated, matching, ["business_id"], busy, salt_by=["review_id"])
+    # Both sides of these joins are plain rows, so adaptive execution can split a landmark
+    # or a prolific reviewer over several tasks without counting first.
+    if not dedupe:
+        return rated.join(matching, "business_id").join(people, "user_id").select("user_id", "name", "rating")
+    rated = rated.join(matching, "business_id", "left_semi")
+    # It can't split beside an aggregate, so prolific reviewers are counted, in the category only.
     prolific = heavy_keys(rated.groupBy("user_id").agg(F.count("*").alias("n")), ["user_id"], "n")
-    return salted_join(rated, people, ["user_id"], prolific, salt_by=["review_id"]).select(
+    return salted_join(rated, people.dropDuplicates(["user_id"]), ["user_id"], prolific, salt_by=["review_id"]).select(
         "user_id", "name", "rating")
 
 

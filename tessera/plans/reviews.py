@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tessera.operators import addresses
+from tessera.operators import addresses, fair_ratings
 from tessera.operators import reviews as rv
 from tessera.session import new_output
 from tessera.sources import read_report, read_table, simple_schema, write_report
@@ -108,3 +108,8 @@ def sql_over_views(spark: SparkSession, data_dir: str, query: str = REGION_COMPA
 def near_equal_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses that may be listed twice: pairs whose addresses differ by at most two edits."""
     return addresses.near_equal_addresses(read_table(spark, data_dir, "businesses"))
+
+
+def fair_business_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings that allow for how strict a business's reviewers are and how few reviews it has."""
+    return fair_ratings.fair_ratings(_t(spark, data_dir, "reviews"))
