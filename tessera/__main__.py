@@ -15,7 +15,7 @@ import argparse
 import re
 import sys
 
-from tessera.plans import friends, movies, news, reviews, streams
+from tessera.plans import deliveries, friends, movies, news, reviews, streams
 
 JOBS = {
     name: getattr(module, name)
@@ -47,6 +47,7 @@ JOBS = {
             "train_news_classifier", "train_news_classifier_logistic", "train_news_classifier_bayes",
             "classify_news_pages", "load_news_responses",
         )),
+        (deliveries, ("retrain_news_classifier",)),
         (streams, (
             "stream_decode_messages", "archive_news_stream", "score_news_stream",
             "score_news_stream_metrics", "score_news_live", "stream_section_counts",

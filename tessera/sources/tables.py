@@ -59,6 +59,9 @@ SCHEMAS: dict[str, StructType] = {
         ("kpartition", IntegerType()), ("msg_offset", LongType()), ("ts", TimestampType()),
         ("key", StringType()), ("value", BinaryType()),
     ),
+    **{f"news_live_{delivery}": _struct(
+        ("msg_id", LongType()), ("ts", TimestampType()), ("key", StringType()), ("value", BinaryType()),
+    ) for delivery in (1, 2, 3)},
     "ratings": _struct(
         ("user_id", IntegerType()), ("item_id", IntegerType()), ("rating", DoubleType()),
         ("rated_at", LongType()),
