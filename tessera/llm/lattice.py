@@ -2,8 +2,8 @@
 
 A word can be cut into entries of an existing subword vocabulary in many ways.  Its
 probability is the sum over all of them, found by a forward recursion in log space.
-The vocabulary lists its entries by frequency, which gives their first scores; the
-words of the training texts then correct them once.  Two more paths lead through a
+The vocabulary lists its entries by frequency, which gives their first scores; they
+are then fitted to the words of the training texts until they settle.  Two more paths lead through a
 word: seen in training, it may be one piece, weighted by its own count; and it may
 repeat a word of the same text, with the share it has there so far.
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,10 +29,12 @@ from tessera.llm.storage import stored
 
 # Words whose scores every task holds at most.
 FREQUENT = 200_000
-# Longer words are scored in sections of this many bytes.
-SECTION = 48
-# Weight of the first scores against the corrected ones, in pieces.
+# Bytes of words that are scored at a time; a longer word is still scored whole.
+GROUP_BYTES = 1 << 17
+# Weight of the first scores against the expected uses, in pieces.
 PRIOR = 10_000.0
+# Growth of the log probability at which the scores have settled.
+SETTLED = 1e-3
 # Repeated and new words that every text is taken to begin with.  Their share, with the
 # text's own words so far, is the chance that the next word repeats an earlier one.
 REPEATED, NEW = 0.2, 2.0
@@ -89,66 +91,88 @@ def _extend(total: np.ndarray, row: np.ndarray) -> np.ndarray:
     return total ^ (total >> _U64(29))
 
 
-def edges(pieces: Pieces, x: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Where entries fit into the words ``x`` (positions x words): begin, end, words, entries."""
-    for begin in range(len(x)):
-        total, open_ = np.zeros(x.shape[1], _U64), np.arange(x.shape[1])
-        for end in range(begin + 1, min(len(x), begin + pieces.longest) + 1):
-            total = _extend(total, x[end - 1, open_])
-            # Most words soon go on like no entry.
-            on = np.flatnonzero(pieces.begins[total >> _U64(44)])
-            total, open_ = total[on], open_[on]
-            if not len(open_):
-                break
-            some = np.flatnonzero(pieces.whole[total >> _U64(44)])
-            at = np.minimum(np.searchsorted(pieces.key, total[some]), len(pieces.key) - 1)
-            fits = pieces.key[at] == total[some]
-            if fits.any():
-                yield begin, end, open_[some[fits]], at[fits]
-
-
-def forward(pieces: Pieces, x: np.ndarray, found: list) -> np.ndarray:
-    """Log probability of every beginning of every word, over all ways to cut it."""
-    reach = np.full((len(x) + 1, x.shape[1]), -np.inf)
-    reach[0] = 0
-    for begin, end, which, entry in found:  # in order of begin, so reach[begin] is complete
-        reach[end, which] = np.logaddexp(reach[end, which], reach[begin, which] + pieces.score[entry])
-    return reach
+class Edges(NamedTuple):
+    """Entries that fit into words, in the order of where they begin.
 
+    Word ``w`` of ``width`` equally long ones has position ``p`` at place ``p * width + w``.
+    """
 
-def expected_counts(pieces: Pieces, x: np.ndarray) -> np.ndarray:
-    """How often each entry is used in the words ``x``, over all ways to cut them."""
-    found = [*edges(pieces, x)]
-    reach = forward(pieces, x, found)
+    begin: np.ndarray  # place of the first byte
+    end: np.ndarray  # place after the last byte
+    entry: np.ndarray
+
+
+def edges(pieces: Pieces, x: np.ndarray) -> Edges:
+    """Everywhere that an entry fits into the words ``x`` (positions x words)."""
+    size, width = x.shape
+    flat = x.ravel()
+    place, total = np.arange(x.size), np.zeros(x.size, _U64)
+    found = []
+    for n in range(1, min(size, pieces.longest) + 1):
+        within = np.searchsorted(place, (size - n + 1) * width)
+        place, total = place[:within], total[:within]
+        total = _extend(total, flat[place + (n - 1) * width])
+        # Most places soon go on like no entry.
+        on = np.flatnonzero(pieces.begins[total >> _U64(44)])
+        place, total = place[on], total[on]
+        some = np.flatnonzero(pieces.whole[total >> _U64(44)])
+        at = np.minimum(np.searchsorted(pieces.key, total[some]), len(pieces.key) - 1)
+        fits = pieces.key[at] == total[some]
+        begin = place[some[fits]]
+        found.append((begin, begin + n * width, at[fits]))
+    begin, end, entry = map(np.concatenate, zip(*found))
+    order = np.argsort(begin, kind="stable")
+    return Edges(begin[order], end[order], entry[order])
+
+
+def forward(pieces: Pieces, x: np.ndarray, found: Edges) -> np.ndarray:
+    """Log probability of every beginning of every word, over all ways to cut it."""
+    size, width = x.shape
+    reach = np.full((size + 1) * width, -np.inf)
+    reach[:width] = 0
+    score = pieces.score[found.entry]
+    steps = np.searchsorted(found.begin, np.arange(size + 1) * width).tolist()
+    # Entries that begin at one position of the words end at different places.
+    for lo, hi in zip(steps, steps[1:]):
+        end = found.end[lo:hi]
+        reach[end] = np.logaddexp(reach[end], reach[found.begin[lo:hi]] + score[lo:hi])
+    return reach.reshape(size + 1, width)
+
+
+def expected_counts(pieces: Pieces, x: np.ndarray) -> tuple[np.ndarray, float]:
+    """How often each entry is used in the words ``x``, over all ways to cut them, and their log probability."""
+    size, width = x.shape
+    found = edges(pieces, x)
+    reach = forward(pieces, x, found).ravel()
     rest = np.full_like(reach, -np.inf)
-    rest[-1] = 0
-    counts = np.zeros(len(pieces.key))
-    for begin, end, which, entry in reversed(found):
-        after = rest[end, which] + pieces.score[entry]
-        rest[begin, which] = np.logaddexp(rest[begin, which], after)
-        counts += np.bincount(entry, np.exp(reach[begin, which] + after - reach[-1, which]), len(counts))
-    return counts
-
-
-def word_sections(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    rest[-width:] = 0
+    order = np.argsort(found.end, kind="stable")
+    begin, end, score = found.begin[order], found.end[order], pieces.score[found.entry[order]]
+    steps = np.searchsorted(end, np.arange(1, size + 2) * width).tolist()
+    for lo, hi in zip(steps[-2::-1], steps[:0:-1]):
+        start = begin[lo:hi]
+        rest[start] = np.logaddexp(rest[start], rest[end[lo:hi]] + score[lo:hi])
+    whole = reach[-width:]
+    uses = np.exp(reach[begin] + score + rest[end] - whole[begin % width])
+    return np.bincount(found.entry[order], uses, len(pieces.key)), float(whole.sum())
+
+
+def word_groups(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Words with their end mark in groups of equal length, positions x words, and their places.
 
-    A word longer than ``SECTION`` comes as several sections of one place.
+    A group holds about ``GROUP_BYTES``, or one longer word.
     """
     body, bounds = textbytes.plain(words)
     size = np.diff(bounds).astype(np.int64) + 1
     marked = np.full(len(body) + len(size), 32, np.uint8)
     begin = np.cumsum(size) - size
     marked[np.arange(len(body)) + np.repeat(np.arange(len(size)), size - 1)] = body
-    parts = (size + SECTION - 1) // SECTION
-    owner = np.repeat(np.arange(len(size)), parts)
-    start = begin[owner] + (np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts)) * SECTION
-    length = np.minimum((begin + size)[owner] - start, SECTION)
-    for n in np.unique(length):
-        which = np.flatnonzero(length == n)
-        for at in range(0, len(which), 4096):
-            some = which[at:at + 4096]
-            yield marked[start[some] + np.arange(n)[:, None]], owner[some]
+    for n in np.unique(size):
+        which = np.flatnonzero(size == n)
+        step = max(1, GROUP_BYTES // int(n))
+        for at in range(0, len(which), step):
+            some = which[at:at + step]
+            yield marked[begin[some] + np.arange(n)[:, None]], some
 
 
 def vocabulary(docs: DataFrame) -> DataFrame:
@@ -170,22 +194,39 @@ def vocabulary(docs: DataFrame) -> DataFrame:
     return words.groupBy("key", "word").agg(F.sum("trained").alias("trained"), F.sum("total").alias("total"))
 
 
-def corrected(pieces: Pieces, words: DataFrame) -> Pieces:
-    """Scores from the expected use of every entry in all distinct training words."""
+def fitted(pieces: Pieces, words: DataFrame) -> Pieces:
+    """Scores from the expected use of every entry in all distinct training words.
+
+    Every round uses the scores of the one before, until the words' log probability grows
+    by less than ``SETTLED`` of itself.  The first scores count as ``PRIOR`` uses throughout.
+    """
+    trained = words.where("trained > 0").select("word")
+    prior, before = PRIOR * np.exp(pieces.score), -math.inf
+    while True:
+        # One row per entry of the vocabulary at most, and one for the log probability.
+        uses = trained.mapInArrow(_uses(pieces), "entry long, uses double").groupBy("entry").agg(F.sum("uses").alias("uses")).toArrow()
+        entry, used = uses.column("entry").to_numpy(), uses.column("uses").to_numpy()
+        now, weight = float(used[entry < 0].sum()), prior.copy()
+        weight[entry[entry >= 0]] += used[entry >= 0]
+        pieces = pieces._replace(score=np.log(weight / weight.sum()))
+        if now - before <= SETTLED * abs(now):
+            return pieces
+        before = now
+
+
+def _uses(pieces: Pieces) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Sums the uses of entries in a task's words; entry -1 has their log probability."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(pieces.key))
+        total, chance = np.zeros(len(pieces.key)), 0.0
         for batch in batches:
-            for x, _ in word_sections(batch.column("word")):
-                total += expected_counts(pieces, x)
+            for x, _ in word_groups(batch.column("word")):
+                uses, own = expected_counts(pieces, x)
+                total, chance = total + uses, chance + own
         used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["entry", "uses"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(total[used], chance))], ["entry", "uses"])
 
-    # One row per entry of the vocabulary at most.
-    uses = words.where("trained > 0").select("word").mapInArrow(count, "entry long, uses double").groupBy("entry").agg(F.sum("uses").alias("uses")).toArrow()
-    weight = PRIOR * np.exp(pieces.score)
-    weight[uses.column("entry").to_numpy()] += uses.column("uses").to_numpy()
-    return pieces._replace(score=np.log(weight / weight.sum()))
+    return count
 
 
 def with_spelling(words: DataFrame, pieces: Pieces) -> DataFrame:
@@ -194,8 +235,8 @@ def with_spelling(words: DataFrame, pieces: Pieces) -> DataFrame:
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             score = np.zeros(batch.num_rows)
-            for x, owner in word_sections(batch.column("word")):
-                np.add.at(score, owner, forward(pieces, x, edges(pieces, x))[-1])
+            for x, place in word_groups(batch.column("word")):
+                score[place] = forward(pieces, x, edges(pieces, x))[-1]
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("trained"), batch.column("total"), pa.array(score)],
                                              ["key", "trained", "total", "spelled"])
 
@@ -224,7 +265,7 @@ def scored(docs: DataFrame, pieces: Pieces) -> DataFrame:
     ends = (trained_docs + 1) / (tokens + 2)
     seen = (1 - unseen) / max(1, sums["words"])
 
-    spelled = with_spelling(words, corrected(pieces, words))
+    spelled = with_spelling(words, fitted(pieces, words))
     chance = F.log10(F.col("trained") * seen + unseen * F.exp("spelled"))
     # A long word's spelling may be too unlikely for a double; its logarithm isn't.
     chance = F.when((F.col("trained") == 0) | (F.col("spelled") > -600), F.when(F.col("trained") == 0, math.log10(unseen) + F.col("spelled") / LN10).otherwise(chance)).otherwise(
