@@ -2,17 +2,17 @@
 
 The graph is kept in long form (one row per directed edge) from the start.
 Apart from :func:`friend_lists_parsed`, whose output is that list, nothing
-groups a user's whole friend list into one row, so a celebrity whose list
-holds a large share of all edges never becomes a single oversized row.
-
-Mutual friends of a friendship (a, b) are the ids listed by both a and b.  They
-are found edge by edge: for each friendship, the endpoint with the shorter list
-(the probe) offers its listed ids as candidates, and a semi-join keeps those the
-other endpoint also lists.  The work is the sum over friendships of the smaller
-list, O(m^1.5) for m edges, instead of the sum of squared degrees paid by
-shipping whole lists to every edge.  Hot join keys (a hub's list, or a pair of
-hubs sharing many fans) are salted over several tasks; the hot-key lists come
-from degree counts and are bounded (see :mod:`tessera.operators.skew`).
+groups a user's whole friend list into one row: lists travel in pieces of about
+``PIECE_IDS`` ids, so a celebrity whose list holds a large share of all edges
+never becomes a single oversized row.
+
+Mutual friends of a friendship (a, b) are the ids listed by both a and b.  For
+each friendship, the endpoint with the shorter list (the probe) sends its pieces
+to the other endpoint's, where they are intersected.  The work is the sum over
+friendships of the smaller list, O(m^1.5) for m edges, and each of its ids moves
+once, inside an array, without the pair's ids beside it.  No key of these joins is
+hot: a probe has few friends with lists as long as its own, and ids sent to a long
+list are dealt over its pieces.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from tessera.functions import id_token
 from tessera.operators.skew import MAX_HOT_KEYS, heavy_keys, salted_join
 
-# Users and ids whose pairs are watched as hot keys: at most HUBS ** 2 pairs.
-HUBS = 256
+# Ids of one user's list that travel and are compared together, about.
+PIECE_IDS = 1_024
 
 
 def _pair_key(a: str = "user_a", b: str = "user_b") -> Column:
@@ -140,66 +140,69 @@ def pairs_with_degrees(adjacency: DataFrame, hot: DataFrame | None = None) -> Da
     )
 
 
-def _candidates(pairs: DataFrame, adjacency: DataFrame, hot: DataFrame) -> DataFrame:
-    """``user_a, user_b, other, friend_id`` for every id the probe of a pair lists.
+def _pieces(degree: str) -> Column:
+    """Into how many pieces a list of ``degree`` ids is cut."""
+    return F.ceil(F.col(degree) / PIECE_IDS).cast("int")
 
-    The probe is the endpoint with fewer listed ids (ties: ``user_a``); the
-    other endpoint's own id is among the candidates.  A hot probe is only ever
-    paired with other hot users (the other endpoint lists at least as many),
-    so the pair rows copied for its list's buckets are bounded.
+
+def _piece_of(friend_id: Column | str, pieces: Column) -> Column:
+    return F.pmod(F.xxhash64(friend_id), pieces).cast("int")
+
+
+def list_pieces(adjacency: DataFrame, hot: DataFrame) -> DataFrame:
+    """``user_id, piece, ids``: every user's list, long ones cut by a hash of the listed id."""
+    with_deg = salted_join(adjacency, out_degrees(adjacency), ["user_id"], hot, salt_by=["friend_id"])
+    return (
+        with_deg.groupBy("user_id", _piece_of("friend_id", _pieces("degree")).alias("piece"))
+        .agg(F.collect_list("friend_id").alias("ids"))
+    )
+
+
+def _shared(pairs: DataFrame, adjacency: DataFrame, hot: DataFrame, how: str) -> DataFrame:
+    """``user_a, user_b, ids``: the ids that both ends list, in one row or several for each pair.
+
+    The probe is the endpoint with fewer listed ids (ties: ``user_a``); its ids go to the
+    piece of the other endpoint's list that would hold them.  With ``how='left'`` every pair
+    has a row, as the probe lists the other endpoint; ``ids`` is null where that piece is missing.
     """
     a_probes = F.col("deg_a") <= F.col("deg_b")
     oriented = pairs.select(
         "user_a", "user_b",
-        F.when(a_probes, F.col("user_a")).otherwise(F.col("user_b")).alias("probe"),
-        F.when(a_probes, F.col("user_b")).otherwise(F.col("user_a")).alias("other"),
+        F.when(a_probes, F.col("user_a")).otherwise(F.col("user_b")).alias("user_id"),
+        F.when(a_probes, _pieces("deg_b")).otherwise(_pieces("deg_a")).alias("pieces"),
     )
-    probe_lists = adjacency.select(F.col("user_id").alias("probe"), "friend_id")
-    hot_probes = hot.withColumnRenamed("user_id", "probe")
-    return salted_join(probe_lists, oriented, ["probe"], hot_probes, salt_by=["friend_id"]).select(
-        "user_a", "user_b", "other", "friend_id")
+    lists = list_pieces(adjacency, hot)
+    sent = oriented.join(lists.select("user_id", "ids").hint("shuffle_hash"), "user_id")
 
+    def dealt(ids: Column, pieces: Column) -> Column:
+        numbers = F.array_distinct(F.transform(ids, lambda x: _piece_of(x, pieces)))
+        return F.transform(numbers, lambda n: F.struct(
+            n.alias("piece"), F.filter(ids, lambda x: _piece_of(x, pieces) == n).alias("sent")))
 
-def _shared(candidates: DataFrame, adjacency: DataFrame, how: str) -> DataFrame:
-    """Join candidates to the other endpoint's list on ``(other, friend_id)``.
-
-    A key can only be hot if ``other`` is a hot user and ``friend_id`` a popular
-    id (its candidate rows number at most the degree of one and the listings of
-    the other), so the hot keys are among the edges between ``HUBS`` of each.
-    """
-    other_lists = adjacency.select(F.col("user_id").alias("other"), "friend_id", F.lit(1).alias("shared"))
-    hot_keys = (
-        adjacency.join(F.broadcast(hot_users(adjacency, HUBS).withColumnRenamed("parts", "lists")), "user_id")
-        .join(F.broadcast(popular_ids(adjacency, HUBS)), "friend_id")
-        .select(F.col("user_id").alias("other"), "friend_id", F.least("lists", "parts").alias("parts"))
-    )
-    return salted_join(candidates, other_lists, ["other", "friend_id"], hot_keys, how=how,
-                       salt_by=["user_a", "user_b"])
+    whole = F.array(F.struct(F.lit(0).alias("piece"), F.col("ids").alias("sent")))
+    other = F.when(F.col("user_id") == F.col("user_a"), F.col("user_b")).otherwise(F.col("user_a"))
+    sent = sent.select("user_a", "user_b", other.alias("user_id"), F.inline(
+        F.when(F.col("pieces") == 1, whole).otherwise(dealt(F.col("ids"), F.col("pieces")))))
+    return sent.join(lists.hint("shuffle_hash"), ["user_id", "piece"], how).select(
+        "user_a", "user_b", F.array_intersect("sent", "ids").alias("ids"))
 
 
 def closing_ids(pairs: DataFrame, adjacency: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """``user_a, user_b, friend_id`` for every pair and id listed by both ends.
 
     ``pairs`` carries ``deg_a, deg_b`` (see :func:`pairs_with_degrees`) and
-    ``adjacency`` holds ``user_id, friend_id`` rows without repeats.  The
-    endpoint with fewer listed ids enumerates its list; a semi-join on
-    ``(other endpoint, friend_id)`` keeps the shared ids.
+    ``adjacency`` holds ``user_id, friend_id`` rows without repeats.
     """
     hot = hot_users(adjacency) if hot is None else hot
-    return _shared(_candidates(pairs, adjacency, hot), adjacency, "left_semi").select(
-        "user_a", "user_b", "friend_id")
+    return _shared(pairs, adjacency, hot, "inner").select("user_a", "user_b", F.explode("ids").alias("friend_id"))
 
 
 def closing_counts(pairs: DataFrame, adjacency: DataFrame, hot: DataFrame | None = None) -> DataFrame:
-    """``user_a, user_b, mutual_count`` for every pair, zero counts included.
-
-    The probe's list always holds the other endpoint, so every pair reaches
-    the count through a left join that marks the shared ids; pairs are not
-    joined back a second time.
-    """
+    """``user_a, user_b, mutual_count`` for every pair, zero counts included."""
     hot = hot_users(adjacency) if hot is None else hot
-    marked = _shared(_candidates(pairs, adjacency, hot), adjacency, "left")
-    return marked.groupBy("user_a", "user_b").agg(F.count("shared").alias("mutual_count"))
+    found = F.coalesce(F.size("ids"), F.lit(0)).cast("bigint")
+    return _shared(pairs, adjacency, hot, "left").groupBy("user_a", "user_b").agg(
+        F.sum(F.greatest(found, F.lit(0))).alias("mutual_count"))
 
 
 def _wanted_keys(wanted: DataFrame) -> DataFrame:

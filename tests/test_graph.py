@@ -126,3 +126,21 @@ def test_mutual_friends_of_chosen_pairs(spark):
     pairs = spark.createDataFrame([(1, 2), (10, 11), (9, 10)], "user_a bigint, user_b bigint")
     got = sorted(tuple(r) for r in graph.mutual_friends_of(edges, pairs).collect())
     assert got == [(1, 2, 3), (1, 2, 10), (9, 10, 1)]
+
+
+def test_long_lists_meet_in_pieces(spark, monkeypatch):
+    # Users 1 to 9 all list one another, and user 1 also lists 20 ids without a list.
+    rows = [(u, ",".join(str(f) for f in [*range(1, 10), *(range(100, 120) if u == 1 else [])])) for u in range(1, 10)]
+    edges = graph.friend_edges(lists_df(spark, [*rows, (100, "1")]))
+    monkeypatch.setattr(graph, "PIECE_IDS", 4)
+    pieces = graph.list_pieces(edges, graph.hot_users(edges))
+    assert pieces.where("user_id = 1").count() > 3
+    expected = {(a, b, 7) for a in range(1, 10) for b in range(a + 1, 10)} | {(1, 100, 0)}
+    assert as_set(graph.mutual_friend_counts(edges, include_zero=True)) == expected
+    assert graph.mutual_friend_rows(edges).count() == 36 * 7
+
+
+def test_ids_travel_in_lists_not_one_by_one(spark):
+    edges = graph.friend_edges(lists_df(spark, EXAMPLE))
+    plan = graph.mutual_friend_counts(edges)._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_intersect" in plan
