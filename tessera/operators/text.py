@@ -16,9 +16,7 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark import keyword_only
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import (
-    LogisticRegression, MultilayerPerceptronClassifier, NaiveBayes,
-)
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, IDF, Normalizer, SQLTransformer
 from pyspark.ml.linalg import DenseVector
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol, Param, Params, TypeConverters
@@ -30,6 +28,7 @@ from pyspark.sql.types import ArrayType, StringType
 from tessera.functions import word_tokens
 from tessera.functions.porter import stem
 from tessera.functions.stopwords import ENGLISH_STOP_WORDS
+from tessera.operators.network import fit_network
 from tessera.operators.skew import heavy_keys, salted_join
 from tessera.session import ship_package
 
@@ -129,20 +128,18 @@ def fit_text_classifier(train: DataFrame, algorithm: str = "mlp", hidden: int =
     stemmed = stems.transform(train.select("text", class_index.cast("double").alias("class"))).cache()
     tfidf = fit_tfidf(stemmed, "stems")
     features = PipelineModel(stages=tfidf).transform(stemmed).select("features", "class").cache()
-    n_terms = len(tfidf[0].vocabulary)
     common = {"labelCol": "class", "predictionCol": "class_index"}
+    converged = True
     if algorithm == "mlp":
-        clf = MultilayerPerceptronClassifier(layers=[n_terms, hidden, len(labels)], seed=seed,
-                                             maxIter=max_iter, **common)
+        model, converged = fit_network(features, hidden, len(labels), max_iter, seed)
     elif algorithm == "logistic":
-        clf = LogisticRegression(family="multinomial", maxIter=max_iter, regParam=0.0, **common)
-    else:
-        clf = NaiveBayes(modelType="multinomial", **common)
-    model = clf.fit(features)
-    if algorithm != "bayes":
+        model = LogisticRegression(family="multinomial", maxIter=max_iter, regParam=0.0, **common).fit(features)
         summary = model.summary() if callable(model.summary) else model.summary
-        if summary.totalIterations >= max_iter:
-            warnings.warn(f"the {algorithm} classifier stopped at {max_iter} steps before converging", stacklevel=2)
+        converged = summary.totalIterations < max_iter
+    else:
+        model = NaiveBayes(modelType="multinomial", **common).fit(features)
+    if not converged:
+        warnings.warn(f"the {algorithm} classifier stopped at {max_iter} steps before converging", stacklevel=2)
     features.unpersist()
     stemmed.unpersist()
     to_label = SQLTransformer(statement=(

@@ -92,7 +92,7 @@ def test_cluster_samples_are_the_smallest_titled_ids(spark, sf_small):
     assert sorted((r.cluster_id, r.item_id) for r in samples) == want
 
 
-def test_pages_and_stream_beat_majority(spark, sf_small):
+def test_pages_and_stream_beat_majority(spark, sf_small, tmp_path):
     from pyspark.sql import Window
     from tessera.plans import streams
 
@@ -110,9 +110,12 @@ def test_pages_and_stream_beat_majority(spark, sf_small):
     check(pages.join(truth, "article_id"))
     scored = streams.score_news_stream(spark, sf_small)
     check(scored.where("label IS NOT NULL"))
-    metrics = streams.score_news_stream_metrics(spark, sf_small).collect()
+    metrics = streams.score_news_stream_metrics(spark, sf_small, str(tmp_path)).collect()
     assert sum(r.n for r in metrics) == scored.where("label IS NOT NULL").count()
-    assert all(len(r.output) == len(r.predicted) == r.n for r in metrics)
+    pairs = spark.read.parquet(str(tmp_path / "metrics" / "pairs")).groupBy("batch_id").agg(
+        F.count("label").alias("output"), F.count("prediction").alias("predicted"))
+    stored = {r.batch_id: r for r in pairs.collect()}
+    assert all(stored[r.batch_id].output == stored[r.batch_id].predicted == r.n for r in metrics)
 
 
 def test_predictions_are_labels_seen_in_training(spark):
@@ -125,3 +128,21 @@ def test_predictions_are_labels_seen_in_training(spark):
         assert got <= {3, 7}, algorithm
         scored = tx.classify(model, train)
         assert scored.where("prediction = label").count() == train.count(), algorithm
+
+
+def test_network_parts_hold_only_their_own_terms_and_agree(spark, monkeypatch, tmp_path):
+    from tessera.operators import network
+
+    # Made-up corpus of two topics in which every text also has a word of its own.
+    rows = [(f"{'goal match team' if i % 2 else 'vote party poll'} own{i}", i % 2) for i in range(400)]
+    train = spark.createDataFrame(rows, "text string, label int")
+    monkeypatch.setattr(network, "PART_ROWS", 100)
+    held = []
+    average = network.NetworkModel.__init__
+    monkeypatch.setattr(network.NetworkModel, "__init__", lambda self, weights=None: (held.append(weights), average(self, weights))[1])
+    model = tx.fit_text_classifier(train, "mlp")
+    assert held[0].where("term >= 0").count() == 406
+    assert tx.accuracy(tx.classify(model, train)).first()["accuracy"] == 1.0
+    model.write().save(str(tmp_path / "model"))
+    loaded = type(model).load(str(tmp_path / "model"))
+    assert tx.classify(loaded, train).exceptAll(tx.classify(model, train)).isEmpty()
