@@ -1,8 +1,8 @@
 """Text features and the news section classifier.
 
 Tokens are the distinct lower-case ``[a-z0-9]+`` runs of a text without stop
-words (built-in array functions).  Stems come from a vectorised pandas UDF,
-the only Python on the scoring path.  TF-IDF follows the smooth formula
+words (built-in array functions).  Stems and the network's classes come from
+vectorised pandas UDFs.  TF-IDF follows the smooth formula
 ``idf = ln((1 + n) / (1 + df)) + 1`` fitted on training rows only, with rows
 scaled to unit length.  The fitted stages form one ``PipelineModel`` that is
 saved and reloaded as a whole.

@@ -138,8 +138,8 @@ def test_network_parts_hold_only_their_own_terms_and_agree(spark, monkeypatch, t
     train = spark.createDataFrame(rows, "text string, label int")
     monkeypatch.setattr(network, "PART_ROWS", 100)
     held = []
-    average = network.NetworkModel.__init__
-    monkeypatch.setattr(network.NetworkModel, "__init__", lambda self, weights=None: (held.append(weights), average(self, weights))[1])
+    construct = network.NetworkModel.__init__
+    monkeypatch.setattr(network.NetworkModel, "__init__", lambda self, weights=None: (held.append(weights), construct(self, weights))[1])
     model = tx.fit_text_classifier(train, "mlp")
     assert held[0].where("term >= 0").count() == 406
     assert tx.accuracy(tx.classify(model, train)).first()["accuracy"] == 1.0
