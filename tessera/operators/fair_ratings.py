@@ -32,32 +32,39 @@ def fair_ratings(reviews: DataFrame, shrink: float = 5.0, tolerance: float = 1e-
     mean = cells.agg(F.sum("stars") / F.sum("n")).first()[0]
     if mean is None:
         return cells.select("business_id", F.col("n").alias("reviews"), F.col("stars").alias("rating"))
-    busy, prolific = (written(heavy_keys(cells.groupBy(key).agg(F.count("*").alias("rows")), [key], "rows"))
-                      for key in ("business_id", "user_id"))
+    # Every round sends all cells, so they carry short numbers instead of the ids.
+    businesses, reviewers = (
+        written(cells.groupBy(key).agg(F.count("*").alias("rows")).withColumn(number, F.monotonically_increasing_id()))
+        for key, number in (("business_id", "business"), ("user_id", "reviewer")))
+    busy = written(heavy_keys(businesses, ["business_id", "business"], "rows"))
+    prolific = written(heavy_keys(reviewers, ["user_id", "reviewer"], "rows"))
+    named = salted_join(cells, businesses.drop("rows"), ["business_id"], busy, "left", salt_by=["user_id"])
+    named = salted_join(named, reviewers.drop("rows"), ["user_id"], prolific, "left", salt_by=["business_id"])
+    cells = written(named.select("business", "reviewer", "n", "stars"))
 
     def per_business(by_user: DataFrame) -> DataFrame:
         """The reviewers' ``effect``, summed over the reviews of each business."""
-        joined = salted_join(cells, by_user, ["user_id"], prolific, salt_by=["business_id"])
-        return joined.groupBy("business_id").agg(F.sum(F.col("n") * F.col("effect")).alias("given"))
+        joined = salted_join(cells, by_user, ["reviewer"], prolific, salt_by=["business"])
+        return joined.groupBy("business").agg(F.sum(F.col("n") * F.col("effect")).alias("given"))
 
     above = F.sum(F.col("stars") - F.col("n") * mean)
     size = F.sum("n") + shrink
-    alone = per_business(cells.groupBy("user_id").agg((above / size).alias("effect")))
-    own = cells.groupBy("business_id").agg(F.sum("n").alias("reviews"), size.alias("size"), above.alias("above"))
-    state = written(own.join(alone, "business_id").select(
-        "business_id", "reviews", "size", F.lit(0.0).alias("effect"), (F.col("above") - F.col("given")).alias("rest"),
+    alone = per_business(cells.groupBy("reviewer").agg((above / size).alias("effect")))
+    own = cells.groupBy("business").agg(F.sum("n").alias("reviews"), size.alias("size"), above.alias("above"))
+    state = written(own.join(alone, "business").select(
+        "business", "reviews", "size", F.lit(0.0).alias("effect"), (F.col("above") - F.col("given")).alias("rest"),
         ((F.col("above") - F.col("given")) / F.col("size")).alias("step")))
     # The system's diagonal outweighs the rest of each row by ``shrink``, so no effect is
     # further from the solution than the largest rest divided by it.
     largest, power = F.max(F.abs("rest")).alias("largest"), F.sum(F.col("rest") * F.col("rest") / F.col("size")).alias("power")
     now = state.agg(largest, power).first()
     while now.largest > shrink * tolerance:
-        steps = salted_join(cells, state.select("business_id", "step"), ["business_id"], busy, salt_by=["user_id"])
-        by_user = steps.groupBy("user_id").agg((F.sum(F.col("n") * F.col("step")) / size).alias("effect"))
-        moved = written(state.join(per_business(by_user), "business_id").withColumn(
+        steps = salted_join(cells, state.select("business", "step"), ["business"], busy, salt_by=["reviewer"])
+        by_user = steps.groupBy("reviewer").agg((F.sum(F.col("n") * F.col("step")) / size).alias("effect"))
+        moved = written(state.join(per_business(by_user), "business").withColumn(
             "change", F.col("size") * F.col("step") - F.col("given")).drop("given"))
         length = now.power / moved.agg(F.sum(F.col("step") * F.col("change"))).first()[0]
         state = moved.withColumns({"effect": F.col("effect") + length * F.col("step"), "rest": F.col("rest") - length * F.col("change")})
         before, now = now, state.agg(largest, power).first()
         state = state.withColumn("step", F.col("rest") / F.col("size") + now.power / before.power * F.col("step")).drop("change")
-    return state.select("business_id", "reviews", (F.col("effect") + mean).alias("rating"))
+    return state.join(businesses, "business").select("business_id", "reviews", (F.col("effect") + mean).alias("rating"))

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tessera.operators.fair_ratings import fair_ratings
+from tessera.operators.reach import written
 from tessera.operators.skew import ROWS_PER_TASK_CONF
 
 
@@ -42,3 +43,18 @@ def test_ratings_solve_the_least_squares_problem(spark, rows_per_task):
 def test_no_readable_stars_give_no_rows(spark):
     table = spark.createDataFrame([("r", "u", "b", "many")], "review_id string, user_id string, business_id string, stars string")
     assert fair_ratings(table).collect() == []
+
+
+def test_rounds_send_numbers_instead_of_ids(spark, monkeypatch):
+    schemas = []
+
+    def recorded(df):
+        schemas.append(dict(df.dtypes))
+        return written(df)
+
+    monkeypatch.setattr("tessera.operators.fair_ratings.written", recorded)
+    # Made-up reviews: each of six people has been to two of three places.
+    rows = [(f"r{i}", f"u{i // 2}", f"b{(i + i // 6) % 3}", str(1 + i % 5)) for i in range(12)]
+    fair_ratings(spark.createDataFrame(rows, "review_id string, user_id string, business_id string, stars string")).collect()
+    rounds = [s for s in schemas if "step" in s]
+    assert rounds and not any("string" in s.values() for s in rounds)
