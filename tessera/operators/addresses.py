@@ -1,13 +1,16 @@
 """Pairs of texts that differ by at most two typing errors, found without comparing all.
 
 An edit touches at most ``GRAM`` of a text's short pieces (its grams).  So of two texts two
-edits apart, the ``2 * GRAM + 1`` rarest grams of one and of the other share at least one,
-wherever the edits lie.  Texts too short for that are found by what is left after deleting up
+edits apart, the ``2 * GRAM + TOGETHER`` rarest grams of one and of the other share at least
+``TOGETHER``, wherever the edits lie.  A single gram stands in ever more texts as a table grows;
+several together stay rare.  Texts too short for that are found by what is left after deleting up
 to two characters, which is the same for both in some way.  Only such candidates are compared.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +18,11 @@ from tessera.operators.skew import heavy_keys, salted_join
 
 GRAM = 3
 MOST_EDITS = 2
+# Grams that make up one key, and those of a text from which they are taken.
+TOGETHER = 3
+RAREST = GRAM * MOST_EDITS + TOGETHER
 # A text of this length or less has too few grams to be found by them.
-SHORT = GRAM * MOST_EDITS + GRAM - 1
+SHORT = RAREST + GRAM - 2
 
 
 def grams(text: Column) -> Column:
@@ -32,7 +38,7 @@ def shortened(text: Column) -> Column:
 
 
 def search_keys(texts: DataFrame) -> DataFrame:
-    """``text, key``: two of the distinct ``texts`` within two edits share a key."""
+    """``text, key``: two of the distinct ``texts`` within two edits share a key, a hash."""
     pieces = texts.where(F.length("text") > SHORT).select("text", F.explode(grams(F.col("text"))).alias("gram"))
     # A gram that a text repeats counts as often: its first, second ... occurrence.
     counted = pieces.groupBy("text", "gram").agg(F.count("*").alias("times"))
@@ -40,11 +46,14 @@ def search_keys(texts: DataFrame) -> DataFrame:
     known = salted_join(counted, common, ["gram"], heavy_keys(common, ["gram"], "texts"), salt_by=["text"])
     occurrence = F.explode(F.sequence(F.lit(1).cast("long"), "times"))
     each = known.select("text", "texts", "gram", occurrence.alias("n")).groupBy("text").agg(
-        F.slice(F.array_sort(F.collect_list(F.struct("texts", "gram", "n"))), 1, GRAM * MOST_EDITS + 1).alias("rarest"))
-    by_gram = each.select("text", F.explode("rarest").alias("r")).select("text", F.concat_ws(" ", F.lit("gram"), "r.n", "r.gram").alias("key"))
+        F.slice(F.array_sort(F.collect_list(F.struct("texts", "gram", "n"))), 1, RAREST).alias("rarest"))
+    # In the order of their rarity, which is the same in all texts.
+    hashes = each.select("text", F.transform("rarest", lambda r: F.xxhash64(r["n"], r["gram"])).alias("h"))
+    places = F.array(*[F.array(*map(F.lit, chosen)) for chosen in combinations(range(RAREST), TOGETHER)])
+    by_gram = hashes.select("text", F.explode(F.transform(places, lambda at: F.xxhash64(*[F.get("h", at[i]) for i in range(TOGETHER)]))).alias("key"))
     left = F.array_distinct(F.flatten(F.transform(shortened(F.col("text")), shortened)))
     by_rest = texts.where(F.length("text") <= SHORT + MOST_EDITS).select("text", F.explode(left).alias("rest"))
-    return by_gram.unionByName(by_rest.select("text", F.concat_ws(" ", F.lit("rest"), "rest").alias("key")))
+    return by_gram.unionByName(by_rest.select("text", F.xxhash64("rest").alias("key")))
 
 
 def near_equal(texts: DataFrame) -> DataFrame:

@@ -35,6 +35,15 @@ def test_near_equal_texts_equal_all_pairs(spark):
     assert len(got) == len(want) and set(map(tuple, got)) == want
 
 
+def test_addresses_of_one_town_are_not_all_compared(spark):
+    # Made-up addresses that differ in their numbers alone.
+    rng = random.Random(5)
+    texts = {f"{rng.randrange(1000, 10000)} Oak StTroy, NY {rng.randrange(10000, 100000)}" for _ in range(1500)}
+    keys = addresses.search_keys(spark.createDataFrame([(t,) for t in texts], "text string"))
+    per_key = keys.groupBy("key").count()
+    assert per_key.agg(F.sum(F.expr("count * (count - 1) / 2"))).first()[0] < 10 * len(texts)
+
+
 def test_movies_liked_together_equal_a_full_count(spark):
     rng = random.Random(8)
     rows = [(u, i, float(rng.choice([3, 4, 5])), t) for u in range(38) for i in range(7) for t in range(2) if rng.random() < 0.6]
