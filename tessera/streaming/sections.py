@@ -21,10 +21,16 @@ SPANS = "label int, first timestamp_ntz, last timestamp_ntz"
 SILENCES = "label int, silent_since timestamp_ntz, resumed_at timestamp_ntz"
 
 
-def topic_stream(spark: SparkSession, data_dir: str, tables: list[str], files_per_batch: int = 1) -> DataFrame:
-    """``ts, value`` of the messages in several tables of one topic, as files arrive."""
-    reader = spark.readStream.schema("ts timestamp_ntz, value binary").option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.parquet(f"{data_dir}/{{{','.join(tables)}}}.parquet")
+def topic_stream(spark: SparkSession, data_dir: str, tables: list[str]) -> DataFrame:
+    """``ts, value`` of the messages in several tables of one topic, as files arrive.
+
+    What lies there already takes one batch for each table at most, however many files it has:
+    a batch costs about the same for one file as for many.
+    """
+    path, columns = f"{data_dir}/{{{','.join(tables)}}}.parquet", "ts timestamp_ntz, value binary"
+    files = len(spark.read.schema(columns).parquet(path).inputFiles())
+    per_batch = max(1, -(-files // len(tables)))
+    return spark.readStream.schema(columns).option("maxFilesPerTrigger", str(per_batch)).parquet(path)
 
 
 def section_times(messages: DataFrame) -> DataFrame:

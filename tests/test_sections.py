@@ -55,3 +55,12 @@ def test_hours_are_counted_while_deliveries_arrive(spark, tmp_path):
     assert sorted(r.messages for r in streams.section_messages_by_hour(spark, data, out).collect()) == [1, 2]
     deliver(spark, data, "news_live_1", [(0.1, 1)])
     assert sorted(r.messages for r in streams.section_messages_by_hour(spark, data, out).collect()) == [1, 3]
+
+
+def test_many_files_take_few_batches(spark, tmp_path):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    messages = [(START + dt.timedelta(hours=30 * i), b"1||made-up text") for i in range(9)]
+    spark.createDataFrame(messages, "ts timestamp_ntz, value binary").repartition(9).write.parquet(f"{data}/news_messages.parquet")
+    assert len(spark.read.parquet(f"{data}/news_messages.parquet").inputFiles()) > len(streams.TOPIC_TABLES)
+    assert streams.silent_sections(spark, data, out).count() == 8
+    assert sum(name.isdigit() for name in os.listdir(f"{out}/_checkpoint/commits")) <= len(streams.TOPIC_TABLES)
