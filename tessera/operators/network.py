@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.ml.param.shared import HasFeaturesCol, HasPredictionCol
@@ -164,20 +163,20 @@ class NetworkModel(Model, HasFeaturesCol, HasPredictionCol, MLWritable, MLReadab
         ship_package(df.sparkSession)
         sent = self._send()
 
-        @F.pandas_udf("double")
-        def strongest(vectors: pd.DataFrame) -> pd.Series:
+        @F.arrow_udf("double")
+        def strongest(vectors: pa.Array) -> pa.Array:
             own, w = sent.value
             width = w.shape[1] - 1
             out = w[own + OUTPUT::-1]
+            (indices, begin), (values, _) = (_ragged(pa.chunked_array([column])) for column in vectors.flatten())
             found = [np.empty(0)]
             for at in range(0, len(vectors), BATCH_ROWS):
-                some = vectors.iloc[at:at + BATCH_ROWS]
-                row = np.repeat(np.arange(len(some)), some["indices"].map(len))
-                terms, x = _batch(np.concatenate(some["indices"].to_list()).astype(np.int64),
-                                  np.concatenate(some["values"].to_list()), row, len(some))
+                bounds = begin[at:at + BATCH_ROWS + 1]
+                flat, n = slice(bounds[0], bounds[-1]), len(bounds) - 1
+                terms, x = _batch(indices[flat].astype(np.int64), values[flat], np.repeat(np.arange(n), np.diff(bounds)), n)
                 hidden = _hidden(x, w[own + terms, :width], w[own + HIDDEN_OFFSET, :width])
                 found.append((hidden @ out[:, :width].T + out[:, width]).argmax(axis=1))
-            return pd.Series(np.concatenate(found).astype(float))
+            return pa.array(np.concatenate(found).astype(float))
 
         vector = F.unwrap_udt(self.getFeaturesCol())
         return df.withColumn(self.getPredictionCol(), strongest(

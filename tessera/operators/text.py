@@ -2,7 +2,7 @@
 
 Tokens are the distinct lower-case ``[a-z0-9]+`` runs of a text without stop
 words (built-in array functions).  Stems and the network's classes come from
-vectorised pandas UDFs.  TF-IDF follows the smooth formula
+vectorised Arrow UDFs.  TF-IDF follows the smooth formula
 ``idf = ln((1 + n) / (1 + df)) + 1`` fitted on training rows only, with rows
 scaled to unit length.  The fitted stages form one ``PipelineModel`` that is
 saved and reloaded as a whole.
@@ -13,7 +13,8 @@ from __future__ import annotations
 import warnings
 from collections.abc import Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark import keyword_only
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
@@ -33,10 +34,17 @@ from tessera.operators.skew import heavy_keys, salted_join
 from tessera.session import ship_package
 
 
-@F.pandas_udf(ArrayType(StringType()))
-def porter_stems(tokens: pd.Series) -> pd.Series:
-    """Porter stem of every token, in token order; equal stems are kept."""
-    return tokens.map(lambda toks: None if toks is None else [stem(t) for t in toks])
+@F.arrow_udf(ArrayType(StringType()))
+def porter_stems(tokens: pa.Array) -> pa.Array:
+    """Porter stem of every token, in token order; equal stems are kept.
+
+    Only the different tokens of a batch become Python strings; all others stay in Arrow's memory.
+    """
+    words = tokens.flatten().dictionary_encode()
+    stems = pa.array([None if word is None else stem(word) for word in words.dictionary.to_pylist()], pa.string())
+    ends = np.cumsum(tokens.value_lengths().fill_null(0).to_numpy())
+    begin = pa.array(np.concatenate([[0], ends]), pa.int32())
+    return pa.ListArray.from_arrays(begin, stems.take(words.indices), mask=tokens.is_null())
 
 
 def tokenize(df: DataFrame, text_col: str = "text", out_col: str = "tokens",

@@ -3,6 +3,7 @@
 import math
 
 from pyspark.ml import PipelineModel
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tessera.functions.porter import stem
@@ -101,6 +102,11 @@ def test_long_form_tfidf_is_unit_length(spark):
     assert math.isclose(got[(3, "a")], 1.0)
 
 
+def test_stems_of_a_batch_keep_its_rows():
+    batch = pa.array([["skipped"], ["running", "runs"], None, [], ["runs"]], pa.list_(pa.string())).slice(1)
+    assert tx.porter_stems.func(batch).to_pylist() == [["run", "run"], None, [], ["run"]]
+
+
 def test_stem_job_matches_python_stems_of_tokens(spark, sf_small):
     from tessera.plans import news
     tokens = {(r.kpartition, r.msg_offset): list(r.tokens) for r in news.tokenize_news_corpus(spark, sf_small).collect()}
