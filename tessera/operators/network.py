@@ -1,7 +1,8 @@
-"""A text classifier with one hidden layer whose weights are a table, one row per term.
+"""A text classifier with one hidden layer, or none, whose weights are a table, one row per term.
 
-Documents are sparse and a vocabulary grows with its corpus, so neither the documents nor the
-hidden layer's weights are ever made dense or gathered in one place for training.  Documents are
+Without a hidden layer it is multinomial logistic regression.  Documents are sparse and a
+vocabulary grows with its corpus, so neither the documents nor the terms' weights are ever
+made dense or gathered in one place for training.  Documents are
 dealt into parts.  Each part trains on its own documents, holding only the weights of the terms
 that occur there; then every weight is averaged over the parts that hold it, and the next round
 begins from the averages.
@@ -28,10 +29,11 @@ BATCH_ROWS = 64
 PASSES = 5
 # Training has converged when the mean loss from averaged weights is below this or falls by a smaller share.
 SMALL_LOSS, SMALL_GAIN = 0.02, 0.01
-RATE = 0.1
+# Length of the first steps, with a hidden layer and without.
+RATE, PLAIN_RATE = 0.1, 0.5
 
-# Weights that belong to no term: the hidden units' offsets, the mean loss of the first pass from averaged weights, and from
-# OUTPUT downwards the offset and weights of each class.
+# Weights that belong to no term: the hidden units' offsets (without a hidden layer those of the classes), the mean loss of the
+# first pass from averaged weights, and behind a hidden layer from OUTPUT downwards the offset and weights of each class.
 HIDDEN_OFFSET, LOSS, OUTPUT = -1, -2, -3
 STATE = "part int, term int, weights binary"
 
@@ -69,20 +71,24 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def _trainer(width: int, classes: int, seed: int, passes: int, rate: float):
-    """Trains one part for some passes: its documents and weights in, its new weights out."""
+    """Trains one part for some passes: its documents and weights in, its new weights out.
+
+    A ``width`` of 0 leaves out the hidden layer: terms have one weight for each class.
+    """
+    own = np.arange(OUTPUT + 1 - (classes if width else 0), 0)
+    size, units = (width + 1, width) if width else (classes, classes)
+
     def train(docs: pa.Table, state: pa.Table) -> pa.Table:
         docs = docs.sort_by("doc")
         indices, begin = _ragged(docs["indices"])
         values = _ragged(docs["values"])[0].astype(np.float32)
         label = docs["class"].to_numpy().astype(np.int64)
-        own = np.arange(OUTPUT - classes + 1, 0)
         terms = np.concatenate([own, np.unique(indices)])
-        size = width + 1
         if len(state):
             order = np.argsort(state["term"].to_numpy())
             w = _matrix(state["weights"])[order].copy()
         else:
-            w = _first_weights(terms, size, seed)
+            w = _first_weights(terms, size, seed) if width else np.zeros((len(terms), size), np.float32)
         where = np.searchsorted(terms, indices)
         out = np.arange(OUTPUT - classes + 1, OUTPUT + 1)[::-1] + len(own)
         offset, loss_row = len(own) + HIDDEN_OFFSET, len(own) + LOSS
@@ -103,18 +109,23 @@ def _trainer(width: int, classes: int, seed: int, passes: int, rate: float):
                 row = np.repeat(np.arange(n), lengths)
                 flat = np.arange(lengths.sum()) + np.repeat(begin[chosen] - np.cumsum(lengths) + lengths, lengths)
                 used, x = _batch(where[flat], values[flat], row, n)
-                hidden = _hidden(x, w[used, :width], w[offset, :width])
-                raw = hidden @ w[out, :width].T + w[out, width]
+                if width:
+                    hidden = _hidden(x, w[used, :width], w[offset, :width])
+                    raw = hidden @ w[out, :width].T + w[out, width]
+                else:
+                    raw = x @ w[used] + w[offset]
                 p = np.exp(raw - raw.max(axis=1, keepdims=True))
                 p /= p.sum(axis=1, keepdims=True)
                 if number == 0:
                     loss -= float(np.log(np.maximum(p[np.arange(n), label[chosen]], 1e-12)).sum())
                 p[np.arange(n), label[chosen]] -= 1
                 p /= n
-                back = (p @ w[out, :width]) * hidden * (1 - hidden)
-                step(out, np.column_stack([p.T @ hidden, p.sum(axis=0)]), slice(0, size))
-                step(used, x.T @ back, slice(0, width))
-                step(np.array([offset]), back.sum(axis=0)[None, :], slice(0, width))
+                back = p
+                if width:
+                    back = (p @ w[out, :width]) * hidden * (1 - hidden)
+                    step(out, np.column_stack([p.T @ hidden, p.sum(axis=0)]), slice(0, size))
+                step(used, x.T @ back, slice(0, units))
+                step(np.array([offset]), back.sum(axis=0)[None, :], slice(0, units))
         w[loss_row] = loss / max(1, len(label))
         part = np.full(len(terms), docs["part"][0].as_py(), np.int32)
         return pa.table({"part": part, "term": terms.astype(np.int32), "weights": [r.tobytes() for r in w]})
@@ -166,16 +177,21 @@ class NetworkModel(Model, HasFeaturesCol, HasPredictionCol, MLWritable, MLReadab
         @F.arrow_udf("double")
         def strongest(vectors: pa.Array) -> pa.Array:
             own, w = sent.value
+            layered = own > -LOSS
             width = w.shape[1] - 1
-            out = w[own + OUTPUT::-1]
+            out = w[own + OUTPUT::-1] if layered else None
             (indices, begin), (values, _) = (_ragged(pa.chunked_array([column])) for column in vectors.flatten())
             found = [np.empty(0)]
             for at in range(0, len(vectors), BATCH_ROWS):
                 bounds = begin[at:at + BATCH_ROWS + 1]
                 flat, n = slice(bounds[0], bounds[-1]), len(bounds) - 1
                 terms, x = _batch(indices[flat].astype(np.int64), values[flat], np.repeat(np.arange(n), np.diff(bounds)), n)
-                hidden = _hidden(x, w[own + terms, :width], w[own + HIDDEN_OFFSET, :width])
-                found.append((hidden @ out[:, :width].T + out[:, width]).argmax(axis=1))
+                if layered:
+                    hidden = _hidden(x, w[own + terms, :width], w[own + HIDDEN_OFFSET, :width])
+                    raw = hidden @ out[:, :width].T + out[:, width]
+                else:
+                    raw = x @ w[own + terms] + w[own + HIDDEN_OFFSET]
+                found.append(raw.argmax(axis=1))
             return pa.array(np.concatenate(found).astype(float))
 
         vector = F.unwrap_udt(self.getFeaturesCol())
@@ -197,7 +213,10 @@ class _NetworkReader(DefaultParamsReader):
 
 
 def fit_network(rows: DataFrame, hidden: int, classes: int, max_iter: int, seed: int = 0) -> tuple[NetworkModel, bool]:
-    """A network trained on ``features, class``, and whether it converged within ``max_iter`` passes."""
+    """A network trained on ``features, class``, and whether it converged within ``max_iter`` passes.
+
+    ``hidden`` is the number of hidden units; 0 gives multinomial logistic regression.
+    """
     spark = rows.sparkSession
     ship_package(spark)
     work_dir(spark)
@@ -209,7 +228,7 @@ def fit_network(rows: DataFrame, hidden: int, classes: int, max_iter: int, seed:
     state, before, done, converged = spark.createDataFrame([], STATE), float("inf"), 0, False
     while done < max_iter and not converged:
         passes = min(PASSES, max_iter - done)
-        train = _trainer(hidden, classes, seed + done, passes, RATE / (1 + done / PASSES) ** 0.5)
+        train = _trainer(hidden, classes, seed + done, passes, (RATE if hidden else PLAIN_RATE) / (1 + done / PASSES) ** 0.5)
         trained = docs.groupBy("part").cogroup(state.groupBy("part")).applyInArrow(train, STATE)
         # A few thousand terms at a time are averaged.
         block = F.when(F.col("term") < 0, F.col("term")).otherwise(F.floor(F.col("term") / 1024))

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import keyword_only
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, IDF, Normalizer, SQLTransformer
 from pyspark.ml.linalg import DenseVector
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol, Param, Params, TypeConverters
@@ -121,7 +121,7 @@ def fit_text_classifier(train: DataFrame, algorithm: str = "mlp", hidden: int =
     """Fit stems, TF-IDF and a classifier on ``train`` (``text, label``).
 
     ``mlp`` is a network with one hidden layer of logistic units; ``logistic``
-    is multinomial logistic regression; ``bayes`` is multinomial naive Bayes.
+    is multinomial logistic regression, the same without that layer; ``bayes`` is multinomial naive Bayes.
     The vocabulary keeps every stem of the training rows.  Classes are the labels
     present in ``train`` (one row per class reaches the driver), so every
     prediction is a label seen in training.  The iterative solvers warn when they
@@ -136,16 +136,11 @@ def fit_text_classifier(train: DataFrame, algorithm: str = "mlp", hidden: int =
     stemmed = stems.transform(train.select("text", class_index.cast("double").alias("class"))).cache()
     tfidf = fit_tfidf(stemmed, "stems")
     features = PipelineModel(stages=tfidf).transform(stemmed).select("features", "class").cache()
-    common = {"labelCol": "class", "predictionCol": "class_index"}
     converged = True
-    if algorithm == "mlp":
-        model, converged = fit_network(features, hidden, len(labels), max_iter, seed)
-    elif algorithm == "logistic":
-        model = LogisticRegression(family="multinomial", maxIter=max_iter, regParam=0.0, **common).fit(features)
-        summary = model.summary() if callable(model.summary) else model.summary
-        converged = summary.totalIterations < max_iter
+    if algorithm == "bayes":
+        model = NaiveBayes(modelType="multinomial", labelCol="class", predictionCol="class_index").fit(features)
     else:
-        model = NaiveBayes(modelType="multinomial", **common).fit(features)
+        model, converged = fit_network(features, hidden if algorithm == "mlp" else 0, len(labels), max_iter, seed)
     if not converged:
         warnings.warn(f"the {algorithm} classifier stopped at {max_iter} steps before converging", stacklevel=2)
     features.unpersist()

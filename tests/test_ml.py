@@ -146,3 +146,19 @@ def test_network_parts_hold_only_their_own_terms_and_agree(spark, monkeypatch, t
     model.write().save(str(tmp_path / "model"))
     loaded = type(model).load(str(tmp_path / "model"))
     assert tx.classify(loaded, train).exceptAll(tx.classify(model, train)).isEmpty()
+
+
+def test_logistic_weights_stay_in_a_table(spark, monkeypatch, tmp_path):
+    from tessera.operators import network
+
+    # Made-up corpus of three topics in which every text also has a word of its own.
+    topics = ("goal match team", "vote party poll", "bank stock trade")
+    train = spark.createDataFrame([(f"{topics[i % 3]} own{i}", 10 * (i % 3)) for i in range(300)], "text string, label int")
+    monkeypatch.setattr(network, "PART_ROWS", 100)
+    model = tx.fit_text_classifier(train, "logistic")
+    weights = model.stages[-2].weights.where("term >= 0").selectExpr("count(*)", "max(length(weights))").first()
+    assert tuple(weights) == (309, 3 * 4)  # one number for each term and class
+    assert tx.accuracy(tx.classify(model, train)).first()["accuracy"] == 1.0
+    model.write().save(str(tmp_path / "model"))
+    loaded = type(model).load(str(tmp_path / "model"))
+    assert tx.classify(loaded, train).exceptAll(tx.classify(model, train)).isEmpty()
