@@ -7,13 +7,29 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.__main__ import job_parameters
-from tessera.operators import news, ratings as rt
+from tessera.operators import news, ratings as rt, suggestions
 from tessera.operators.suggestions import friend_suggestions
 from tessera.plans import movies, reviews
 from tessera.sources import read_table
 from tessera.sources.text import read_news_responses_files
 
 
+def test_pairs_are_ranked_where_they_are_counted(spark):
+    # Made-up lists: 60 users who all list the same 20 ids; of their 3,540 pairs only the best leave the counting task.
+    edges = spark.createDataFrame([(u, f) for u in range(60) for f in range(1000, 1020)], "user_id long, friend_id long")
+    nobody = spark.createDataFrame([], "user_id long, hubs array<long>")
+    got = suggestions._by_shared_ids(edges, nobody, edges, 3).collect()
+    assert sorted(map(tuple, got)) == [(u, v, 20) for u in range(60) for v in [v for v in range(4) if v != u][:3]]
+
+
+@pytest.mark.parametrize("part_ids, task_pairs", [(4, 50)])
+def test_suggestions_of_long_lists_in_parts(spark, monkeypatch, part_ids, task_pairs):
+    monkeypatch.setattr(suggestions, "PART_IDS", part_ids)
+    monkeypatch.setattr(suggestions, "TASK_PAIRS", task_pairs)
+    for hub_fans in (1_000, 5):
+        test_suggestions_do_not_depend_on_who_counts_as_a_celebrity(spark, hub_fans, 3)
+
+
 @pytest.mark.parametrize("hub_fans, width", [(1_000, 50), (5, 3), (0, 3)])
 def test_suggestions_do_not_depend_on_who_counts_as_a_celebrity(spark, hub_fans, width):
     rng = random.Random(1)
