@@ -30,7 +30,7 @@ PASSES = 5
 # Training has converged when the mean loss from averaged weights is below this or falls by a smaller share.
 SMALL_LOSS, SMALL_GAIN = 0.02, 0.01
 # Length of the first steps, with a hidden layer and without.
-RATE, PLAIN_RATE = 0.1, 0.5
+RATE, PLAIN_RATE = 0.1, 50.0
 
 # Weights that belong to no term: the hidden units' offsets (without a hidden layer those of the classes), the mean loss of the
 # first pass from averaged weights, and behind a hidden layer from OUTPUT downwards the offset and weights of each class.
@@ -95,6 +95,9 @@ def _trainer(width: int, classes: int, seed: int, passes: int, rate: float):
         squares = np.full_like(w, 1e-4)
 
         def step(rows: np.ndarray, gradient: np.ndarray, columns: slice) -> None:
+            if not width:  # common terms lead: equal steps for rare ones would learn single documents by heart
+                w[rows] -= rate * gradient
+                return
             squares[rows, columns] += gradient * gradient
             w[rows, columns] -= rate * gradient / np.sqrt(squares[rows, columns])
 
