@@ -31,6 +31,7 @@ PASSES = 5
 SMALL_LOSS, SMALL_GAIN = 0.02, 0.01
 # Length of the first steps, with a hidden layer and without.
 RATE, PLAIN_RATE = 0.1, 50.0
+OFFSET_SHARE = 0.01
 
 # Weights that belong to no term: the hidden units' offsets (without a hidden layer those of the classes), the mean loss of the
 # first pass from averaged weights, and behind a hidden layer from OUTPUT downwards the offset and weights of each class.
@@ -128,7 +129,8 @@ def _trainer(width: int, classes: int, seed: int, passes: int, rate: float):
                     back = (p @ w[out, :width]) * hidden * (1 - hidden)
                     step(out, np.column_stack([p.T @ hidden, p.sum(axis=0)]), slice(0, size))
                 step(used, x.T @ back, slice(0, units))
-                step(np.array([offset]), back.sum(axis=0)[None, :], slice(0, units))
+                # Every document moves the classes' own offsets; at full length these steps would swing to and fro.
+                step(np.array([offset]), back.sum(axis=0)[None, :] * (1 if width else OFFSET_SHARE), slice(0, units))
         w[loss_row] = loss / max(1, len(label))
         part = np.full(len(terms), docs["part"][0].as_py(), np.int32)
         return pa.table({"part": part, "term": terms.astype(np.int32), "weights": [r.tobytes() for r in w]})
